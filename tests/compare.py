@@ -37,7 +37,7 @@ def _norm_value(v):
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.value // 1000
     if isinstance(v, datetime.date):
-        return v.isoformat()
+        return pd.Timestamp(v).value // 1000
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, np.ndarray):

@@ -121,3 +121,10 @@ def seconds_interval(seconds: int | float) -> Column:
 def age_days(now: datetime | str, c: str | Column) -> Column:
     """(now - c) in days as a double; negative for times after now."""
     return (F.lit(to_micros(now)) - F.unix_micros(_col(c))) / F.lit(86400.0 * MICROS_PER_SECOND)
+
+
+def utc_date(c: str | Column) -> Column:
+    """The UTC calendar date of a TIMESTAMP, whatever the session time zone."""
+    m = F.unix_micros(_col(c))
+    day = F.lit(86400 * MICROS_PER_SECOND)
+    return F.date_from_unix_date(((m - F.pmod(m, day)) / day).cast("int"))
