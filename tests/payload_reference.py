@@ -1,0 +1,73 @@
+"""Plain-Python statement of the payload rules, used as the brute-force oracle in tests."""
+
+from __future__ import annotations
+
+import json
+from datetime import datetime, timedelta, timezone
+
+INT_COLUMNS = ["entity_no", "date_of_birth", "sys_eff_to", "sys_eff_from"]
+TEXT_COLUMNS = ["title", "firstname", "surname"]
+VIEW_COLUMNS = ["entity_no", "title", "firstname", "surname", "date_of_birth", "sys_eff_to", "sys_eff_from"]
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
+def _is_int(x) -> bool:
+    return isinstance(x, int) and not isinstance(x, bool) and -(2 ** 63) <= x < 2 ** 63
+
+
+def check_object(obj) -> tuple[str | None, int | None]:
+    """(reason, n_rows) for a parsed payload."""
+    if not isinstance(obj, dict):
+        return "bad_json", None
+    if any(c not in obj for c in VIEW_COLUMNS):
+        return "missing_column", None
+    if any(not isinstance(obj[c], list) for c in VIEW_COLUMNS):
+        return "not_a_list", None
+    if len({len(obj[c]) for c in VIEW_COLUMNS}) > 1:
+        return "uneven_lists", None
+    for c in INT_COLUMNS:
+        if any(x is not None and not _is_int(x) for x in obj[c]):
+            return "wrong_type", None
+    for c in TEXT_COLUMNS:
+        if any(x is not None and not isinstance(x, str) for x in obj[c]):
+            return "wrong_type", None
+    if any(x is None for x in obj["entity_no"]) or any(x is None for x in obj["sys_eff_from"]):
+        return "null_key_or_time", None
+    return None, len(obj["entity_no"])
+
+
+def parse_text(text: str):
+    def no_dupes(pairs):
+        keys = [k for k, _ in pairs]
+        if len(keys) != len(set(keys)):
+            raise ValueError("duplicate key")
+        return dict(pairs)
+    return json.loads(text, object_pairs_hook=no_dupes)
+
+
+def check_value(value: bytes | None) -> tuple[str | None, int | None]:
+    if value is None:
+        return "empty_value", None
+    try:
+        obj = parse_text(bytes(value).decode("utf-8"))
+    except (UnicodeDecodeError, ValueError):
+        return "bad_json", None
+    return check_object(obj)
+
+
+def rows_of(obj) -> list[tuple]:
+    """Typed rows of a valid payload: times as microseconds since the epoch."""
+    out = []
+    for i in range(len(obj["entity_no"])):
+        row = []
+        for c in VIEW_COLUMNS:
+            x = obj[c][i]
+            if c in INT_COLUMNS and c != "entity_no" and x is not None:
+                x = x * 1_000_000
+            row.append(x)
+        out.append(tuple(row))
+    return out
+
+
+def epoch_micros(ts: datetime) -> int:
+    return (ts - EPOCH) // timedelta(microseconds=1)
