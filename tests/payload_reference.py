@@ -71,3 +71,30 @@ def rows_of(obj) -> list[tuple]:
 
 def epoch_micros(ts: datetime) -> int:
     return (ts - EPOCH) // timedelta(microseconds=1)
+
+
+DIRECTIONS = ("online", "offline", "online_and_offline")
+PAYLOAD_FAULTS = ("bad_json", "missing_column", "not_a_list", "uneven_lists", "wrong_type")
+
+
+def check_envelope(body: str, sources: set[str]):
+    """(reason, direction, payload) of a push request body; payload is the parsed df or None."""
+    try:
+        env = parse_text(body)
+    except ValueError:
+        return "bad_json", None, None
+    if not isinstance(env, dict):
+        return "bad_json", None, None
+    src = env.get("push_source_name")
+    if not isinstance(src, str) or src not in sources:
+        return "unknown_source", None, None
+    direction = env["to"] if "to" in env else "online"
+    if not isinstance(direction, str) or direction not in DIRECTIONS:
+        return "bad_direction", None, None
+    df = env.get("df")
+    reason, _ = check_object(df) if isinstance(df, dict) else ("bad_json", None)
+    if reason in PAYLOAD_FAULTS:
+        return "bad_payload", direction, None
+    if reason == "null_key_or_time":
+        return "null_key_or_time", direction, df
+    return None, direction, df

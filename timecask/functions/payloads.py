@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from timecask.functions.times import epoch_seconds
-from timecask.views import FeatureView
+from timecask.views import DIRECTIONS, FeatureView
 
 REASONS = ("empty_value", "bad_json", "missing_column", "not_a_list", "uneven_lists", "wrong_type",
            "null_key_or_time")
@@ -86,13 +86,15 @@ def check_payloads(
     reason: str = "reason",
     n_rows: str = "n_rows",
     rows: str = "rows",
+    rows_with_null_keys: bool = False,
 ) -> DataFrame:
     """Add the check of the payload in column `obj` (a VARIANT object, null when not one).
 
     present names a boolean column telling whether there was a value at all (false gives
     empty_value). Adds `reason` (null when valid), `n_rows` (list length of a valid payload) and
-    `rows` (array of typed view rows, times as TIMESTAMP, for valid payloads). The work is staged
-    in projections so each member is extracted once per record.
+    `rows` (array of typed view rows, times as TIMESTAMP, for valid payloads, and with
+    rows_with_null_keys also for those whose only fault is a null key or time). The work is
+    staged in projections so each member is extracted once per record.
     """
     cols = view.column_types()
     keep = df.columns
@@ -132,10 +134,13 @@ def check_payloads(
     typed = F.transform(zipped, lambda z: F.struct(*[
         (F.timestamp_seconds(z[a[n]]) if isinstance(t, T.TimestampType) else z[a[n]]).alias(n)
         for n, t in cols]))
+    has_rows = F.col(reason).isNull()
+    if rows_with_null_keys:
+        has_rows = has_rows | (F.col(reason) == F.lit("null_key_or_time"))
     return staged.select(
         *keep, F.col(reason),
-        F.when(F.col(reason).isNull(), F.col(f"__z_{first}")).cast("int").alias(n_rows),
-        F.when(F.col(reason).isNull(), typed).alias(rows),
+        F.when(has_rows, F.col(f"__z_{first}")).cast("int").alias(n_rows),
+        F.when(has_rows, typed).alias(rows),
     )
 
 
@@ -172,20 +177,85 @@ def encode_payload(view: FeatureView, columns: list[str] | None = None) -> Colum
 # Push envelopes -----------------------------------------------------------------------------
 
 PUSH_REASONS = ("bad_json", "unknown_source", "bad_direction", "bad_payload", "null_key_or_time")
+_PAYLOAD_FAULTS = ("bad_json", "missing_column", "not_a_list", "uneven_lists", "wrong_type")
 
 
-def envelope_fields(body: Column) -> dict[str, Column]:
-    """Parts of a push envelope text: the parsed object, source name, direction, payload."""
-    env = parse_object(body)
-    src_m = F.try_variant_get(env, "$.push_source_name", "variant")
-    to_m = F.try_variant_get(env, "$.to", "variant")
-    source = F.when(F.schema_of_variant(src_m) == F.lit("STRING"), F.try_variant_get(src_m, "$", "string"))
-    to_missing = env.isNotNull() & to_m.isNull()
-    to_text = F.when(F.schema_of_variant(to_m) == F.lit("STRING"), F.try_variant_get(to_m, "$", "string"))
-    df_m = F.try_variant_get(env, "$.df", "variant")
-    df_obj = F.when(F.startswith(F.schema_of_variant(df_m), F.lit("OBJECT<")), df_m)
-    return {"env": env, "source": source, "source_raw": src_m, "to_missing": to_missing,
-            "to": to_text, "to_raw": to_m, "df": df_obj}
+def _given_text(m: Column, sch: Column) -> Column:
+    # A member as given: its string value, its JSON text for other types, null when absent or null.
+    return (F.when(m.isNull() | F.is_variant_null(m), F.lit(None).cast("string"))
+            .when(sch == F.lit("STRING"), F.try_variant_get(m, "$", "string"))
+            .otherwise(F.to_json(m)))
+
+
+def check_envelopes(
+    df: DataFrame,
+    body: str,
+    view: FeatureView,
+    sources: list[str],
+    rows_with_null_keys: bool = False,
+) -> DataFrame:
+    """Add the check of push envelopes {push_source_name, to, df} held as JSON text in `body`.
+
+    Adds push_source_name and to as given (null when missing), direction (to, with a missing to
+    meaning online), reason (the first of PUSH_REASONS that applies, null when accepted), n_rows
+    and rows (typed view rows). sources lists the push source names that feed some view; the name
+    must match one exactly. Case and spaces matter in names and directions.
+    """
+    keep = df.columns
+    env = parse_object(F.col(body))
+    staged = df.select(*keep, env.alias("__env")).select(
+        *keep, "__env",
+        F.try_variant_get(F.col("__env"), "$.push_source_name", "variant").alias("__src"),
+        F.try_variant_get(F.col("__env"), "$.to", "variant").alias("__to"),
+        F.try_variant_get(F.col("__env"), "$.df", "variant").alias("__df"),
+    ).select(
+        *keep, "__env", "__src", "__to", "__df",
+        F.schema_of_variant(F.col("__src")).alias("__src_t"),
+        F.schema_of_variant(F.col("__to")).alias("__to_t"),
+        F.schema_of_variant(F.col("__df")).alias("__df_t"),
+    )
+    staged = staged.select(
+        *keep, "__env",
+        _given_text(F.col("__src"), F.col("__src_t")).alias("push_source_name"),
+        _given_text(F.col("__to"), F.col("__to_t")).alias("to"),
+        F.when(F.col("__src_t") == F.lit("STRING"), F.try_variant_get(F.col("__src"), "$", "string"))
+        .alias("__source"),
+        (F.col("__env").isNotNull() & F.col("__to").isNull()).alias("__to_missing"),
+        F.when(F.col("__to_t") == F.lit("STRING"), F.try_variant_get(F.col("__to"), "$", "string"))
+        .alias("__to_text"),
+        F.when(F.startswith(F.col("__df_t"), F.lit("OBJECT<")), F.col("__df")).alias("__payload"),
+    )
+    checked = check_payloads(staged, "__payload", view, reason="__preason", n_rows="n_rows", rows="rows",
+                             rows_with_null_keys=rows_with_null_keys)
+    known = F.col("__source").isin(list(sources)) if sources else F.lit(False)
+    direction = F.when(F.col("__to_missing"), F.lit("online")).otherwise(F.col("__to_text"))
+    reason = (F.when(F.col("__env").isNull(), F.lit("bad_json"))
+              .when(F.col("__source").isNull() | ~known, F.lit("unknown_source"))
+              .when(direction.isNull() | ~direction.isin(*DIRECTIONS), F.lit("bad_direction"))
+              .when(F.col("__preason").isin(*_PAYLOAD_FAULTS), F.lit("bad_payload"))
+              .when(F.col("__preason") == F.lit("null_key_or_time"), F.lit("null_key_or_time")))
+    return checked.select(
+        *keep, "push_source_name", "to",
+        F.when(direction.isin(*DIRECTIONS), direction).alias("direction"),
+        F.col("__source").alias("__source"),
+        reason.alias("reason"),
+        F.col("__preason").alias("payload_reason"),
+        "n_rows", "rows",
+    )
+
+
+def route_views(source: Column, views: list[FeatureView]) -> Column:
+    """Array of names of the views fed by a push source (empty when none); a literal map lookup."""
+    by_source: dict[str, list[str]] = {}
+    for v in views:
+        if v.push_source_name is not None:
+            by_source.setdefault(v.push_source_name, []).append(v.name)
+    if not by_source:
+        return F.array().cast("array<string>")
+    pairs = []
+    for src, names in by_source.items():
+        pairs += [F.lit(src), F.array(*[F.lit(n) for n in names])]
+    return F.coalesce(F.try_element_at(F.create_map(*pairs), source), F.array().cast("array<string>"))
 
 
 def parse_any(text: Column) -> Column:
