@@ -98,3 +98,40 @@ def check_envelope(body: str, sources: set[str]):
     if reason == "null_key_or_time":
         return "null_key_or_time", direction, df
     return None, direction, df
+
+
+ONLINE = "get-online-features"
+HISTORICAL = "get-historical-features"
+FEATURE_REFS = {f"person:{f}" for f in ["title", "firstname", "surname", "date_of_birth", "sys_eff_to"]}
+
+
+def parse_request_time(text):
+    for fmt in ("%Y-%m-%d %H:%M:%S", "%Y-%m-%d %H:%M", "%Y-%m-%dT%H:%M:%S"):
+        try:
+            return datetime.strptime(text, fmt).replace(tzinfo=timezone.utc)
+        except (ValueError, TypeError):
+            continue
+    return None
+
+
+def check_request(endpoint: str, body: str):
+    """(decodable, servable, features, keys, at) of a retrieval request document."""
+    try:
+        doc = parse_text(body)
+    except ValueError:
+        return False, False, None, None, None
+    if not isinstance(doc, dict) or endpoint not in (ONLINE, HISTORICAL):
+        return False, False, None, None, None
+    feats = doc.get("features")
+    feats_ok = isinstance(feats, list) and all(isinstance(f, str) for f in feats)
+    holder = doc.get("entities" if endpoint == ONLINE else "entity_df")
+    keys = holder.get("entity_no") if isinstance(holder, dict) else None
+    keys_ok = isinstance(keys, list) and all(_is_int(k) for k in keys)
+    has_time = endpoint == ONLINE or (isinstance(holder, dict) and "sys_eff_from" in holder)
+    at = None
+    if endpoint == HISTORICAL and isinstance(holder, dict) and isinstance(holder.get("sys_eff_from"), str):
+        at = parse_request_time(holder["sys_eff_from"])
+    decodable = feats_ok and keys_ok and has_time
+    servable = decodable and len(feats) > 0 and all(f in FEATURE_REFS for f in feats) and \
+        (endpoint == ONLINE or at is not None)
+    return decodable, servable, feats if feats_ok else None, keys if keys_ok else None, at

@@ -148,3 +148,19 @@ def ttl_miss_reasons(spark: SparkSession, root: str) -> DataFrame:
                    f"INTERVAL {int(ttl.total_seconds())} SECONDS"), "expired")
                .otherwise("hit"))
     return joined.select("row_id", outcome.alias("outcome"))
+
+
+def historical_training_set_with_pushes(spark: SparkSession, root: str) -> DataFrame:
+    """Point-in-time join over history plus the rows accepted offline pushes add to view person.
+
+    Pushed rows carry no load time, so they rank below loaded rows with equal event time and
+    features.
+    """
+    from timecask.plans.push import _checked, routed_rows, TO_OFFLINE
+    chk, views = _checked(spark, root)
+    pushed = (routed_rows(chk, views, TO_OFFLINE).where(F.col("view_name") == PERSON.name)
+              .drop("view_name").withColumn("created_at", F.lit(None).cast("timestamp")))
+    history = read_table(spark, root, "person_history").select(*pushed.columns).unionByName(pushed)
+    spine = read_table(spark, root, "entity_rows").select("row_id", "entity_no", "sys_eff_from")
+    out = historical_features(spine, history, PERSON, matched_time="feature_ts")
+    return out.select("row_id", *FEATURES, "feature_ts")
