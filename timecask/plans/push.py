@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from timecask.functions.payloads import check_envelopes, explode_rows, route_views
 from timecask.operators.latest import latest_per_key
 from timecask.plans.tables import new_run_dir, read_table, table_path
+from timecask.plans.topic import decoded_rows, topic_records
 from timecask.sources.history import write_history
 from timecask.sources.online import online_rows, read_online, upsert_online
 from timecask.views import PERSON, FeatureView, load_views
@@ -28,7 +29,7 @@ def checked_requests(requests: DataFrame, views: dict[str, FeatureView],
     return check_envelopes(requests, "body", PERSON, sources, rows_with_null_keys=rows_with_null_keys)
 
 
-def _checked(spark: SparkSession, root: str, rows_with_null_keys: bool = False) -> tuple[DataFrame, dict]:
+def checked_push_requests(spark: SparkSession, root: str, rows_with_null_keys: bool = False) -> tuple[DataFrame, dict]:
     views = _views(spark, root)
     reqs = read_table(spark, root, "push_requests").select("request_id", "received_at", "body")
     return checked_requests(reqs, views, rows_with_null_keys), views
@@ -36,13 +37,13 @@ def _checked(spark: SparkSession, root: str, rows_with_null_keys: bool = False)
 
 def rejected_push_requests(spark: SparkSession, root: str) -> DataFrame:
     """Requests that cannot be applied, each with the first reason, retries included."""
-    chk, _ = _checked(spark, root)
+    chk, _ = checked_push_requests(spark, root)
     return chk.where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason")
 
 
 def unwrap_push_envelopes(spark: SparkSession, root: str) -> DataFrame:
     """Source name, direction and typed payload rows of every request with a readable payload."""
-    chk, _ = _checked(spark, root, rows_with_null_keys=True)
+    chk, _ = checked_push_requests(spark, root, rows_with_null_keys=True)
     rows = chk.where(F.col("rows").isNotNull()).select(
         "request_id", "received_at", "push_source_name", "to", "rows")
     return explode_rows(rows, "rows", PERSON)
@@ -50,7 +51,7 @@ def unwrap_push_envelopes(spark: SparkSession, root: str) -> DataFrame:
 
 def route_push_envelopes(spark: SparkSession, root: str) -> DataFrame:
     """Each accepted request once per view its source feeds, with direction and row count."""
-    chk, views = _checked(spark, root)
+    chk, views = checked_push_requests(spark, root)
     ok = chk.where(F.col("reason").isNull())
     return ok.select("request_id", "received_at",
                      F.explode(route_views(F.col("__source"), list(views.values()))).alias("view_name"),
@@ -72,7 +73,7 @@ def routed_rows(chk: DataFrame, views: dict[str, FeatureView], directions: tuple
 
 def push_offline_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows that accepted offline pushes append to each view's history."""
-    chk, views = _checked(spark, root)
+    chk, views = checked_push_requests(spark, root)
     return routed_rows(chk, views, TO_OFFLINE)
 
 
@@ -84,7 +85,7 @@ def push_request_ingest(spark: SparkSession, root: str) -> DataFrame:
     starts from the current online rows, other views from empty tables. Requests are applied as
     one batch with a fixed id, so running the job again over the same requests changes nothing.
     """
-    chk, views = _checked(spark, root)
+    chk, views = checked_push_requests(spark, root)
     run = new_run_dir(spark, "push_request_ingest")
     chk.where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason") \
         .write.mode("overwrite").parquet(f"{run}/rejected")
@@ -110,11 +111,10 @@ def push_request_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def online_state_all_inlets(spark: SparkSession, root: str) -> DataFrame:
     """The person online table after both inlets, the update topic and accepted online pushes."""
-    from timecask.plans.topic import decoded_rows, _records
-    chk, views = _checked(spark, root)
+    chk, views = checked_push_requests(spark, root)
     person_views = {PERSON.name: views[PERSON.name]} if PERSON.name in views else {}
     pushed = routed_rows(chk, person_views, TO_ONLINE).drop("view_name")
-    streamed = decoded_rows(_records(spark, root)).select(*VIEW_COLUMNS)
+    streamed = decoded_rows(topic_records(spark, root)).select(*VIEW_COLUMNS)
     current = online_rows(read_table(spark, root, "online_rows"), PERSON)
     allrows = current.unionByName(streamed).unionByName(pushed)
     return latest_per_key(allrows, PERSON.keys, PERSON.online_order())

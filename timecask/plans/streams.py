@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from timecask.functions.payloads import check_values, explode_rows
 from timecask.operators.user import flat_map
 from timecask.plans.tables import new_run_dir, read_table, table_path
+from timecask.plans.topic import decoded_rows, topic_records
 from timecask.sources.online import online_rows, read_online
 from timecask.sources.topic import read_topic
 from timecask.streaming.enrich import start_enrich_stream
@@ -177,6 +178,5 @@ def name_tokens(row: dict):
 
 def user_flat_map(spark: SparkSession, root: str) -> DataFrame:
     """Apply a user function to every decoded topic row, emitting zero or more rows each."""
-    from timecask.plans.topic import _records, decoded_rows
-    rows = decoded_rows(_records(spark, root)).select("entity_no", "firstname", "surname")
+    rows = decoded_rows(topic_records(spark, root)).select("entity_no", "firstname", "surname")
     return flat_map(rows, name_tokens, _NAME_PARTS)

@@ -15,7 +15,7 @@ from timecask.views import PERSON
 VIEW_COLUMNS = PERSON.view_columns
 
 
-def _records(spark: SparkSession, root: str) -> DataFrame:
+def topic_records(spark: SparkSession, root: str) -> DataFrame:
     return read_topic(spark, table_path(root, "topic_records"), fmt="parquet")
 
 
@@ -38,18 +38,18 @@ def decoded_rows(records: DataFrame) -> DataFrame:
 
 def validate_topic_payloads(spark: SparkSession, root: str) -> DataFrame:
     """A verdict per distinct record: valid or not, the first failing check, and its row count."""
-    return checked_records(_records(spark, root)).select(
+    return checked_records(topic_records(spark, root)).select(
         "topic", "partition", "offset", F.col("reason").isNull().alias("valid"), "reason", "n_rows")
 
 
 def decode_topic_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Typed view rows of every valid distinct record, one per list position."""
-    return decoded_rows(_records(spark, root)).select("partition", "offset", "pos", *VIEW_COLUMNS)
+    return decoded_rows(topic_records(spark, root)).select("partition", "offset", "pos", *VIEW_COLUMNS)
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     """Number of distinct invalid records per first failing check."""
-    return (checked_records(_records(spark, root)).where(F.col("reason").isNotNull())
+    return (checked_records(topic_records(spark, root)).where(F.col("reason").isNotNull())
             .groupBy("reason").agg(F.count(F.lit(1)).alias("records")))
 
 
@@ -58,7 +58,7 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
     Arrival order is (record time, partition, offset); rows of one record do not see each other.
     """
-    rows = decoded_rows(_records(spark, root)).select(
+    rows = decoded_rows(topic_records(spark, root)).select(
         "timestamp", "partition", "offset", "pos", "entity_no", "sys_eff_from")
     seen = newest_before(rows, keys=["entity_no"], arrival=["timestamp", "partition", "offset"],
                          record=[], value="sys_eff_from", out="newest_seen")
@@ -75,7 +75,7 @@ FROM topic_records GROUP BY topic, "partition", "offset" HAVING count(*) > 1
 
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Records delivered more than once, with the number of copies and whether all are equal."""
-    recs = _records(spark, root)
+    recs = topic_records(spark, root)
     whole = F.struct(*[F.col(c) for c in recs.columns])
     return (recs.groupBy(*RECORD_ID)
             .agg(F.count(F.lit(1)).alias("copies"), F.min(whole).alias("__lo"), F.max(whole).alias("__hi"))
@@ -93,7 +93,7 @@ def inspect_topic_records(spark: SparkSession, root: str) -> DataFrame:
     """Every record with its key and value as text and its metadata; nothing is parsed."""
     def text(c: str):
         return F.when(F.col(c).isNotNull(), F.make_valid_utf8(F.col(c).cast("string")))
-    return _records(spark, root).select(
+    return topic_records(spark, root).select(
         text("key").alias("key_text"), text("value").alias("value_text"),
         "topic", "partition", "offset", "timestamp")
 
@@ -110,7 +110,7 @@ def republish_history(spark: SparkSession, root: str) -> DataFrame:
 def wrap_envelopes(spark: SparkSession, root: str, source: str = "person_push",
                    to: str = "online") -> DataFrame:
     """Wrap each JSON record value in a push envelope naming a source and direction."""
-    recs = _records(spark, root).where(F.col("value").isNotNull())
+    recs = topic_records(spark, root).where(F.col("value").isNotNull())
     return (recs.select("partition", "offset", F.col("value").cast("string").alias("__text"),
                         F.is_valid_utf8("value").alias("__utf8"))
             .where(F.col("__utf8") & parse_any(F.col("__text")).isNotNull())
@@ -119,7 +119,7 @@ def wrap_envelopes(spark: SparkSession, root: str, source: str = "person_push",
 
 def envelope_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Record values that cannot be wrapped because they are not JSON text."""
-    recs = _records(spark, root).where(F.col("value").isNotNull())
+    recs = topic_records(spark, root).where(F.col("value").isNotNull())
     text = F.col("value").cast("string")
     ok = F.is_valid_utf8("value") & parse_any(text).isNotNull()
     return recs.where(~ok).select(*RECORD_ID, F.lit("not_json").alias("reason"))
@@ -130,6 +130,6 @@ def approx_entities_per_day(spark: SparkSession, root: str, rsd: float = 0.01) -
 
     HyperLogLog++ sketches merge on the map side, so each task sends one sketch per day.
     """
-    rows = decoded_rows(_records(spark, root))
+    rows = decoded_rows(topic_records(spark, root))
     return (rows.groupBy(utc_date("timestamp").alias("day"))
             .agg(F.approx_count_distinct("entity_no", rsd).cast("double").alias("approx_entities")))

@@ -7,11 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timecask.functions.times import utc_date
 from timecask.operators.asof import asof_join
 from timecask.operators.retrieval import historical_features, training_set
-from timecask.plans.tables import read_table
+from timecask.plans.push import TO_OFFLINE, checked_push_requests, routed_rows
+from timecask.plans.tables import read_table, table_path
 from timecask.views import PERSON, load_views
-from timecask.plans.tables import table_path
 
 FEATURES = PERSON.feature_names
 SPINE = ["row_id", "entity_no", "sys_eff_from", "cohort"]
@@ -111,7 +112,7 @@ def training_set_coverage(spark: SparkSession, root: str) -> DataFrame:
         columns={}, ttl=PERSON.ttl, matched_time="__hit_ts",
     )
     return (joined
-            .groupBy("cohort", F.year("sys_eff_from").alias("year"))
+            .groupBy("cohort", F.year(utc_date("sys_eff_from")).alias("year"))
             .agg(F.count(F.lit(1)).alias("requests"), F.count("__hit_ts").alias("matched"))
             .withColumn("match_rate", F.col("matched") / F.col("requests")))
 
@@ -156,8 +157,7 @@ def historical_training_set_with_pushes(spark: SparkSession, root: str) -> DataF
     Pushed rows carry no load time, so they rank below loaded rows with equal event time and
     features.
     """
-    from timecask.plans.push import _checked, routed_rows, TO_OFFLINE
-    chk, views = _checked(spark, root)
+    chk, views = checked_push_requests(spark, root)
     pushed = (routed_rows(chk, views, TO_OFFLINE).where(F.col("view_name") == PERSON.name)
               .drop("view_name").withColumn("created_at", F.lit(None).cast("timestamp")))
     history = read_table(spark, root, "person_history").select(*pushed.columns).unionByName(pushed)
