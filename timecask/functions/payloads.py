@@ -137,11 +137,21 @@ def check_payloads(
     has_rows = F.col(reason).isNull()
     if rows_with_null_keys:
         has_rows = has_rows | (F.col(reason) == F.lit("null_key_or_time"))
-    return staged.select(
-        *keep, F.col(reason),
+    return settle(staged, keep, [
+        F.col(reason).alias(reason),
         F.when(has_rows, F.col(f"__z_{first}")).cast("int").alias(n_rows),
         F.when(has_rows, typed).alias(rows),
-    )
+    ])
+
+
+def settle(df: DataFrame, keep: list[str], outputs: list[Column]) -> DataFrame:
+    """Select keep and outputs, computing the outputs once per row even under later filters.
+
+    The outputs come out of a one-row generator. A filter on a generator's output stays above
+    it, whereas a filter on a projected column would be pushed below the projections with every
+    intermediate column substituted, re-parsing each document once per reference.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*outputs))))
 
 
 def check_values(df: DataFrame, value: str, view: FeatureView, **names: str) -> DataFrame:
@@ -234,14 +244,14 @@ def check_envelopes(
               .when(direction.isNull() | ~direction.isin(*DIRECTIONS), F.lit("bad_direction"))
               .when(F.col("__preason").isin(*_PAYLOAD_FAULTS), F.lit("bad_payload"))
               .when(F.col("__preason") == F.lit("null_key_or_time"), F.lit("null_key_or_time")))
-    return checked.select(
-        *keep, "push_source_name", "to",
+    return settle(checked, keep, [
+        F.col("push_source_name").alias("push_source_name"), F.col("to").alias("to"),
         F.when(direction.isin(*DIRECTIONS), direction).alias("direction"),
         F.col("__source").alias("__source"),
         reason.alias("reason"),
         F.col("__preason").alias("payload_reason"),
-        "n_rows", "rows",
-    )
+        F.col("n_rows").alias("n_rows"), F.col("rows").alias("rows"),
+    ])
 
 
 def route_views(source: Column, views: list[FeatureView]) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timecask.functions.payloads import parse_object
+from timecask.functions.payloads import parse_object, settle
 from timecask.functions.times import parse_time_text
 from timecask.views import FeatureView
 
@@ -72,9 +72,10 @@ def check_requests(df: DataFrame, body: str, endpoint: str, view: FeatureView, k
               .when(~features_ok | ~refs_ok, F.lit("bad_features"))
               .when(~keys_ok, F.lit("bad_keys"))
               .when(historical & F.col("at").isNull(), F.lit("bad_time")))
-    return staged.select(*keep, F.when(features_ok, F.col("features")).alias("features"),
-                         F.when(keys_ok, F.col("keys")).alias("keys"), "time_text", "at",
-                         decodable.alias("decodable"), reason.alias("reason"))
+    return settle(staged, keep, [F.when(features_ok, F.col("features")).alias("features"),
+                                 F.when(keys_ok, F.col("keys")).alias("keys"),
+                                 F.col("time_text").alias("time_text"), F.col("at").alias("at"),
+                                 decodable.alias("decodable"), reason.alias("reason")])
 
 
 def entity_frame(checked: DataFrame, key: str, pos: str = "pos") -> DataFrame:
