@@ -85,7 +85,7 @@ def check_payloads(
     present: str | None = None,
     reason: str = "reason",
     n_rows: str = "n_rows",
-    rows: str = "rows",
+    rows: str | None = "rows",
     rows_with_null_keys: bool = False,
 ) -> DataFrame:
     """Add the check of the payload in column `obj` (a VARIANT object, null when not one).
@@ -93,8 +93,8 @@ def check_payloads(
     present names a boolean column telling whether there was a value at all (false gives
     empty_value). Adds `reason` (null when valid), `n_rows` (list length of a valid payload) and
     `rows` (array of typed view rows, times as TIMESTAMP, for valid payloads, and with
-    rows_with_null_keys also for those whose only fault is a null key or time). The work is
-    staged in projections so each member is extracted once per record.
+    rows_with_null_keys also for those whose only fault is a null key or time; rows=None skips
+    them). The work is staged in projections so each member is extracted once per record.
     """
     cols = view.column_types()
     keep = df.columns
@@ -137,11 +137,11 @@ def check_payloads(
     has_rows = F.col(reason).isNull()
     if rows_with_null_keys:
         has_rows = has_rows | (F.col(reason) == F.lit("null_key_or_time"))
-    return settle(staged, keep, [
-        F.col(reason).alias(reason),
-        F.when(has_rows, F.col(f"__z_{first}")).cast("int").alias(n_rows),
-        F.when(has_rows, typed).alias(rows),
-    ])
+    outputs = [F.col(reason).alias(reason),
+               F.when(has_rows, F.col(f"__z_{first}")).cast("int").alias(n_rows)]
+    if rows:
+        outputs.append(F.when(has_rows, typed).alias(rows))
+    return settle(staged, keep, outputs)
 
 
 def settle(df: DataFrame, keep: list[str], outputs: list[Column]) -> DataFrame:
@@ -154,7 +154,7 @@ def settle(df: DataFrame, keep: list[str], outputs: list[Column]) -> DataFrame:
     return df.select(*keep, F.inline(F.array(F.struct(*outputs))))
 
 
-def check_values(df: DataFrame, value: str, view: FeatureView, **names: str) -> DataFrame:
+def check_values(df: DataFrame, value: str, view: FeatureView, **names) -> DataFrame:
     """Add the check of a payload held as UTF-8 JSON bytes in column `value` (a record value)."""
     staged = df.withColumn("__present", F.col(value).isNotNull()) \
         .withColumn("__obj", parse_object(utf8_text(F.col(value))))

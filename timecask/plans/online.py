@@ -12,7 +12,7 @@ from timecask.functions.times import age_days, seconds_interval, ts_lit
 from timecask.operators.latest import latest_per_key
 from timecask.operators.retrieval import online_features
 from timecask.operators.versions import periodic_versions as restamp
-from timecask.plans.tables import new_run_dir, read_table, table_path
+from timecask.plans.tables import new_run_dir, read_table, table_path, write_and_read
 from timecask.sources.online import materialize_into, online_rows
 from timecask.sources.topic import write_topic
 from timecask.views import PERSON, FeatureView, load_views
@@ -44,13 +44,6 @@ def materialize(history: DataFrame, current: DataFrame, view: FeatureView, start
     return materialize_into(current, newest, view)
 
 
-def _write_new(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
-    """Write a result to a fresh location and read it back from there."""
-    path = new_run_dir(spark, job)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def _materialize_sql(where: str) -> str:
     return f"""
 WITH cand AS (
@@ -80,7 +73,7 @@ def materialize_range(spark: SparkSession, root: str, start: str = RANGE_START,
     """
     hist = read_table(spark, root, "person_history")
     current = online_rows(read_table(spark, root, "online_rows"), PERSON)
-    return _write_new(spark, materialize(hist, current, PERSON, start, end), "materialize_range")
+    return write_and_read(spark, materialize(hist, current, PERSON, start, end), "materialize_range")
 
 
 MATERIALIZE_TILED_SQL = _materialize_sql(
@@ -98,7 +91,7 @@ def materialize_tiled(spark: SparkSession, root: str, first_year: int = 2019,
     for year in range(first_year, last_year + 1):
         start = datetime(year, 1, 1, tzinfo=timezone.utc)
         end = datetime(year + 1, 1, 1, tzinfo=timezone.utc)
-        current = _write_new(spark, materialize(hist, current, PERSON, start, end), "materialize_tiled")
+        current = write_and_read(spark, materialize(hist, current, PERSON, start, end), "materialize_tiled")
     return current
 
 
@@ -113,7 +106,7 @@ def materialize_new_loads(spark: SparkSession, root: str, start: str = LOADS_STA
     hist = read_table(spark, root, "person_history")
     current = online_rows(read_table(spark, root, "online_rows"), PERSON)
     out = materialize(hist, current, PERSON, start, end, time_column="created_at")
-    return _write_new(spark, out, "materialize_new_loads")
+    return write_and_read(spark, out, "materialize_new_loads")
 
 
 ONLINE_ENRICHMENT_SQL = """

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from timecask.functions.payloads import check_envelopes, explode_rows, route_views
 from timecask.operators.latest import latest_per_key
-from timecask.plans.tables import new_run_dir, read_table, table_path
+from timecask.plans.tables import new_run_dir, read_table, table_path, write_and_read
 from timecask.plans.topic import decoded_rows, topic_records
-from timecask.sources.history import write_history
-from timecask.sources.online import online_rows, read_online, upsert_online
+from timecask.sources.history import EVENT_DATE, with_event_date
+from timecask.sources.online import online_rows
 from timecask.views import PERSON, FeatureView, load_views
 
 VIEW_COLUMNS = PERSON.view_columns
@@ -80,33 +80,28 @@ def push_offline_rows(spark: SparkSession, root: str) -> DataFrame:
 def push_request_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Apply push requests to the stores and return the resulting online tables.
 
-    Offline rows are appended to each routed view's history (partitioned by event date); online
-    rows are upserted into the online table of every online view fed by the source. View person
-    starts from the current online rows, other views from empty tables. Requests are applied as
-    one batch with a fixed id, so running the job again over the same requests changes nothing.
+    Requests are checked once and the checked table is written to the run folder; rejected ones
+    are listed with their reason. Offline rows are appended to each routed view's history
+    (folders view_name=<view>/event_date=<date>). Online rows go to every online view fed by the
+    source: view person starts from the current online rows, other views from nothing, and each
+    (view, key) keeps the newest version by (event time, features). All views are reduced in
+    one aggregation. Retries add nothing and the reduction ignores order and repeats, so running
+    the job again over the same requests gives the same tables.
     """
-    chk, views = checked_push_requests(spark, root)
+    checked, views = checked_push_requests(spark, root)
+    chk = write_and_read(spark, checked, "push_request_checks")
     run = new_run_dir(spark, "push_request_ingest")
     chk.where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason") \
-        .write.mode("overwrite").parquet(f"{run}/rejected")
-    offline = routed_rows(chk, views, TO_OFFLINE)
-    for name, view in views.items():
-        part = offline.where(F.col("view_name") == name).drop("view_name")
-        write_history(part, view, f"{run}/history/{name}")
-    online = routed_rows(chk, views, TO_ONLINE, online_only=True)
-    base = online_rows(read_table(spark, root, "online_rows"), PERSON)
-    tables = []
-    for name, view in views.items():
-        if not view.online:
-            continue
-        path = f"{run}/online/{name}"
-        upsert_online(online.where(F.col("view_name") == name).drop("view_name"), view, path, "push")
-        current = read_online(spark, path, view, base=base if name == PERSON.name else None)
-        tables.append(current.select(F.lit(name).alias("view_name"), *VIEW_COLUMNS))
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
-    return out
+        .write.parquet(f"{run}/rejected")
+    offline = with_event_date(routed_rows(chk, views, TO_OFFLINE), PERSON)
+    offline.sortWithinPartitions("view_name", EVENT_DATE).write \
+        .partitionBy("view_name", EVENT_DATE).parquet(f"{run}/history")
+    routed = routed_rows(chk, views, TO_ONLINE, online_only=True)
+    base = online_rows(read_table(spark, root, "online_rows"), PERSON) \
+        .select(F.lit(PERSON.name).alias("view_name"), *VIEW_COLUMNS)
+    tables = latest_per_key(base.unionByName(routed), ["view_name", *PERSON.keys], PERSON.online_order())
+    tables.write.partitionBy("view_name").parquet(f"{run}/online")
+    return spark.read.parquet(f"{run}/online").select("view_name", *VIEW_COLUMNS)
 
 
 def online_state_all_inlets(spark: SparkSession, root: str) -> DataFrame:

@@ -33,3 +33,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of a job (never reused)."""
     return f"{shared_dir(spark)}/timecask/{job}/{uuid.uuid4().hex}"
+
+
+def write_and_read(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write df to a fresh folder under the shared folder and read it back from there.
+
+    Used where one computed table feeds several branches of a job (so it is computed once) or
+    where a result must land in a new location; it also cuts the lineage.
+    """
+    path = new_run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

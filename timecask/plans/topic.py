@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from timecask.functions.payloads import check_values, encode_payload, explode_rows, parse_any, wrap_envelope
 from timecask.functions.times import utc_date
 from timecask.operators.running import newest_before
-from timecask.plans.tables import new_run_dir, read_table, table_path
+from timecask.plans.tables import new_run_dir, read_table, table_path, write_and_read
 from timecask.sources.topic import RECORD_ID, read_topic, write_topic
 from timecask.views import PERSON
 
@@ -24,21 +24,21 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_ID)
 
 
-def checked_records(records: DataFrame) -> DataFrame:
+def checked_records(records: DataFrame, with_rows: bool = True) -> DataFrame:
     """Distinct records with reason (null when valid), n_rows and rows (typed view rows)."""
     recs = distinct_records(records).select(*RECORD_ID, "timestamp", "value")
-    return check_values(recs, "value", PERSON).drop("value")
+    return check_values(recs, "value", PERSON, rows="rows" if with_rows else None).drop("value")
 
 
 def decoded_rows(records: DataFrame) -> DataFrame:
     """Typed view rows of every valid distinct record, with record metadata and list position."""
-    chk = checked_records(records).where(F.col("reason").isNull()).drop("reason", "n_rows")
+    chk = checked_records(records).drop("reason", "n_rows")
     return explode_rows(chk, "rows", PERSON)
 
 
 def validate_topic_payloads(spark: SparkSession, root: str) -> DataFrame:
     """A verdict per distinct record: valid or not, the first failing check, and its row count."""
-    return checked_records(topic_records(spark, root)).select(
+    return checked_records(topic_records(spark, root), with_rows=False).select(
         "topic", "partition", "offset", F.col("reason").isNull().alias("valid"), "reason", "n_rows")
 
 
@@ -49,7 +49,7 @@ def decode_topic_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     """Number of distinct invalid records per first failing check."""
-    return (checked_records(topic_records(spark, root)).where(F.col("reason").isNotNull())
+    return (checked_records(topic_records(spark, root), with_rows=False).where(F.col("reason").isNotNull())
             .groupBy("reason").agg(F.count(F.lit(1)).alias("records")))
 
 
@@ -60,6 +60,7 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """
     rows = decoded_rows(topic_records(spark, root)).select(
         "timestamp", "partition", "offset", "pos", "entity_no", "sys_eff_from")
+    rows = write_and_read(spark, rows, "late_arrivals")
     seen = newest_before(rows, keys=["entity_no"], arrival=["timestamp", "partition", "offset"],
                          record=[], value="sys_eff_from", out="newest_seen")
     return (seen.where(F.col("newest_seen") > F.col("sys_eff_from"))
