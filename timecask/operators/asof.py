@@ -17,8 +17,12 @@ Plan, chosen to survive keys that hold a large share of all rows:
    aggregated (one row per non-empty cell), and a running max over a key's cells gives each
    request cell its carry-in, which enters the cell as its first row. That summary has one row
    per non-empty cell, bounded by the time span over the bucket width for any key.
+4. Only distinct request instants (key, time) enter the cells; request rows then take their
+   instant's match through a left equi-join, so many requests at one instant (a common pattern
+   right after bulk loads) cost one match.
 
-No pairs of rows are formed, nothing is collected, and no side is broadcast.
+No pairs of rows are formed, nothing is collected, and nothing is broadcast unless adaptive
+execution measures a side small enough.
 """
 
 from __future__ import annotations
@@ -32,8 +36,6 @@ from pyspark.sql import types as T
 from timecask.functions.times import epoch_micros, seconds_interval
 
 DEFAULT_BUCKET = timedelta(hours=1)
-# Requests with a null key or time are spread over this many cells of their own.
-_NULL_SPREAD = 1024
 
 
 def _bucket(t: Column, dtype: T.DataType, width: int) -> Column:
@@ -86,24 +88,21 @@ def asof_join(
     h1 = h.groupBy(*kcols, "__t").agg(F.max("__v").alias("__v")) \
         .withColumn("__b", _bucket(F.col("__t"), htype, width))
 
-    # Requests, keyed and bucketed; invalid ones get their own spread-out cells.
+    # Request instants: the match depends only on (key, time), so each distinct instant is
+    # matched once, however many request rows share it.
     rcols = requests.columns
     rt = F.col(request_time).cast(htype)
     valid = rt.isNotNull()
     for k in keys:
         valid = valid & F.col(k).isNotNull()
-    r = requests.select(
-        *[F.col(k).alias(kc) for k, kc in zip(keys, kcols)],
-        rt.alias("__t"),
-        F.when(valid, F.lit(0)).otherwise(
-            F.lit(1) + F.pmod(F.xxhash64(*[F.col(c) for c in rcols]), F.lit(_NULL_SPREAD))).alias("__x"),
-        F.when(valid, _bucket(rt, htype, width)).alias("__b"),
-        F.struct(*[F.col(c) for c in rcols]).alias("__r"),
-    )
+    keyed = requests.select(*[F.col(c) for c in rcols],
+                            *[F.col(k).alias(kc) for k, kc in zip(keys, kcols)], rt.alias("__t"))
+    instants = (keyed.where(valid).select(*kcols, "__t").distinct()
+                .withColumn("__b", _bucket(F.col("__t"), htype, width)))
 
     # 3. Carry-in per request cell: the newest version in the key's earlier buckets.
     summary = h1.groupBy(*kcols, "__b").agg(F.max("__v").alias("__v")).withColumn("__s", F.lit(1))
-    cells = r.where(F.col("__x") == 0).select(*kcols, "__b").distinct().withColumn("__s", F.lit(0))
+    cells = instants.select(*kcols, "__b").distinct().withColumn("__s", F.lit(0))
     sc = summary.unionByName(cells, allowMissingColumns=True)
     running = Window.partitionBy(*kcols).orderBy("__b", "__s").rowsBetween(Window.unboundedPreceding, 0)
     sc = sc.withColumn("__c", F.max("__v").over(running))
@@ -116,24 +115,35 @@ def asof_join(
     if not key_known:
         carry = carry.where(F.col("__v").isNotNull())
 
-    # 2. In-cell window: carry-in row, then history and requests by time; history first on ties.
+    # 2. In-cell window: carry-in row, then history and request instants by time; history
+    # first on ties, so a version stamped exactly at the request time matches.
     parts = [
-        h1.select(*kcols, "__b", "__t", "__v", F.lit(0).alias("__x"), F.lit(1).alias("__side")),
-        carry.withColumn("__x", F.lit(0)).withColumn("__side", F.lit(0)),
-        r.withColumn("__side", F.lit(2)),
+        h1.select(*kcols, "__b", "__t", "__v", F.lit(1).alias("__side")),
+        carry.withColumn("__side", F.lit(0)),
+        instants.withColumn("__side", F.lit(2)),
     ]
     u = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
-    cell = Window.partitionBy("__x", *kcols, "__b").orderBy("__t", "__side")
+    cell = Window.partitionBy(*kcols, "__b").orderBy("__t", "__side")
     u = u.withColumn("__m", F.last("__v", ignorenulls=True).over(
         cell.rowsBetween(Window.unboundedPreceding, 0)))
     if key_known:
-        u = u.withColumn("__known", F.max("__kn").over(Window.partitionBy("__x", *kcols, "__b")))
-    out = u.where(F.col("__side") == 2)
+        u = u.withColumn("__known", F.max("__kn").over(Window.partitionBy(*kcols, "__b")))
+    matches = u.where(F.col("__side") == 2).select(*kcols, "__t", "__m", *(["__known"] if key_known else []))
+
+    # Every request row takes its instant's match: a left equi-join on (key, time) with one
+    # match row per instant. Adaptive execution splits a request instant shared by very many
+    # rows, or broadcasts the matches when their measured size is small. Rows with a null key
+    # or time bypass the join.
+    joined = keyed.where(valid).join(matches, [*kcols, "__t"], "left")
+    unmatched = keyed.where(~valid)
+    for c in ["__m", *(["__known"] if key_known else [])]:
+        unmatched = unmatched.withColumn(c, F.lit(None).cast(matches.schema[c].dataType))
+    out = joined.unionByName(unmatched)
 
     hit = F.col("__m").isNotNull()
     if ttl is not None:
         hit = hit & (F.col("__m.__t") >= F.col("__t") - seconds_interval(ttl.total_seconds()))
-    sel = [F.col(f"__r.{c}").alias(c) for c in rcols]
+    sel = [F.col(c) for c in rcols]
     sel += [F.when(hit, F.col(f"__m.{src}")).alias(dst) for src, dst in columns.items()
             if src != history_time]
     for src, dst in columns.items():
