@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timecask.functions.times import seconds_interval
+from timecask.functions.times import seconds_interval, ts_lit
 from timecask.operators.asof import DEFAULT_BUCKET, asof_join
 from timecask.views import FeatureView
 
@@ -124,3 +124,11 @@ def online_features(
     if matched_time:
         sel.append(F.col("__ots").alias(matched_time))
     return joined.select(*sel)
+
+
+def entity_frame(keys: DataFrame, at, column: str) -> DataFrame:
+    """Stamp every row of a key table with one request time, giving an entity frame.
+
+    at is a datetime (naive means UTC) or UTC text; the frame feeds historical_features.
+    """
+    return keys.withColumn(column, ts_lit(at))

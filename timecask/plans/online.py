@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from timecask.functions.payloads import encode_payload
 from timecask.functions.times import age_days, seconds_interval, ts_lit
-from timecask.operators.latest import latest_per_key
-from timecask.operators.retrieval import online_features
+from timecask.operators.materialize import materialize
+from timecask.operators.retrieval import entity_frame, online_features
 from timecask.operators.versions import periodic_versions as restamp
 from timecask.plans.tables import new_run_dir, read_table, table_path, write_and_read
-from timecask.sources.online import materialize_into, online_rows
+from timecask.sources.online import online_rows
 from timecask.sources.topic import write_topic
-from timecask.views import PERSON, FeatureView, load_views
+from timecask.views import PERSON, load_views
 
 VIEW_COLUMNS = PERSON.view_columns
 FEATURES = PERSON.feature_names
@@ -27,23 +27,6 @@ HISTORY_ORDER_SQL = ("sys_eff_from DESC, created_at DESC NULLS LAST, title DESC
 _COLS_SQL = ", ".join(VIEW_COLUMNS)
 
 
-def materialize(history: DataFrame, current: DataFrame, view: FeatureView, start, end,
-                time_column: str | None = None) -> DataFrame:
-    """Load the newest version per key among history rows with start <= time < end.
-
-    time_column selects the rows (default the event time; a load-time column selects newly
-    loaded rows whatever their event time). The newest candidate per key, by the offline version
-    order, replaces the online row only when it is greater by (event time, features), so an old
-    version loaded late never overwrites a newer online value. No TTL applies.
-    """
-    tcol = F.col(time_column or view.timestamp_field)
-    cand = history.where((tcol >= ts_lit(start)) & (tcol < ts_lit(end)))
-    order = [view.timestamp_field] + ([view.load_time] if view.load_time in history.columns else []) \
-        + view.feature_names
-    newest = latest_per_key(cand, view.keys, order)
-    return materialize_into(current, newest, view)
-
-
 def _materialize_sql(where: str) -> str:
     return f"""
 WITH cand AS (
@@ -166,7 +149,7 @@ ENTITY_FRAME_AT_SQL = f"SELECT entity_no, TIMESTAMPTZ '{ENTITY_AT}+00' AS sys_ef
 
 def entity_frame_at(spark: SparkSession, root: str, at: str = ENTITY_AT) -> DataFrame:
     """Every online person key stamped with one request time: an entity frame for retrieval."""
-    return read_table(spark, root, "online_rows").select("entity_no", ts_lit(at).alias("sys_eff_from"))
+    return entity_frame(read_table(spark, root, "online_rows").select("entity_no"), at, "sys_eff_from")
 
 
 PASSES_START, PASSES, STEP_DAYS, VALID_DAYS = "2020-01-01 12:00:00", 3, 365.25, 365.0

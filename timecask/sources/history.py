@@ -49,11 +49,13 @@ def write_history(df: DataFrame, view: FeatureView, path: str, mode: str = "over
 
     With mode overwrite only the event dates present in df are replaced (dynamic partition
     overwrite), so loading the same rows again replaces rather than doubles them, and loads of
-    other dates are kept. Rows are sorted by date within each task instead of being shuffled by
-    date: one date can hold a large share of all rows (bulk loads stamp a single instant).
+    other dates are kept. The rebalance hint groups rows of a date into few tasks, so each task
+    writes few files instead of one file per date it happens to hold, and adaptive execution
+    splits a date holding a large share of all rows (bulk loads stamp a single instant) across
+    several tasks.
     """
     out = with_event_date(df, view) if EVENT_DATE not in df.columns else df
-    (out.sortWithinPartitions(EVENT_DATE)
+    (out.hint("rebalance", EVENT_DATE)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(EVENT_DATE)

@@ -17,28 +17,17 @@ and the query stops rather than skipping data.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from timecask.functions.payloads import check_values, explode_rows
-from timecask.sources.history import EVENT_DATE, with_event_date
-from timecask.sources.online import upsert_online
+from timecask.sources.history import EVENT_DATE
+from timecask.sources.push import STREAM_BATCH, StorePaths, push
 from timecask.sources.topic import RECORD_ID
-from timecask.views import DIRECTIONS, FeatureView
-
-STREAM_BATCH = "stream_batch"
-
+from timecask.views import FeatureView
 
-@dataclass(frozen=True)
-class StorePaths:
-    """Where a stream job writes: history, online table updates and quarantine."""
-
-    history: str | None = None
-    online: str | None = None
-    quarantine: str | None = None
+__all__ = ["StorePaths", "check_batch", "decode_batch", "ingest", "push", "read_stream_history"]
 
 
 def check_batch(records: DataFrame, view: FeatureView) -> DataFrame:
@@ -55,32 +44,6 @@ def decode_batch(records: DataFrame, view: FeatureView) -> tuple[DataFrame, Data
     return rows, rejected
 
 
-def write_batch(rows: DataFrame, rejected: DataFrame | None, view: FeatureView, to: str,
-                paths: StorePaths, batch_name: str) -> None:
-    """Write one batch's rows to the stores chosen by `to`; every write is replay-safe."""
-    if to not in DIRECTIONS:
-        raise ValueError(f"direction must be one of {DIRECTIONS}, not {to!r}")
-    if rejected is not None and paths.quarantine:
-        rejected.write.mode("overwrite").parquet(f"{paths.quarantine}/{STREAM_BATCH}={batch_name}")
-    both = to == "online_and_offline"
-    if both:
-        rows = rows.persist()
-    try:
-        if to in ("offline", "online_and_offline"):
-            if not paths.history:
-                raise ValueError("an offline push needs a history path")
-            out = with_event_date(rows, view)
-            (out.sortWithinPartitions(EVENT_DATE).write.mode("overwrite")
-             .partitionBy(EVENT_DATE).parquet(f"{paths.history}/{STREAM_BATCH}={batch_name}"))
-        if to in ("online", "online_and_offline"):
-            if not paths.online:
-                raise ValueError("an online push needs an online table path")
-            upsert_online(rows, view, paths.online, batch_name)
-    finally:
-        if both:
-            rows.unpersist()
-
-
 def ingest(
     stream: DataFrame,
     view: FeatureView,
@@ -97,9 +60,17 @@ def ingest(
     backlog and stop, or {"processingTime": "10 seconds"}.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows, rejected = decode_batch(batch, view)
-        keep = [*RECORD_ID, "pos", *view.view_columns]
-        write_batch(rows.select(*keep), rejected, view, to, paths, f"{name}-{batch_id}")
+        # One micro-batch feeds the quarantine and one or two stores: check it once. A batch is
+        # bounded by the source's per-trigger limits, so keeping it for the batch is safe.
+        checked = check_batch(batch, view).drop("value").persist()
+        try:
+            rejected = checked.where(F.col("reason").isNotNull()).select(*RECORD_ID, "timestamp", "reason")
+            valid = checked.where(F.col("reason").isNull()).drop("reason", "n_rows")
+            keep = [*RECORD_ID, "pos", *view.view_columns]
+            rows = explode_rows(valid, "rows", view).select(*keep)
+            push(rows, rejected, view, to, paths, f"{name}-{batch_id}")
+        finally:
+            checked.unpersist()
 
     writer = (stream.writeStream.queryName(name)
               .option("checkpointLocation", checkpoint)

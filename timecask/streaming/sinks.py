@@ -173,7 +173,11 @@ class PushWriter:
 
 def push_envelopes(records: DataFrame, view: FeatureView, source: str, to: str = "online") -> tuple[DataFrame, DataFrame]:
     """Envelope bodies for every valid record of a batch, and the rejected records."""
-    checked = check_batch(records, view)
+    return envelopes_of(check_batch(records, view), source, to)
+
+
+def envelopes_of(checked: DataFrame, source: str, to: str) -> tuple[DataFrame, DataFrame]:
+    """Envelope bodies of the valid records among checked ones, and the rejected records."""
     rejected = checked.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "timestamp", "reason")
     bodies = checked.where(F.col("reason").isNull()).select(
         "topic", "partition", "offset", wrap_envelope(F.col("value").cast("string"), source, to).alias("body"))
@@ -198,10 +202,14 @@ def start_http_push(
     least once: a replayed batch sends its envelopes again.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        bodies, rejected = push_envelopes(batch, view, source, to)
-        if quarantine:
-            rejected.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        deliver(bodies, lambda: PushWriter(make_transport()), batch_id)
+        checked = check_batch(batch, view).persist()
+        try:
+            bodies, rejected = envelopes_of(checked, source, to)
+            if quarantine:
+                rejected.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+            deliver(bodies, lambda: PushWriter(make_transport()), batch_id)
+        finally:
+            checked.unpersist()
 
     writer = (stream.writeStream.queryName(name).option("checkpointLocation", checkpoint)
               .foreachBatch(per_batch))
