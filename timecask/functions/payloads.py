@@ -206,8 +206,8 @@ def check_envelopes(
 ) -> DataFrame:
     """Add the check of push envelopes {push_source_name, to, df} held as JSON text in `body`.
 
-    Adds push_source_name and to as given (null when missing), direction (to, with a missing to
-    meaning online), reason (the first of PUSH_REASONS that applies, null when accepted), n_rows
+    Adds push_source_name and to as given (null when missing), source (the name when it is a
+    JSON string), direction (to, with a missing to meaning online), reason (the first of PUSH_REASONS that applies, null when accepted), n_rows
     and rows (typed view rows). sources lists the push source names that feed some view; the name
     must match one exactly. Case and spaces matter in names and directions.
     """
@@ -247,7 +247,7 @@ def check_envelopes(
     return settle(checked, keep, [
         F.col("push_source_name").alias("push_source_name"), F.col("to").alias("to"),
         F.when(direction.isin(*DIRECTIONS), direction).alias("direction"),
-        F.col("__source").alias("__source"),
+        F.col("__source").alias("source"),
         reason.alias("reason"),
         F.col("__preason").alias("payload_reason"),
         F.col("n_rows").alias("n_rows"), F.col("rows").alias("rows"),

@@ -54,7 +54,7 @@ def route_push_envelopes(spark: SparkSession, root: str) -> DataFrame:
     chk, views = checked_push_requests(spark, root)
     ok = chk.where(F.col("reason").isNull())
     return ok.select("request_id", "received_at",
-                     F.explode(route_views(F.col("__source"), list(views.values()))).alias("view_name"),
+                     F.explode(route_views(F.col("source"), list(views.values()))).alias("view_name"),
                      "direction", "n_rows")
 
 
@@ -67,7 +67,7 @@ def routed_rows(chk: DataFrame, views: dict[str, FeatureView], directions: tuple
     targets = [v for v in views.values() if v.online or not online_only]
     ok = (chk.where(F.col("reason").isNull() & F.col("direction").isin(*directions))
           .dropDuplicates(["request_id", "body"]))
-    per_view = ok.select(F.explode(route_views(F.col("__source"), targets)).alias("view_name"), "rows")
+    per_view = ok.select(F.explode(route_views(F.col("source"), targets)).alias("view_name"), "rows")
     return explode_rows(per_view, "rows", PERSON).select("view_name", *VIEW_COLUMNS)
 
 
