@@ -10,7 +10,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_root
-from tests.payload_reference import check_envelope, check_request, check_value, parse_text, rows_of
+from tests.payload_rules import check_envelope, check_request, check_value, parse_text, rows_of
 
 from timecask.plans import push, requests, topic
 

@@ -8,7 +8,7 @@ from timecask.functions.payloads import check_envelopes, check_values, encode_pa
 from timecask.functions.times import epoch_seconds
 from timecask.views import PERSON, FeatureView
 
-from tests.payload_reference import check_envelope, check_value
+from tests.payload_rules import check_envelope, check_value
 
 SMALL = FeatureView(name="small", join_keys=("a",), timestamp_field="t",
                     features=(("b", "String"),), key_types=(("a", "Int64"),))
@@ -88,7 +88,7 @@ def test_encode_then_decode_round_trip(spark):
     assert back["firstname"] == "Zoë"
 
 
-def test_envelopes_match_reference(spark):
+def test_envelopes_match_rules(spark):
     payload = '{"entity_no":[1],"title":["Mr"],"firstname":["a"],"surname":["b"],"date_of_birth":[0],"sys_eff_to":[0],"sys_eff_from":[5]}'
     # Made-up request bodies for the test, most of them deliberately malformed.
     bodies = [
@@ -127,7 +127,7 @@ def test_route_views(spark):
     assert got == [["v1", "v2"], ["v3"], [], []]
 
 
-def test_reference_rules_are_consistent():
+def test_rules_are_consistent():
     assert check_value(None) == ("empty_value", None)
     assert check_value(b'{"x": 1}')[0] == "missing_column"
     assert datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(seconds=-1) < datetime(1970, 1, 1, tzinfo=timezone.utc)

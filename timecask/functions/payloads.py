@@ -149,7 +149,7 @@ def settle(df: DataFrame, keep: list[str], outputs: list[Column]) -> DataFrame:
 
     The outputs come out of a one-row generator. A filter on a generator's output stays above
     it, whereas a filter on a projected column would be pushed below the projections with every
-    intermediate column substituted, re-parsing each document once per reference.
+    intermediate column substituted, re-parsing each document once per use.
     """
     return df.select(*keep, F.inline(F.array(F.struct(*outputs))))
 
