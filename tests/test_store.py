@@ -118,3 +118,24 @@ def test_hot_key_spreads_over_many_cells(spark):
     assert out.count() == len({t for _, t, _ in rows})
     assert out.where("valid_to is null").count() == 1
     assert T.LongType() == out.schema["k"].dataType
+
+
+def test_range_prunes_event_date_partitions(spark, scratch):
+    from timecask.operators.materialize import in_range
+    from timecask.sources.history import write_history
+    rows = [person(k, "t", h) for k, h in [(1, 0), (1, 30), (2, 60), (3, 24 * 40)]]
+    write_history(spark.createDataFrame(rows, PERSON.schema()), PERSON, f"{scratch}/h")
+    hist = spark.read.parquet(f"{scratch}/h")
+    sel = in_range(hist, PERSON, BASE + timedelta(hours=24), BASE + timedelta(hours=61))
+    assert sorted(r["entity_no"] for r in sel.collect()) == [1, 2]
+    plan = sel._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+
+
+def test_prefiltered_lookup_equals_plain(spark):
+    online = spark.createDataFrame([person(k, f"t{k}", k) for k in range(20)], PERSON.schema())
+    keys = spark.createDataFrame([(1, 3), (2, 3), (3, 99), (4, None)], "row long, entity_no long")
+    from timecask.operators.retrieval import online_features
+    plain = sorted(map(tuple, online_features(keys, online, PERSON).collect()), key=repr)
+    pre = sorted(map(tuple, online_features(keys, online, PERSON, prefilter=True).collect()), key=repr)
+    assert plain == pre and len(pre) == 4

@@ -128,3 +128,12 @@ def utc_date(c: str | Column) -> Column:
     m = F.unix_micros(_col(c))
     day = F.lit(86400 * MICROS_PER_SECOND)
     return F.date_from_unix_date(((m - F.pmod(m, day)) / day).cast("int"))
+
+
+def time_bucket(c: str | Column, dtype: T.DataType | None, width_micros: int) -> Column:
+    """Index of the fixed-width time bucket holding a timestamp: floor(epoch micros / width).
+
+    Non-decreasing in time, so a time never falls in an earlier bucket than an earlier time.
+    """
+    m = epoch_micros(c, dtype)
+    return ((m - F.pmod(m, F.lit(width_micros))) / F.lit(width_micros)).cast("long")

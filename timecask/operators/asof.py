@@ -29,19 +29,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from timecask.functions.times import epoch_micros, seconds_interval
+from timecask.functions.times import seconds_interval, time_bucket
 
 DEFAULT_BUCKET = timedelta(hours=1)
 
 
-def _bucket(t: Column, dtype: T.DataType, width: int) -> Column:
-    m = epoch_micros(t, dtype)
-    return ((m - F.pmod(m, F.lit(width))) / F.lit(width)).cast("long")
-
 
 def asof_join(
     requests: DataFrame,
@@ -86,7 +82,7 @@ def asof_join(
         F.struct(F.col(history_time).alias("__t"), *[F.col(c) for c in order + rest]).alias("__v"),
     )
     h1 = h.groupBy(*kcols, "__t").agg(F.max("__v").alias("__v")) \
-        .withColumn("__b", _bucket(F.col("__t"), htype, width))
+        .withColumn("__b", time_bucket(F.col("__t"), htype, width))
 
     # Request instants: the match depends only on (key, time), so each distinct instant is
     # matched once, however many request rows share it.
@@ -98,7 +94,7 @@ def asof_join(
     keyed = requests.select(*[F.col(c) for c in rcols],
                             *[F.col(k).alias(kc) for k, kc in zip(keys, kcols)], rt.alias("__t"))
     instants = (keyed.where(valid).select(*kcols, "__t").distinct()
-                .withColumn("__b", _bucket(F.col("__t"), htype, width)))
+                .withColumn("__b", time_bucket(F.col("__t"), htype, width)))
 
     # 3. Carry-in per request cell: the newest version in the key's earlier buckets.
     summary = h1.groupBy(*kcols, "__b").agg(F.max("__v").alias("__v")).withColumn("__s", F.lit(1))

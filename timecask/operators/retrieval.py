@@ -100,6 +100,7 @@ def online_features(
     view: FeatureView,
     features: list[str] | None = None,
     matched_time: str | None = None,
+    prefilter: bool = False,
 ) -> DataFrame:
     """Current feature values by key: a left join of the entity rows with the online table.
 
@@ -107,9 +108,18 @@ def online_features(
     values are still served. The online side has one row per key, so a key repeated many times
     on the entity side is the only skew; adaptive execution splits such a partition of the
     preserved side, and broadcasts the online side when its measured size is small.
+
+    prefilter first reduces the online table to the keys the entity rows ask for (a semi-join
+    whose small key side adaptive execution broadcasts), so a small batch of keys does not
+    shuffle a large online table; use it when the entity rows are few, as in a micro-batch.
     """
     features = features or view.feature_names
     keys = view.keys
+    if prefilter:
+        wanted = entities.select(*keys).where(
+            F.greatest(*[F.col(k).isNotNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNotNull()
+        ).distinct()
+        online = online.join(wanted, keys, "left_semi")
     right = online.select(
         *[F.col(k).alias(f"__ok_{k}") for k in keys],
         *[F.col(f).alias(f"__of_{f}") for f in features],

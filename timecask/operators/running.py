@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from timecask.functions.times import epoch_micros
+from timecask.functions.times import time_bucket
 from timecask.operators.asof import DEFAULT_BUCKET
 
 
@@ -31,8 +31,7 @@ def newest_before(
     """
     width = bucket // timedelta(microseconds=1)
     t0 = arrival[0]
-    m = epoch_micros(F.col(t0), df.schema[t0].dataType)
-    rows = (df.withColumn("__b", ((m - F.pmod(m, F.lit(width))) / F.lit(width)).cast("long"))
+    rows = (df.withColumn("__b", time_bucket(t0, df.schema[t0].dataType, width))
             .withColumn("__side", F.lit(1))
             .withColumn("__val", F.col(value)))
 

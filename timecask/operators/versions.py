@@ -4,18 +4,15 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from timecask.functions.times import epoch_micros, seconds_interval, shift_days, ts_lit
+from timecask.functions.times import seconds_interval, shift_days, time_bucket, ts_lit, utc_date
 from timecask.operators.asof import DEFAULT_BUCKET
 from timecask.operators.latest import latest_per_key
+from timecask.sources.history import EVENT_DATE
 
 
-def _bucket(t: Column, dtype, width: int) -> Column:
-    m = epoch_micros(t, dtype)
-    return ((m - F.pmod(m, F.lit(width))) / F.lit(width)).cast("long")
-
 
 def version_intervals(
     df: DataFrame,
@@ -43,7 +40,7 @@ def version_intervals(
     rest = [c for c in carry if c not in order]
     v = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
     w1 = (df.where(cond).groupBy(*keys, time).agg(F.max(v).alias("__v"))
-          .withColumn("__b", _bucket(F.col(time), dtype, width)))
+          .withColumn("__b", time_bucket(F.col(time), dtype, width)))
     firsts = w1.groupBy(*keys, "__b").agg(F.min(time).alias("__first"))
     nxt = F.lead("__first").over(Window.partitionBy(*keys).orderBy("__b"))
     markers = (firsts.withColumn("__next", nxt).where(F.col("__next").isNotNull())
@@ -70,8 +67,12 @@ def snapshot_at(
     The time window is a plain filter on the event time, which reaches the Parquet scan.
     """
     cond = F.col(time) <= ts_lit(at)
+    if EVENT_DATE in df.columns:
+        cond = cond & (F.col(EVENT_DATE) <= utc_date(ts_lit(at)))
     if ttl is not None:
         cond = cond & (F.col(time) >= ts_lit(at) - seconds_interval(ttl.total_seconds()))
+        if EVENT_DATE in df.columns:
+            cond = cond & (F.col(EVENT_DATE) >= utc_date(ts_lit(at) - seconds_interval(ttl.total_seconds())))
     return latest_per_key(df.where(cond), keys, [time, *order])
 
 

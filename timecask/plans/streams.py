@@ -18,7 +18,7 @@ from timecask.plans.tables import new_run_dir, read_table, table_path
 from timecask.plans.topic import decoded_rows, topic_records
 from timecask.sources.online import online_rows, read_online
 from timecask.sources.topic import read_topic
-from timecask.streaming.enrich import start_enrich_stream
+from timecask.streaming.enrich import read_enriched, start_enrich_stream
 from timecask.streaming.ingest import StorePaths, ingest, read_stream_history
 from timecask.streaming.sinks import FileTransport, JsonLinesWriter, deliver_stream, start_http_push
 from timecask.streaming.state import read_latest_state, start_latest_state
@@ -115,7 +115,7 @@ def stream_enrich_online(spark: SparkSession, root: str) -> DataFrame:
     online = read_table(spark, root, "online_rows")
     _run(start_enrich_stream(stream, online, PERSON, f"{run}/out", f"{run}/checkpoint",
                              "stream_enrich_online", trigger=DRAIN))
-    return spark.read.parquet(f"{run}/out")
+    return read_enriched(spark, f"{run}/out")
 
 
 _SENT = T.StructType([

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from timecask.operators.retrieval import online_features
 from timecask.views import FeatureView
 
+BATCH = "batch"
+
 
 def start_enrich_stream(
     stream: DataFrame,
@@ -20,15 +22,25 @@ def start_enrich_stream(
     matched_time: str | None = "feature_ts",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Stream-static left join of arriving rows with the online table, written to Parquet.
+    """Left-join each micro-batch of arriving rows with the online table and write the result.
 
-    Every arriving row yields one output row (null features on a miss or a null key); the
-    file sink commits each micro-batch through its log, so restarts neither drop nor repeat
-    rows.
+    Every arriving row yields one output row (null features on a miss or a null key). Each batch
+    first narrows the online table to the keys it carries, so a small batch never shuffles a
+    large table; the batch is bounded by the source's per-trigger limits. Each batch writes its
+    own folder under out, replaced on replay, and the checkpoint records finished batches, so a
+    restart neither drops nor repeats rows.
     """
-    enriched = online_features(stream, online, view, features, matched_time=matched_time)
-    writer = (enriched.writeStream.queryName(name).format("parquet")
-              .option("path", out).option("checkpointLocation", checkpoint).outputMode("append"))
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        enriched = online_features(batch, online, view, features, matched_time=matched_time, prefilter=True)
+        enriched.write.mode("overwrite").parquet(f"{out}/{BATCH}={batch_id}")
+
+    writer = (stream.writeStream.queryName(name).option("checkpointLocation", checkpoint)
+              .foreachBatch(per_batch))
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+def read_enriched(spark, out: str) -> DataFrame:
+    """Rows written by an enrichment stream, over all its batches."""
+    return spark.read.parquet(out).drop(BATCH)
