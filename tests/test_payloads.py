@@ -37,6 +37,8 @@ def test_payload_edge_table(spark):
         ('{"a":[null],"b":["x"],"t":[0]}', ("null_key_or_time", None)),
         ('{"a":[1],"b":[null],"t":[0],"extra":{"z":1}}', (None, 1)),
         ('{"a":null,"b":["x"],"t":[0]}', ("not_a_list", None)),
+        ('\n\t {"a":[3],"b":["x"],"t":[0]}\n', (None, 1)),
+        ('{"a":[3],"b":["x"],"t":[0', ("bad_json", None)),
         (None, ("empty_value", None)),
     ]
     got = _check(spark, [p for p, _ in cases], SMALL)

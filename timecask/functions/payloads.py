@@ -59,7 +59,7 @@ def parse_object(text: Column) -> Column:
     end with a closing brace.
     """
     v = F.try_parse_json(text)
-    shape = F.startswith(F.ltrim(text), F.lit("{")) & F.regexp_like(text, F.lit(r"\}\s*$"))
+    shape = F.regexp_like(text, F.lit(r"^\s*\{")) & F.regexp_like(text, F.lit(r"\}\s*$"))
     return F.when(shape, v)
 
 
@@ -271,9 +271,8 @@ def route_views(source: Column, views: list[FeatureView]) -> Column:
 def parse_any(text: Column) -> Column:
     """VARIANT of a JSON text, or null when it is not JSON (an object or list must be closed)."""
     v = F.try_parse_json(text)
-    head = F.substring(F.ltrim(text), 1, 1)
-    closed = (F.when(head == F.lit("{"), F.regexp_like(text, F.lit(r"\}\s*$")))
-              .when(head == F.lit("["), F.regexp_like(text, F.lit(r"\]\s*$")))
+    closed = (F.when(F.regexp_like(text, F.lit(r"^\s*\{")), F.regexp_like(text, F.lit(r"\}\s*$")))
+              .when(F.regexp_like(text, F.lit(r"^\s*\[")), F.regexp_like(text, F.lit(r"\]\s*$")))
               .otherwise(F.lit(True)))
     return F.when(v.isNotNull() & closed, v)
 
