@@ -80,11 +80,13 @@ def test_matches_brute_force(spark, hist, reqs, ttl, bucket):
     requests = [(i, k, t) for i, (k, t) in enumerate(reqs)]
     hdf = spark.createDataFrame(hist, HIST)
     rdf = spark.createDataFrame(requests, REQ)
-    out = asof_join(rdf, hdf, keys=["key"], request_time="t", history_time="time",
-                    columns={"value": "value"}, order=["seq"], ttl=ttl, matched_time="matched", bucket=bucket)
-    got = {r["rid"]: (r["value"], r["matched"]) for r in out.collect()}
-    assert got == brute_force(hist, requests, ttl)
-    assert out.count() == len(requests)
+    for restrict in (False, True):
+        out = asof_join(rdf, hdf, keys=["key"], request_time="t", history_time="time",
+                        columns={"value": "value"}, order=["seq"], ttl=ttl, matched_time="matched",
+                        bucket=bucket, restrict_history=restrict)
+        got = {r["rid"]: (r["value"], r["matched"]) for r in out.collect()}
+        assert got == brute_force(hist, requests, ttl)
+        assert out.count() == len(requests)
 
 
 def test_feature_time_never_after_request(spark):

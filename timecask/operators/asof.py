@@ -53,6 +53,7 @@ def asof_join(
     bucket: timedelta = DEFAULT_BUCKET,
     key_known: str | None = None,
     newest_time: str | None = None,
+    restrict_history: bool = False,
 ) -> DataFrame:
     """Left as-of join of requests with history.
 
@@ -64,6 +65,9 @@ def asof_join(
     key_known: output name for a flag telling whether the key has any history row at all.
     newest_time: output name for the time of the newest version at or before the request,
     ignoring the TTL (tells an expired match from no match).
+    restrict_history: first keep only history rows of keys the requests ask for (a semi-join
+    whose key side adaptive execution broadcasts when it measures small). Worth it when the
+    requests name few keys of a large history; for a spine over most keys it adds a shuffle.
     """
     hkeys = history_keys or keys
     order = list(order or [])
@@ -72,18 +76,6 @@ def asof_join(
     kcols = [f"__k{i}" for i in range(len(keys))]
     rest = [c for c in columns if c not in order and c != history_time]
 
-    # 1. One winner per (key, time).
-    h = history
-    for k in hkeys:
-        h = h.where(F.col(k).isNotNull())
-    h = h.where(F.col(history_time).isNotNull()).select(
-        *[F.col(k).alias(kc) for k, kc in zip(hkeys, kcols)],
-        F.col(history_time).alias("__t"),
-        F.struct(F.col(history_time).alias("__t"), *[F.col(c) for c in order + rest]).alias("__v"),
-    )
-    h1 = h.groupBy(*kcols, "__t").agg(F.max("__v").alias("__v")) \
-        .withColumn("__b", time_bucket(F.col("__t"), htype, width))
-
     # Request instants: the match depends only on (key, time), so each distinct instant is
     # matched once, however many request rows share it.
     rcols = requests.columns
@@ -96,6 +88,21 @@ def asof_join(
     instants = (keyed.where(valid).select(*kcols, "__t").distinct()
                 .withColumn("__b", time_bucket(F.col("__t"), htype, width)))
 
+    # 1. One winner per (key, time).
+    h = history
+    for k in hkeys:
+        h = h.where(F.col(k).isNotNull())
+    if restrict_history:
+        wanted = instants.select(*[F.col(kc).alias(k) for kc, k in zip(kcols, hkeys)]).distinct()
+        h = h.join(wanted, hkeys, "left_semi")
+    h = h.where(F.col(history_time).isNotNull()).select(
+        *[F.col(k).alias(kc) for k, kc in zip(hkeys, kcols)],
+        F.col(history_time).alias("__t"),
+        F.struct(F.col(history_time).alias("__t"), *[F.col(c) for c in order + rest]).alias("__v"),
+    )
+    h1 = h.groupBy(*kcols, "__t").agg(F.max("__v").alias("__v")) \
+        .withColumn("__b", time_bucket(F.col("__t"), htype, width))
+
     # 3. Carry-in per request cell: the newest version in the key's earlier buckets.
     summary = h1.groupBy(*kcols, "__b").agg(F.max("__v").alias("__v")).withColumn("__s", F.lit(1))
     cells = instants.select(*kcols, "__b").distinct().withColumn("__s", F.lit(0))

@@ -50,11 +50,15 @@ def serve_online_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def serve_historical_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Requested features as of each valid historical document's time, within the one-day TTL."""
+    """Requested features as of each valid historical document's time, within the one-day TTL.
+
+    Documents name few keys of the whole history, so history is first narrowed to those keys.
+    """
     frame = _servable(spark, root, HISTORICAL).select("request_id", "pos", "entity_no", "at", "features")
     history = read_table(spark, root, "person_history")
     served = asof_join(frame, history, keys=["entity_no"], request_time="at", history_time="sys_eff_from",
-                       columns={f: f for f in FEATURES}, order=PERSON.history_order()[1:], ttl=PERSON.ttl)
+                       columns={f: f for f in FEATURES}, order=PERSON.history_order()[1:], ttl=PERSON.ttl,
+                       restrict_history=True)
     return served.select("request_id", "pos", "entity_no", "at", *mask_unrequested(F.col("features"), PERSON))
 
 
