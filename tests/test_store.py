@@ -139,3 +139,14 @@ def test_prefiltered_lookup_equals_plain(spark):
     plain = sorted(map(tuple, online_features(keys, online, PERSON).collect()), key=repr)
     pre = sorted(map(tuple, online_features(keys, online, PERSON, prefilter=True).collect()), key=repr)
     assert plain == pre and len(pre) == 4
+
+
+def test_history_reload_replaces_instead_of_doubling(spark, scratch):
+    from timecask.sources.history import load_history
+    rows = [person(1, "a", 0), person(2, "b", 30), person(None, "c", 1), (3, "d", "f", "s", None, None, None)]
+    df = spark.createDataFrame(rows, PERSON.schema())
+    for _ in range(2):
+        load_history(df, PERSON, f"{scratch}/h", f"{scratch}/q")
+    assert spark.read.parquet(f"{scratch}/h").count() == 2
+    reasons = sorted(r["reason"] for r in spark.read.parquet(f"{scratch}/q").collect())
+    assert reasons == ["null_key", "null_time"]

@@ -72,9 +72,16 @@ def routed_rows(chk: DataFrame, views: dict[str, FeatureView], directions: tuple
 
 
 def push_offline_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Rows that accepted offline pushes append to each view's history."""
+    """Append the rows of accepted offline pushes to each routed view's history; return them.
+
+    The histories are written under a fresh run folder as view_name=<view>/event_date=<date>;
+    the result is read back from there.
+    """
     chk, views = checked_push_requests(spark, root)
-    return routed_rows(chk, views, TO_OFFLINE)
+    run = new_run_dir(spark, "push_offline_rows")
+    rows = with_event_date(routed_rows(chk, views, TO_OFFLINE), PERSON)
+    rows.hint("rebalance", "view_name", EVENT_DATE).write.partitionBy("view_name", EVENT_DATE).parquet(f"{run}/history")
+    return spark.read.parquet(f"{run}/history").select("view_name", *VIEW_COLUMNS)
 
 
 def push_request_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +101,7 @@ def push_request_ingest(spark: SparkSession, root: str) -> DataFrame:
     chk.where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason") \
         .write.parquet(f"{run}/rejected")
     offline = with_event_date(routed_rows(chk, views, TO_OFFLINE), PERSON)
-    offline.sortWithinPartitions("view_name", EVENT_DATE).write \
+    offline.hint("rebalance", "view_name", EVENT_DATE).write \
         .partitionBy("view_name", EVENT_DATE).parquet(f"{run}/history")
     routed = routed_rows(chk, views, TO_ONLINE, online_only=True)
     base = online_rows(read_table(spark, root, "online_rows"), PERSON) \

@@ -9,7 +9,7 @@ from timecask.functions.requests import HISTORICAL, ONLINE, check_requests, enti
 from timecask.functions.times import utc_date
 from timecask.operators.asof import asof_join
 from timecask.operators.retrieval import online_features
-from timecask.plans.tables import read_table
+from timecask.plans.tables import new_run_dir, read_table
 from timecask.views import PERSON
 
 FEATURES = PERSON.feature_names
@@ -33,15 +33,21 @@ def request_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _servable(spark: SparkSession, root: str, endpoint: str) -> DataFrame:
-    chk = _checked(spark, root).where((F.col("endpoint") == endpoint) & F.col("reason").isNull())
-    return entity_frame(chk, key="entity_no")
+    """Entity frame of the valid documents of one endpoint; the invalid ones are reported.
+
+    The report (request_id, endpoint, received_at, reason) is written to a fresh run folder.
+    """
+    checked = _checked(spark, root).where(F.col("endpoint") == endpoint)
+    checked.where(F.col("reason").isNotNull()).select("request_id", "endpoint", "received_at", "reason") \
+        .write.parquet(f"{new_run_dir(spark, 'request_rejects')}")
+    return entity_frame(checked.where(F.col("reason").isNull()), key="entity_no")
 
 
 def serve_online_requests(spark: SparkSession, root: str) -> DataFrame:
     """Current values of the requested features for every key of valid online documents.
 
     Unrequested features are null; a key missing from the store gives nulls. Invalid documents
-    are listed by request_rejects.
+    are written to a report with their reason (request_rejects lists them too).
     """
     frame = _servable(spark, root, ONLINE).select("request_id", "pos", "entity_no", "features")
     online = read_table(spark, root, "online_rows")
