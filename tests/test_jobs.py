@@ -230,3 +230,24 @@ def test_push_ingest_online_tables(spark, odd):
     got = {(r["view_name"], r["entity_no"]): tuple(_micros(r[c]) if c in times else r[c] for c in VIEW_COLUMNS)
            for r in push.push_request_ingest(spark, odd).collect()}
     assert got == want
+
+
+
+def test_online_compaction(spark, odd):
+    from timecask.plans import online
+    rows = pq.read_table(f"{odd}/online_rows.parquet").select(VIEW_COLUMNS).to_pylist()
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    times = ("date_of_birth", "sys_eff_to", "sys_eff_from")
+    for r in pq.read_table(f"{odd}/topic_records.parquet").to_pylist():
+        if check_value(r["value"])[0] is None:
+            df = parse_text(r["value"].decode())
+            for i in range(len(df["entity_no"])):
+                row = {c: df[c][i] for c in VIEW_COLUMNS}
+                for c in times:
+                    row[c] = None if row[c] is None else epoch + timedelta(seconds=row[c])
+                rows.append(row)
+    want = {k: tuple(_micros(v[c]) if c in times else v[c] for c in VIEW_COLUMNS)
+            for k, v in _newest(rows, ["sys_eff_from", *FEATURES]).items()}
+    got = {r["entity_no"]: tuple(_micros(r[c]) if c in times else r[c] for c in VIEW_COLUMNS)
+           for r in online.online_compaction(spark, odd).collect()}
+    assert got == want

@@ -13,7 +13,8 @@ from timecask.operators.materialize import materialize
 from timecask.operators.retrieval import entity_frame, online_features
 from timecask.operators.versions import periodic_versions as restamp
 from timecask.plans.tables import new_run_dir, read_table, table_path, write_and_read
-from timecask.sources.online import online_rows
+from timecask.plans.topic import decoded_rows, topic_records
+from timecask.sources.online import compact_online, online_rows, upsert_online
 from timecask.sources.topic import write_topic
 from timecask.views import PERSON, load_views
 
@@ -181,3 +182,17 @@ def republish_passes(spark: SparkSession, root: str) -> DataFrame:
     sent = spark.read.parquet(f"{run}/sent")
     write_topic(sent, f"{run}/topic", fmt="parquet")
     return sent.select("entity_no", "pass", "value")
+
+
+def online_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the topic's valid rows into the online table, then compact it to a new location.
+
+    The current online rows are the base; the decoded topic rows become one upsert batch (one
+    folder of rows already reduced per key); compaction writes base plus batches, reduced to
+    the newest row per key, to a fresh folder and returns it read from there.
+    """
+    run = new_run_dir(spark, "online_compaction")
+    base = online_rows(read_table(spark, root, "online_rows"), PERSON)
+    updates = decoded_rows(topic_records(spark, root))
+    upsert_online(updates, PERSON, f"{run}/online", "topic")
+    return compact_online(spark, f"{run}/online", PERSON, f"{run}/compacted", base=base)
