@@ -141,7 +141,7 @@ def stream_http_push(spark: SparkSession, root: str, source: str = "person_push"
 
 _DELIVERED = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("timestamp", T.StringType()),
+    T.StructField("offset", T.LongType()), T.StructField("timestamp_us", T.LongType()),
     T.StructField("value_text", T.StringType()),
 ])
 
@@ -154,7 +154,7 @@ def user_sink(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "user_sink")
     folder = f"{run}/delivered"
     stream = _topic_stream(spark, root).select(
-        "topic", "partition", "offset", F.col("timestamp").cast("string").alias("timestamp"),
+        "topic", "partition", "offset", F.unix_micros("timestamp").alias("timestamp_us"),
         F.when(F.col("value").isNotNull(), F.make_valid_utf8(F.col("value").cast("string"))).alias("value_text"))
     _run(deliver_stream(stream, lambda: JsonLinesWriter(folder), f"{run}/checkpoint", "user_sink", trigger=DRAIN))
     return spark.read.schema(_DELIVERED).json(folder)
