@@ -6,8 +6,6 @@ checkpointed sink into a fresh folder under the shared folder, and returns what
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +14,7 @@ from timecask.functions.payloads import check_values, explode_rows
 from timecask.operators.user import flat_map
 from timecask.plans.tables import new_run_dir, read_table, table_path
 from timecask.plans.topic import decoded_rows, topic_records
+from timecask.sources.files import read_files_stream
 from timecask.sources.online import online_rows, read_online
 from timecask.sources.topic import read_topic
 from timecask.streaming.enrich import read_enriched, start_enrich_stream
@@ -29,11 +28,7 @@ DRAIN = {"availableNow": True}
 
 
 def _file_stream(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    path = table_path(root, name)
-    reader = spark.readStream.schema(schema)
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-    return reader.parquet(path)
+    return read_files_stream(spark, table_path(root, name), schema)
 
 
 def _topic_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -7,11 +7,11 @@ feed the same jobs.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from timecask.sources.files import read_files_stream
+
 RECORD_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType(), True),
     T.StructField("value", T.BinaryType(), True),
@@ -24,13 +24,6 @@ RECORD_SCHEMA = T.StructType([
 RECORD_ID = ["topic", "partition", "offset"]
 
 
-def _file_source(reader, path: str, fmt: str):
-    # A file stream source watches a folder; a single file is read through its folder and name.
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).format(fmt).load(os.path.dirname(path))
-    return reader.format(fmt).load(path)
-
-
 def read_topic(
     spark: SparkSession,
     source: str,
@@ -53,8 +46,9 @@ def read_topic(
         opts.setdefault("startingOffsets", "earliest")
         reader = spark.readStream if stream else spark.read
         return reader.format("kafka").options(**opts).load()
-    reader = (spark.readStream if stream else spark.read).schema(RECORD_SCHEMA).options(**opts)
-    return _file_source(reader, source, fmt) if stream else reader.format(fmt).load(source)
+    if stream:
+        return read_files_stream(spark, source, RECORD_SCHEMA, fmt, opts)
+    return spark.read.schema(RECORD_SCHEMA).options(**opts).format(fmt).load(source)
 
 
 def write_topic(df: DataFrame, target: str, topic: str | None = None, fmt: str = "kafka",
