@@ -98,3 +98,19 @@ def test_feature_time_never_after_request(spark):
     rows = out.collect()
     assert all(r["matched"] is None or r["matched"] <= r["t"] for r in rows)
     assert sum(r["matched"] is not None for r in rows) == 60
+
+
+def test_training_set_over_views_with_separate_histories(spark):
+    from timecask.operators.retrieval import historical_features, training_set
+    from timecask.views import FeatureView
+    a = FeatureView("a", ("key",), "time", (("value", "String"),), ttl=timedelta(hours=2))
+    b = FeatureView("b", ("key",), "time", (("value", "String"),), ttl=None)
+    ha = spark.createDataFrame([(1, BASE, 0, "a0"), (1, BASE + timedelta(hours=5), 0, "a5")], HIST).drop("seq")
+    hb = spark.createDataFrame([(1, BASE - timedelta(days=9), 0, "b-9"), (2, BASE, 0, "b0")], HIST).drop("seq")
+    spine = spark.createDataFrame([(0, 1, BASE + timedelta(hours=1)), (1, 1, BASE + timedelta(hours=4)),
+                                   (2, 2, BASE + timedelta(hours=6)), (3, None, BASE)], REQ)
+    out = training_set(spine, [(a, ha, ["value"]), (b, hb, ["value"])], entity_time="t")
+    got = {r["rid"]: (r["a__value"], r["b__value"]) for r in out.collect()}
+    assert got == {0: ("a0", "b-9"), 1: (None, "b-9"), 2: (None, "b0"), 3: (None, None)}
+    single = {r["rid"]: r["value"] for r in historical_features(spine, ha, a, entity_time="t").collect()}
+    assert single == {k: v[0] for k, v in got.items()}
