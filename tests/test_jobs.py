@@ -251,3 +251,25 @@ def test_online_compaction(spark, odd):
     got = {r["entity_no"]: tuple(_micros(r[c]) if c in times else r[c] for c in VIEW_COLUMNS)
            for r in online.online_compaction(spark, odd).collect()}
     assert got == want
+
+
+def test_approximations_within_stated_error(spark, odd):
+    from timecask.plans import online
+    exact = {}
+    for r in pq.read_table(f"{odd}/topic_records.parquet").to_pylist():
+        if check_value(r["value"])[0] is None:
+            day = r["timestamp"].astimezone(timezone.utc).date()
+            exact.setdefault(day, set()).update(parse_text(r["value"].decode())["entity_no"])
+    got = {r["day"]: r["approx_entities"] for r in topic.approx_entities_per_day(spark, odd).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[d] - len(exact[d])) <= 0.05 * len(exact[d]) for d in exact)
+
+    now = datetime(2025, 12, 31, 12, tzinfo=timezone.utc)
+    ages = sorted((now - r["sys_eff_from"]).total_seconds() / 86400
+                  for r in pq.read_table(f"{odd}/online_rows.parquet").to_pylist())
+    n = len(ages)
+    for r in online.approx_feature_age_quantiles(spark, odd).collect():
+        lo = ages[max(0, int((r["q"] - 0.01) * n) - 1)]
+        hi = ages[min(n - 1, int((r["q"] + 0.01) * n))]
+        exact_q = ages[min(n - 1, int(r["q"] * n))]
+        assert lo <= r["age_days"] <= hi or abs(r["age_days"] - exact_q) <= 0.05 * abs(exact_q)

@@ -126,11 +126,14 @@ def envelope_rejects(spark: SparkSession, root: str) -> DataFrame:
     return recs.where(~ok).select(*RECORD_ID, F.lit("not_json").alias("reason"))
 
 
-def approx_entities_per_day(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_entities_per_day(spark: SparkSession, root: str, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct persons per UTC day of record time among decoded stream rows.
 
-    HyperLogLog++ sketches merge on the map side, so each task sends one sketch per day.
+    HLL sketches (2^lg_config_k buckets, about 1.04 / 2^(lg_config_k/2) relative standard
+    error, 0.8% at 14) merge on the map side, so each task sends one sketch per day. At small
+    counts the sketch keeps a list of hashed keys, so a quiet day is counted exactly.
     """
     rows = decoded_rows(topic_records(spark, root))
     return (rows.groupBy(utc_date("timestamp").alias("day"))
-            .agg(F.approx_count_distinct("entity_no", rsd).cast("double").alias("approx_entities")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("entity_no", lg_config_k)).cast("double")
+                 .alias("approx_entities")))
