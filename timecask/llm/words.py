@@ -60,8 +60,9 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
-def hash_words(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash every word of the texts that lie between `bounds` in `data`.
+def hash_words(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray,
+               longest: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash every word of the texts that lie between `bounds` in `data`, or its first `longest` bytes.
 
     Returns the hashes in text order, the word bounds of each text (text i holds words bounds[i]:bounds[i+1]), and the
     byte at which each word starts.
@@ -77,6 +78,8 @@ def hash_words(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray) ->
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | edge[1:size]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+    if longest:
+        end = np.minimum(end, start + longest)
     up, down = _powers(max(CHUNK_BYTES, 1 << (size - 1).bit_length()))
     total = np.zeros(size + 1, np.uint64)
     np.cumsum(_CODES[data] * up[:size], out=total[1:])
