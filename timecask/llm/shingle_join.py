@@ -51,8 +51,11 @@ def _block_keys(shingles: np.ndarray) -> np.ndarray:
 
 
 def _group_counts(shingles: np.ndarray) -> np.ndarray:
-    """Numbers of n-grams per group, two to four on average; the number of groups is a power of two."""
-    groups = max(16, 1 << (max(len(shingles) // 2, 1).bit_length() - 1))
+    """Numbers of n-grams per group, one at most on average; the number of groups is a power of two.
+
+    Fewer groups would let unlike n-grams meet so often that pairs of similarity 0.6 pass for 0.75.
+    """
+    groups = max(16, 1 << len(shingles).bit_length())
     while True:
         counts = np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
         if counts.max(initial=0) < 256:
