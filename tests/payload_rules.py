@@ -28,6 +28,9 @@ def check_object(obj) -> tuple[str | None, int | None]:
     for c in INT_COLUMNS:
         if any(x is not None and not _is_int(x) for x in obj[c]):
             return "wrong_type", None
+    for c in INT_COLUMNS[1:]:  # times lie in the years 1 to 9999
+        if any(x is not None and not -62135596800 <= x <= 253402300799 for x in obj[c]):
+            return "wrong_type", None
     for c in TEXT_COLUMNS:
         if any(x is not None and not isinstance(x, str) for x in obj[c]):
             return "wrong_type", None

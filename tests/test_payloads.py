@@ -134,3 +134,27 @@ def test_rules_are_consistent():
     assert check_value(b'{"x": 1}')[0] == "missing_column"
     assert datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(seconds=-1) < datetime(1970, 1, 1, tzinfo=timezone.utc)
     assert T.StringType() == PERSON.feature_type("title")
+
+
+def test_text_after_the_first_value_is_not_json(spark):
+    from pyspark.sql import functions as F
+
+    from timecask.functions.payloads import parse_any
+
+    texts = {"12": True, "12 34": False, '{"a":1}': True, '{"a":1} {"b":2}': False, '{"a":1} junk }': False, "1],[2": False,
+             " [1, 2] ": True, "": False}
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_any(F.col("t")).isNotNull().alias("ok"))
+    assert {r["t"]: r["ok"] for r in got.collect()} == texts
+
+
+def test_times_beyond_the_calendar_are_rejected(spark):
+    from timecask.functions.payloads import check_values
+    from timecask.views import PERSON
+
+    def payload(seconds: int) -> bytearray:
+        one = {"entity_no": 5, "title": "Ms", "firstname": "Ada", "surname": "Moss", "date_of_birth": 0, "sys_eff_to": 0}
+        return bytearray(json.dumps({k: [v] for k, v in {**one, "sys_eff_from": seconds}.items()}).encode())
+
+    df = spark.createDataFrame([(1, payload(1_700_000_000)), (2, payload(1_700_000_000_000_000))], "i int, value binary")
+    checked = check_values(df, "value", PERSON).collect()
+    assert {r["i"]: (r["reason"], len(r["rows"] or [])) for r in checked} == {1: (None, 1), 2: ("wrong_type", 0)}

@@ -150,3 +150,13 @@ def test_history_reload_replaces_instead_of_doubling(spark, scratch):
     assert spark.read.parquet(f"{scratch}/h").count() == 2
     reasons = sorted(r["reason"] for r in spark.read.parquet(f"{scratch}/q").collect())
     assert reasons == ["null_key", "null_time"]
+
+
+def test_loads_of_one_date_are_all_kept(spark, scratch):
+    from timecask.sources.history import load_history, read_history
+
+    when = datetime(2020, 5, 1, 8, 0)
+    for key in (1, 2, 2):
+        rows = [(key, "Ms", "Ada", "Moss", None, None, when)]
+        load_history(spark.createDataFrame(rows, PERSON.schema()), PERSON, f"{scratch}/h", f"{scratch}/q")
+    assert sorted(r["entity_no"] for r in read_history(spark, f"{scratch}/h").collect()) == [1, 2]

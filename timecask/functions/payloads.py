@@ -41,6 +41,8 @@ _ACCEPTED: dict[type, tuple[str, ...]] = {
     T.FloatType: ("BIGINT", "DOUBLE", "DECIMAL"),
     T.BooleanType: ("BOOLEAN",),
 }
+#: Epoch seconds that a time can hold: years 1 to 9999.
+TIME_RANGE = (-62135596800, 253402300799)
 _EXTRACT: dict[type, str] = {
     T.LongType: "bigint",
     T.IntegerType: "int",
@@ -52,15 +54,20 @@ _EXTRACT: dict[type, str] = {
 }
 
 
-def parse_object(text: Column) -> Column:
-    """VARIANT of a JSON object text, or null when the text is not exactly one JSON object.
+def parse_any(text: Column) -> Column:
+    """VARIANT of a JSON text, or null when the text is not exactly one JSON value.
 
-    try_parse_json stops after the first value, so the text must also start with an opening and
-    end with a closing brace.
+    The parser stops after the first value and ignores what follows. Inside a list and inside an object, anything after the
+    value is either an error or one more element.
     """
-    v = F.try_parse_json(text)
-    shape = F.regexp_like(text, F.lit(r"^\s*\{")) & F.regexp_like(text, F.lit(r"\}\s*$"))
-    return F.when(shape, v)
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when((F.size(listed) == 1) & member.isNotNull(), F.try_parse_json(text))
+
+
+def parse_object(text: Column) -> Column:
+    """VARIANT of a JSON object text, or null when the text is not exactly one JSON object."""
+    return F.when(F.regexp_like(text, F.lit(r"^\s*\{")), parse_any(text))
 
 
 def utf8_text(value: Column) -> Column:
@@ -115,6 +122,8 @@ def check_payloads(
         missing = missing | sch.isNull()
         not_list = not_list | ~F.startswith(sch, F.lit("ARRAY<"))
         wrong = wrong | ~_elem_type_ok(sch, _ACCEPTED[type(t)])
+        if isinstance(t, T.TimestampType):
+            wrong = wrong | F.exists(F.col(a[n]), lambda x: ~x.between(*TIME_RANGE))
     first = cols[0][0]
     uneven = F.lit(False)
     for n, _ in cols[1:]:
@@ -132,7 +141,7 @@ def check_payloads(
     staged = staged.select(*keep, *[a[n] for n, _ in cols], f"__z_{first}", why.alias(reason))
     zipped = F.arrays_zip(*[F.col(a[n]) for n, _ in cols])
     typed = F.transform(zipped, lambda z: F.struct(*[
-        (F.timestamp_seconds(z[a[n]]) if isinstance(t, T.TimestampType) else z[a[n]]).alias(n)
+        (F.timestamp_seconds(F.when(z[a[n]].between(*TIME_RANGE), z[a[n]])) if isinstance(t, T.TimestampType) else z[a[n]]).alias(n)
         for n, t in cols]))
     has_rows = F.col(reason).isNull()
     if rows_with_null_keys:
@@ -268,15 +277,6 @@ def route_views(source: Column, views: list[FeatureView]) -> Column:
     return F.coalesce(F.try_element_at(F.create_map(*pairs), source), F.array().cast("array<string>"))
 
 
-def parse_any(text: Column) -> Column:
-    """VARIANT of a JSON text, or null when it is not JSON (an object or list must be closed)."""
-    v = F.try_parse_json(text)
-    closed = (F.when(F.regexp_like(text, F.lit(r"^\s*\{")), F.regexp_like(text, F.lit(r"\}\s*$")))
-              .when(F.regexp_like(text, F.lit(r"^\s*\[")), F.regexp_like(text, F.lit(r"\]\s*$")))
-              .otherwise(F.lit(True)))
-    return F.when(v.isNotNull() & closed, v)
-
-
 def wrap_envelope(payload_text: Column, source: str, to: str) -> Column:
     """Push envelope text {push_source_name, to, df} around a JSON payload text.
 

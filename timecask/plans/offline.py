@@ -60,8 +60,8 @@ WHERE entity_no IS NOT NULL AND sys_eff_from IS NOT NULL
 def history_load(spark: SparkSession, root: str) -> DataFrame:
     """Load raw history into a fresh offline store and return what was written.
 
-    Rows without key or event time go to a quarantine table with a reason. Writing replaces the
-    event dates present in the input, so a rerun does not double the store.
+    Rows without key or event time go to a quarantine table with a reason. Repeating a load replaces
+    it, so a rerun does not double the store; other loads stay.
     """
     run = new_run_dir(spark, "history_load")
     load_history(_history(spark, root), PERSON, f"{run}/history", f"{run}/quarantine")

@@ -81,7 +81,8 @@ def push_offline_rows(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "push_offline_rows")
     rows = with_event_date(routed_rows(chk, views, TO_OFFLINE), PERSON)
     rows.hint("rebalance", "view_name", EVENT_DATE).write.partitionBy("view_name", EVENT_DATE).parquet(f"{run}/history")
-    return spark.read.parquet(f"{run}/history").select("view_name", *VIEW_COLUMNS)
+    # With its schema given, a history without files reads as no rows.
+    return spark.read.schema(rows.schema).parquet(f"{run}/history").select("view_name", *VIEW_COLUMNS)
 
 
 def push_request_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,8 @@ from timecask.functions.times import utc_date
 from timecask.views import FeatureView
 
 EVENT_DATE = "event_date"
+#: Folder level that keeps the rows of one load apart from those of others.
+LOAD = "load"
 
 
 def read_history(spark: SparkSession, path: str, view: FeatureView | None = None,
@@ -19,8 +21,7 @@ def read_history(spark: SparkSession, path: str, view: FeatureView | None = None
     with the same event time and features.
     """
     df = spark.read.parquet(path)
-    if EVENT_DATE in df.columns:
-        df = df.drop(EVENT_DATE)
+    df = df.drop(EVENT_DATE, LOAD)
     if pushed is not None:
         df = df.unionByName(pushed, allowMissingColumns=True)
     return df
@@ -62,9 +63,20 @@ def write_history(df: DataFrame, view: FeatureView, path: str, mode: str = "over
         .parquet(path))
 
 
-def load_history(df: DataFrame, view: FeatureView, path: str, quarantine_path: str,
-                 extra: list[str] | None = None) -> None:
-    """Load raw rows into a view's history: keep valid rows unchanged, quarantine the rest."""
+def content_id(df: DataFrame) -> str:
+    """A name for the rows of df that does not depend on their order or on when it is computed."""
+    rows, total = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return f"{rows}-{abs(int(total or 0)):x}"
+
+
+def load_history(df: DataFrame, view: FeatureView, path: str, quarantine_path: str, load: str | None = None) -> None:
+    """Add one load of raw rows to a view's history: keep valid rows unchanged, quarantine the rest.
+
+    Each load has a folder of its own under `load`, so it leaves the rows of other loads alone, also those of the same event
+    dates. Loading again under the same name replaces that load. By default the rows name the load, so that repeating it
+    adds nothing.
+    """
+    load = load or content_id(df)
     valid, rejected = split_valid(df, view)
-    write_history(valid, view, path)
-    rejected.write.mode("overwrite").parquet(quarantine_path)
+    write_history(valid, view, f"{path}/{LOAD}={load}")
+    rejected.write.mode("overwrite").parquet(f"{quarantine_path}/{LOAD}={load}")

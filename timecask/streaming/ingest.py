@@ -17,6 +17,8 @@ and the query stops rather than skipping data.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,6 +61,9 @@ def ingest(
     trigger is passed to DataStreamWriter.trigger, e.g. {"availableNow": True} to drain the
     backlog and stop, or {"processingTime": "10 seconds"}.
     """
+    # Batch numbers start anew with every checkpoint, so a batch is named by both.
+    run = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         # One micro-batch feeds the quarantine and one or two stores: check it once. A batch is
         # bounded by the source's per-trigger limits, so keeping it for the batch is safe.
@@ -68,7 +73,7 @@ def ingest(
             valid = checked.where(F.col("reason").isNull()).drop("reason", "n_rows")
             keep = [*RECORD_ID, "pos", *view.view_columns]
             rows = explode_rows(valid, "rows", view).select(*keep)
-            push(rows, rejected, view, to, paths, f"{name}-{batch_id}")
+            push(rows, rejected, view, to, paths, f"{name}-{run}-{batch_id}")
         finally:
             checked.unpersist()
 
