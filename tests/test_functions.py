@@ -73,3 +73,8 @@ def test_json_lines_sink_writes_each_row_once(spark, scratch):
     rows = [json.loads(line) for p in glob.glob(f"{folder}/*.jsonl") for line in open(p, encoding="utf-8")]
     assert sorted(r["k"] for r in rows) == list(range(50))
     assert not glob.glob(f"{folder}/*.tmp")
+
+
+def test_flat_map_keeps_large_and_null_integers(spark):
+    df = spark.createDataFrame([(9007199254740993,), (None,)], "k long")
+    assert {r["k"] for r in flat_map(df, lambda row: [row], "k long").collect()} == {9007199254740993, None}
