@@ -88,13 +88,13 @@ class Sketch:
 
 def likeness(a: np.ndarray, b: np.ndarray, first: tuple[Sketch, Sketch]) -> float:
     """Share of passages that two texts have in common, from the difference of their sketches; 1 if neither has any."""
-    total, cells = len(a) + len(b), CELLS
+    total = len(a) + len(b)
     if not total:
         return 1.0
-    apart = first[0].difference(first[1])
+    apart, cells = first[0].difference(first[1]), 3 * (total // 2 + 8)  # enough for texts that share nothing
     while apart is None:
-        cells *= 4
         apart = Sketch(a, cells).difference(Sketch(b, cells))
+        cells *= 2
     return 1 - len(apart) / total
 
 
