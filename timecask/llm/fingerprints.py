@@ -42,88 +42,120 @@ def passages(texts: pa.Array) -> Iterator[np.ndarray]:
         yield from (distinct(digest[i:j]) for i, j in zip(cuts[:-1], cuts[1:], strict=True))
 
 
-def _cells(digests: np.ndarray, cells: int) -> np.ndarray:
-    """The three cells of each digest."""
-    third = np.uint64(cells // 3)
-    return np.stack([(mix(digests + np.uint64(k)) % third).astype(np.int64) + k * (cells // 3) for k in range(3)])
-
-
-class Sketch:
-    """Counts and sums of digests and of their checks per cell."""
-
-    def __init__(self, digests: np.ndarray, cells: int) -> None:
-        at = _cells(digests, cells).ravel()
-        self.count = np.bincount(at, minlength=cells)
-        self.sums = np.zeros((2, cells), np.uint64)
-        np.add.at(self.sums[0], at, np.tile(digests, 3))
-        np.add.at(self.sums[1], at, np.tile(mix(digests ^ np.uint64(0x5BD1E995)), 3))
-
-    def difference(self, other: Sketch) -> np.ndarray | None:
-        """Digests that only one of the two has, or None if the sketch is too small for them."""
-        count, sums, found = self.count - other.count, self.sums - other.sums, []
-        while count.any() or sums.any():
-            one = np.flatnonzero(np.abs(count) == 1)
-            sign = count[one]
-            digest = np.where(sign == 1, sums[0, one], -sums[0, one])
-            check = np.where(sign == 1, sums[1, one], -sums[1, one])
-            pure = check == mix(digest ^ np.uint64(0x5BD1E995))
-            digest, where = np.unique(digest[pure], return_index=True)
-            if not len(digest):
-                return None
-            sign = sign[pure][where]
-            at = _cells(digest, len(count))
-            for row in at:
-                np.subtract.at(count, row, sign)
-                np.subtract.at(sums[0], row, np.where(sign == 1, digest, -digest))
-                check = mix(digest ^ np.uint64(0x5BD1E995))
-                np.subtract.at(sums[1], row, np.where(sign == 1, check, -check))
-            found.append(digest)
-        return np.concatenate(found) if found else np.zeros(0, np.uint64)
-
-    def text(self) -> str:
-        """A short printable form; equal sketches have equal ones."""
-        data = self.count.astype("<u2").tobytes() + (self.sums[0] & np.uint64(0xFFFFFFFF)).astype("<u4").tobytes()
-        return base64.b64encode(data).decode()
-
-
-def likeness(a: np.ndarray, b: np.ndarray, first: tuple[Sketch, Sketch]) -> float:
-    """Share of passages that two texts have in common, from the difference of their sketches; 1 if neither has any."""
-    total = len(a) + len(b)
-    if not total:
-        return 1.0
-    apart, cells = first[0].difference(first[1]), 3 * (total // 2 + 8)  # enough for texts that share nothing
-    while apart is None:
-        apart = Sketch(a, cells).difference(Sketch(b, cells))
+class Sketches:
+    """One sketch for each of many texts: counts and sums of digests and of their checks per cell.
+
+    `digests` holds the texts' digests one after the other, `sizes` how many each text has, and `cells` the cells of each
+    text's sketch (a multiple of three). All sketches are filled, subtracted and peeled together.
+    """
+
+    def __init__(self, digests: np.ndarray, sizes: np.ndarray, cells: np.ndarray) -> None:
+        self.third = cells // 3
+        self.first = np.cumsum(cells) - cells
+        self.count = np.zeros(int(cells.sum()), np.int64)
+        self.sums = np.zeros((2, len(self.count)), np.uint64)
+        self._add(self._cells(digests, np.repeat(np.arange(len(sizes)), sizes)), digests, np.ones(len(digests), np.int64))
+
+    def _cells(self, digests: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """The three cells of each digest, one in each third of its text's sketch."""
+        third, first = self.third[text], self.first[text]
+        return np.stack([(mix(digests + np.uint64(k)) % third.astype(np.uint64)).astype(np.int64) + k * third + first for k in range(3)])
+
+    def _add(self, cells: np.ndarray, digests: np.ndarray, times: np.ndarray) -> None:
+        factor = times.astype(np.uint64)  # -1 becomes 2**64 - 1, which subtracts
+        for at in cells:
+            np.add.at(self.count, at, times)
+            np.add.at(self.sums[0], at, digests * factor)
+            np.add.at(self.sums[1], at, _check(digests) * factor)
+
+    def differences(self, other: Sketches) -> np.ndarray:
+        """How many digests only one of the two texts has, for each text; -1 where the sketch is too small to tell."""
+        apart = Sketches(np.zeros(0, np.uint64), np.zeros(len(self.third), np.int64), 3 * self.third)
+        apart.count, apart.sums = self.count - other.count, self.sums - other.sums
+        owner = np.repeat(np.arange(len(self.third)), 3 * self.third)
+        found = np.zeros(len(self.third), np.int64)
+        at = np.flatnonzero(np.abs(apart.count) == 1)
+        while len(at):
+            times = apart.count[at]
+            factor = times.astype(np.uint64)
+            digests = apart.sums[0, at] * factor
+            pure = apart.sums[1, at] * factor == _check(digests)
+            at, times, digests = at[pure], times[pure], digests[pure]
+            cells = apart._cells(digests, owner[at])
+            # A digest alone in several of its cells is taken from the first of them.
+            alone = np.zeros(len(owner), bool)
+            alone[at] = True
+            once = at == np.where(alone[cells[0]], cells[0], np.where(alone[cells[1]], cells[1], cells[2]))
+            cells, times, digests = cells[:, once], times[once], digests[once]
+            apart._add(cells, digests, -times)
+            found += np.bincount(owner[at[once]], minlength=len(found))
+            at = np.unique(cells)
+            at = at[np.abs(apart.count[at]) == 1]
+        left = (apart.count != 0) | apart.sums.any(axis=0)
+        found[owner[left]] = -1
+        return found
+
+    def texts(self) -> list[str]:
+        """A short printable form of each sketch; equal sketches have equal ones."""
+        ends = self.first + 3 * self.third
+        count, sums = self.count.astype("<u2"), (self.sums[0] & np.uint64(0xFFFFFFFF)).astype("<u4")
+        return [base64.b64encode(count[i:j].tobytes() + sums[i:j].tobytes()).decode() for i, j in zip(self.first, ends, strict=True)]
+
+
+def _check(digests: np.ndarray) -> np.ndarray:
+    return mix(digests ^ np.uint64(0x5BD1E995))
+
+
+def sketches(digests: list[np.ndarray], cells: np.ndarray | int = CELLS) -> Sketches:
+    """The sketches of texts given by their digests, with as many cells for each as `cells` says."""
+    sizes = np.array([len(d) for d in digests], np.int64)
+    return Sketches(np.concatenate([np.zeros(0, np.uint64), *digests]), sizes, np.broadcast_to(cells, len(sizes)).astype(np.int64))
+
+
+def likenesses(a: list[np.ndarray], b: list[np.ndarray], first: tuple[Sketches, Sketches]) -> np.ndarray:
+    """Share of passages that the texts of each pair have in common, from the difference of their sketches.
+
+    `first` are the stored sketches; pairs that differ too much for them are compared by larger and larger ones. Two
+    texts without passages are alike.
+    """
+    total = np.array([len(x) + len(y) for x, y in zip(a, b, strict=True)], np.int64)
+    apart = first[0].differences(first[1])
+    open_, cells = np.flatnonzero(apart < 0), 3 * (total // 2 + 8)  # enough for texts that share nothing
+    while len(open_):
+        apart[open_] = sketches([a[i] for i in open_], cells[open_]).differences(sketches([b[i] for i in open_], cells[open_]))
+        open_ = open_[apart[open_] < 0]
         cells *= 2
-    return 1 - len(apart) / total
+    return 1 - apart / np.maximum(total, 1)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each text with its edited version and the next text; rows come in order, `extra` ones only as next texts."""
-    schema = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
     last = None
     for whole in batches:
         for at in range(0, whole.num_rows, 500):
-            batch, rows, edited = whole.slice(at, 500), [], []
-            texts = batch["text"].to_pylist()
-            own = list(passages(batch["text"]))
-            for doc_id, part, extra, text, digests in zip(batch["doc_id"].to_pylist(), batch["part"].to_pylist(),
-                                                          batch["extra"].to_pylist(), texts, own, strict=True):
-                this = (doc_id, part, text, digests, Sketch(digests, CELLS))
-                if last is not None and last[1] == part:
-                    keep = len(last[2]) - len(last[2]) // 4
-                    edited.append(last[2][:keep] + text[: len(last[2]) // 4])
-                    rows.append((last, this))
-                last = None if extra else this
+            batch = whole.slice(at, 500)
+            pairs = []
+            for this in zip(batch["doc_id"].to_pylist(), batch["part"].to_pylist(), batch["extra"].to_pylist(),
+                            batch["text"].to_pylist(), passages(batch["text"]), strict=True):
+                if last is not None and last[1] == this[1]:
+                    pairs.append((last, this))
+                last = None if this[2] else this
+            if not pairs:
+                continue
+            texts = [a[3] for a, _ in pairs]
+            edited = [text[: len(text) - len(text) // 4] + b[3][: len(text) // 4] for text, (_, b) in zip(texts, pairs, strict=True)]
+            own, after = [a[4] for a, _ in pairs], [b[4] for _, b in pairs]
             new = list(passages(pa.array(edited, pa.string())))
-            out = []
-            for (a, b), text, digests in zip(rows, edited, new, strict=True):
-                sketch = Sketch(digests, CELLS)
-                out.append((a[0], len(a[2]), hashlib.sha256(text.encode()).hexdigest(), a[4].text(), sketch.text(),
-                            likeness(a[3], digests, (a[4], sketch)), likeness(a[3], b[3], (a[4], b[4]))))
-            if out:
-                types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], schema)
+            stored, changed = sketches(own), sketches(new)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": pa.array([a[0] for a, _ in pairs], pa.int64()),
+                "n_chars": pa.array(map(len, texts), pa.int64()),
+                "edited_sha256": pa.array([hashlib.sha256(text.encode()).hexdigest() for text in edited]),
+                "fingerprint": pa.array(stored.texts()),
+                "edited_fingerprint": pa.array(changed.texts()),
+                "near_edited": pa.array(likenesses(own, new, (stored, changed))),
+                "near_next": pa.array(likenesses(own, after, (stored, sketches(after)))),
+            })
 
 
 def version_fingerprints(docs: DataFrame) -> DataFrame:
