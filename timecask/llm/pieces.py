@@ -15,6 +15,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,14 @@ WORD_BYTES = 48
 RUN_BYTES = 1 << 19
 #: Weight of a byte piece; that of the piece of rank r is 1 / (r + RANK_SHIFT), after Zipf's law.
 BYTE_WEIGHT, RANK_SHIFT = 1e-4, 10.0
+#: Pieces of a length are looked up in buckets by this many bits of their hash; most hold one piece or none.
+BUCKET_BITS = 17
+#: Chances are whole numbers of this unit, so that a draw does not depend on the other texts of its run.
+CHANCE_UNIT = 1 << 30
 
 _WORD = re.compile(rb"\n| {1,%d}(?![ \n])[^ \n]{0,%d}| {1,%d}|[^ \n]{1,%d}" % (16, WORD_BYTES - 16, 16, WORD_BYTES))
 _BASE, _INVERSE = 0xD6E8FEB86659FD93, pow(0xD6E8FEB86659FD93, -1, 1 << 64)
+_FACTOR, _SHIFT = 0x9E3779B97F4A7C15, np.uint64(64 - BUCKET_BITS)
 
 
 class PieceLattice:
@@ -57,24 +63,27 @@ class PieceLattice:
         for length, pieces in by_length.items():
             pieces.sort()
             ids = np.array([i for _, i in pieces], np.int32)
-            self.tables[length] = np.array([h for h, _ in pieces], np.uint64), ids, 1 / (ids - first + RANK_SHIFT)
+            keys = np.array([h for h, _ in pieces], np.uint64)
+            bounds = np.searchsorted(keys >> _SHIFT, np.arange((1 << BUCKET_BITS) + 1, dtype=np.uint64)).astype(np.int32)
+            self.tables[length] = bounds[:-1], np.diff(bounds).astype(np.int8), keys, ids, 1 / (ids - first + RANK_SHIFT)
 
     @staticmethod
     def _hash(text: bytes) -> int:
-        return sum((b + 1) * pow(_BASE, k, 1 << 64) for k, b in enumerate(text)) % (1 << 64)
+        return _FACTOR * sum((b + 1) * pow(_BASE, k, 1 << 64) for k, b in enumerate(text)) % (1 << 64)
 
-    def _lattice(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _lattice(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The ways to end a piece at each position of words laid end to end, in order of position.
 
-        Returns for every way the position plus the cumulative probability of the ways so far, its piece's length and id.
+        Returns for every way the sum of the chances before it, its piece's length and id; and the number of the first way
+        of each position.
         """
         data = np.frombuffer(b"".join(words), np.uint8)
-        sizes = np.array([len(w) for w in words])
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
         ends = np.cumsum(sizes)
         place = np.arange(len(data)) - np.repeat(ends - sizes, sizes)  # of a byte in its word
         room = np.repeat(sizes, sizes) - place  # bytes from here to the end of the word
         power, inverse = np.full(len(data), _BASE, np.uint64), np.full(len(data), _INVERSE, np.uint64)
-        power[:1] = inverse[:1] = 1
+        power[:1], inverse[:1] = _FACTOR, 1
         power, inverse = np.cumprod(power), np.cumprod(inverse)
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power)])
         at = np.arange(len(data))
@@ -82,44 +91,51 @@ class PieceLattice:
         for size in range(1, self.longest + 1):
             at = at[room[at] >= size]
             if size in self.tables and len(at):
-                keys, piece, own = self.tables[size]
+                bounds, filled, keys, piece, own = self.tables[size]
                 key = (total[at + size] - total[at]) * inverse[at]
-                found = np.searchsorted(keys, key)
-                found[found == len(keys)] = 0
-                hit = keys[found] == key
-                found = found[hit]
-                start.append(at[hit])
-                length.append(np.full(len(found), size))
-                ids.append(piece[found])
-                weight.append(own[found])
+                bucket = (key >> _SHIFT).astype(np.int64)
+                rest, step, hits = np.flatnonzero(filled[bucket]), 0, []
+                while len(rest):  # compare with the first piece of each bucket, then the second, ...
+                    found = bounds[bucket[rest]] + step
+                    hit = keys[found] == key[rest]
+                    hits.append((at[rest[hit]], found[hit]))
+                    rest, step = rest[~hit], step + 1
+                    rest = rest[filled[bucket[rest]] > step]
+                if hits:
+                    from_, found = map(np.concatenate, zip(*hits, strict=True))
+                    start.append(from_)
+                    length.append(np.full(len(found), size))
+                    ids.append(piece[found])
+                    weight.append(own[found])
         start, length, ids, weight = map(np.concatenate, (start, length, ids, weight))
-        end = start + length
-        steps = place[start] + length
-        order = np.argsort(steps * (len(data) + 1) + end)
+        by_end = np.argsort(start + length, kind="stable")  # merges one sorted run for each length
+        start, length, ids, weight = start[by_end], length[by_end], ids[by_end], weight[by_end]
+        end, steps = start + length, (place[start] + length).astype(np.uint8)
+        order = np.argsort(steps, kind="stable")
         from_, to, own = start[order], end[order], weight[order]
         reach = np.zeros(len(data) + 1)
         first, ways = place[from_] == 0, np.empty(len(order))
-        cuts = np.searchsorted(steps[order], np.arange(1, int(sizes.max()) + 2))
+        cuts = np.concatenate([[0], np.cumsum(np.bincount(steps)[1:])])
         for i, j in zip(cuts[:-1], cuts[1:], strict=True):  # all positions equally far into their words at once
             ways[i:j] = np.where(first[i:j], 1.0, reach[from_[i:j]]) * own[i:j]
             new = np.flatnonzero(np.concatenate([[True], to[i + 1 : j] != to[i : j - 1]]))
             reach[to[i + new]] = np.add.reduceat(ways[i:j], new)
-        by_end = np.argsort(to, kind="stable")
-        to, order = to[by_end], order[by_end]
-        sums = np.cumsum(ways[by_end] / reach[to])  # each position adds one
-        return sums, length[order], ids[order]
+        chances = np.empty(len(order), np.int64)
+        chances[order] = ways / reach[to] * CHANCE_UNIT + 1
+        return np.concatenate([[0], np.cumsum(chances)]), length, ids, np.concatenate([[0], np.cumsum(np.bincount(end, minlength=len(data) + 1))])
 
     def sample(self, texts: list[bytes], keys: np.ndarray) -> list[np.ndarray]:
         """Piece ids of every UTF-8 text, drawn by its 64-bit key. Like the model, puts a space before the text."""
         split = [_WORD.findall(b" " + text) if text else [] for text in texts]
-        words = list({word for row in split for word in row})
+        words = list(dict.fromkeys(chain.from_iterable(split)))
         if not words:
             return [np.zeros(0, np.int32) for _ in texts]
-        sums, lengths, ids = self._lattice(words)
+        sums, lengths, ids, ways = self._lattice(words)
+        below = sums[ways]
         number = dict(zip(words, range(len(words)), strict=True))
         counts = np.array([len(row) for row in split])
-        word = np.fromiter((number[w] for row in split for w in row), np.int64, counts.sum())
-        sizes = np.array([len(w) for w in words])
+        word = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64, counts.sum())
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
         at, left = np.cumsum(sizes)[word], sizes[word]
         place = np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts)
         draw = mix(np.repeat(keys.astype(np.uint64), counts) ^ mix(place.astype(np.uint64)))
@@ -127,7 +143,12 @@ class PieceLattice:
         while len(live):
             draw = mix(draw + np.uint64(_BASE))
             chance = (draw >> np.uint64(11)).astype(float) / float(1 << 53)
-            way = np.searchsorted(sums, at - 1 + np.clip(chance, 1e-6, 1 - 1e-6))
+            goal = below[at] + (chance * (below[at + 1] - below[at])).astype(np.int64)
+            way = ways[at + 1] - 1  # the longest piece, mostly the likeliest
+            back = np.flatnonzero(sums[way] > goal)
+            while len(back):
+                way[back] -= 1
+                back = back[sums[way[back]] > goal[back]]
             length = lengths[way]
             owner.append(live)
             drawn.append(ids[way])
