@@ -124,15 +124,20 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, best: int = 5, scale:
     rows = write_and_read(vectors.sparkSession, rows, "vectors")
     count, queries = rows.agg(F.count("*"), F.count_if("is_query")).first()
 
-    def blocks(of: DataFrame, number: int, ids: str, values: str) -> DataFrame:
-        # Blocks have a fixed expected size, so a group never outgrows a task.
-        of = of.groupBy(F.pmod(F.xxhash64("vec_id", "vector"), F.lit(max(1, number))).alias("block"))
+    blocks, query_blocks = max(1, -(-count // BLOCK_ROWS)), max(1, -(-queries // QUERY_ROWS))
+    tasks = min(blocks * query_blocks, 4 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def numbered(of: DataFrame, number: int, block: str, others: int, other: str, ids: str, values: str) -> DataFrame:
+        # Blocks have a fixed expected size, so a group never outgrows a task. Each is sent to every block it meets.
+        of = of.groupBy(F.pmod(F.xxhash64("vec_id", "vector"), F.lit(number)).alias(block))
         both = of.agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows"))
-        return both.select(F.col("rows.vec_id").alias(ids), F.col("rows.vector").alias(values))
+        both = both.select(block, F.col("rows.vec_id").alias(ids), F.col("rows.vector").alias(values))
+        met = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(others - 1).cast("bigint")))
+        return both.withColumn(other, met).repartition(tasks, "block", "query_block")
 
-    index = blocks(rows, -(-count // BLOCK_ROWS), "ids", "vectors")
-    asked = blocks(rows.filter("is_query"), -(-queries // QUERY_ROWS), "query_ids", "query_vectors")
-    pairs = index.crossJoin(asked).repartition(max(1, -(-count // BLOCK_ROWS) * -(-queries // QUERY_ROWS)))
+    index = numbered(rows, blocks, "block", query_blocks, "query_block", "ids", "vectors")
+    asked = numbered(rows.filter("is_query"), query_blocks, "query_block", blocks, "block", "query_ids", "query_vectors")
+    pairs = index.join(asked, ["block", "query_block"])
     found = pairs.mapInPandas(_search(best), "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best)
