@@ -114,3 +114,16 @@ def test_training_set_over_views_with_separate_histories(spark):
     assert got == {0: ("a0", "b-9"), 1: (None, "b-9"), 2: (None, "b0"), 3: (None, None)}
     single = {r["rid"]: r["value"] for r in historical_features(spine, ha, a, entity_time="t").collect()}
     assert single == {k: v[0] for k, v in got.items()}
+
+
+def test_history_scan_is_bounded_by_the_requests(spark, scratch):
+    start = datetime(2024, 1, 1)
+    spark.createDataFrame([(1, start + timedelta(days=d), d) for d in range(10)], "key long, time timestamp, v int") \
+        .write.parquet(f"{scratch}/bounded")
+    requests = spark.createDataFrame([(1, start + timedelta(days=4, hours=1)), (1, start + timedelta(days=6))], "key long, t timestamp")
+    out = asof_join(requests, spark.read.parquet(f"{scratch}/bounded"), keys=["key"], request_time="t", history_time="time",
+                    columns={"v": "v"}, ttl=timedelta(hours=2))
+    assert sorted(r["v"] for r in out.collect()) == [4, 6]
+    scans = [line for line in out._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan parquet" in line]
+    scans = [line for line in scans if "time#" in line]
+    assert scans and all("subquery" in line for line in scans)

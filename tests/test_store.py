@@ -122,12 +122,12 @@ def test_hot_key_spreads_over_many_cells(spark):
 
 def test_range_prunes_event_date_partitions(spark, scratch):
     from timecask.operators.materialize import in_range
-    from timecask.sources.history import write_history
+    from timecask.sources.history import read_history, write_history
     rows = [person(k, "t", h) for k, h in [(1, 0), (1, 30), (2, 60), (3, 24 * 40)]]
     write_history(spark.createDataFrame(rows, PERSON.schema()), PERSON, f"{scratch}/h")
-    hist = spark.read.parquet(f"{scratch}/h")
+    hist = read_history(spark, f"{scratch}/h", PERSON, pushed=spark.createDataFrame([person(4, "p", 31)], PERSON.schema()))
     sel = in_range(hist, PERSON, BASE + timedelta(hours=24), BASE + timedelta(hours=61))
-    assert sorted(r["entity_no"] for r in sel.collect()) == [1, 2]
+    assert sorted(r["entity_no"] for r in sel.collect()) == [1, 2, 4]
     plan = sel._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
 

@@ -17,7 +17,10 @@ Plan, chosen to survive keys that hold a large share of all rows:
    aggregated (one row per non-empty cell), and a running max over a key's cells gives each
    request cell its carry-in, which enters the cell as its first row. That summary has one row
    per non-empty cell, bounded by the time span over the bucket width for any key.
-4. Only distinct request instants (key, time) enter the cells; request rows then take their
+4. History is read only up to the latest request, and with a TTL from one TTL before the earliest:
+   two one-row subqueries over the requests, which the scan uses as filters. Where the caller also
+   asks about older or later versions (key_known, newest_time), that side stays open.
+5. Only distinct request instants (key, time) enter the cells; request rows then take their
    instant's match through a left equi-join, so many requests at one instant (a common pattern
    right after bulk loads) cost one match.
 
@@ -95,7 +98,13 @@ def asof_join(
     if restrict_history:
         wanted = instants.select(*[F.col(kc).alias(k) for kc, k in zip(kcols, hkeys)]).distinct()
         h = h.join(wanted, hkeys, "left_semi")
-    h = h.where(F.col(history_time).isNotNull()).select(
+    h = h.where(F.col(history_time).isNotNull())
+    if not key_known:
+        h = h.where(F.col(history_time) <= requests.select(F.max(rt)).scalar())
+        if ttl is not None and not newest_time:
+            earliest = requests.select(F.min(rt) - seconds_interval(ttl.total_seconds()))
+            h = h.where(F.col(history_time) >= earliest.scalar())
+    h = h.select(
         *[F.col(k).alias(kc) for k, kc in zip(hkeys, kcols)],
         F.col(history_time).alias("__t"),
         F.struct(F.col(history_time).alias("__t"), *[F.col(c) for c in order + rest]).alias("__v"),

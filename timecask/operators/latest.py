@@ -69,11 +69,13 @@ def winners_at(
     """Per key, the newest version at or before each of several instants, in one aggregation.
 
     `at` maps an output prefix to an instant; the result has keys and, per prefix p, a struct
-    column p holding the winner among rows with time <= instant (null when there is none).
+    column p holding the winner among rows with time <= instant (null when there is none). Keys
+    without a version by the greatest instant are left out, and the scan skips later versions.
     """
     rest = [c for c in carry if c not in order]
     v = version_struct(order, rest)
-    src = df.where(F.col(time).isNotNull())
+    last = F.greatest(*at.values()) if len(at) > 1 else next(iter(at.values()))
+    src = df.where(F.col(time) <= last)
     for k in keys:
         src = src.where(F.col(k).isNotNull())
     aggs = [F.max(F.when(F.col(time) <= instant, v)).alias(p) for p, instant in at.items()]

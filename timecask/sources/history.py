@@ -15,15 +15,16 @@ LOAD = "load"
 
 def read_history(spark: SparkSession, path: str, view: FeatureView | None = None,
                  pushed: DataFrame | None = None) -> DataFrame:
-    """Read a view's history; rows pushed offline (view columns only) are appended by name.
+    """Read a view's history; rows pushed offline (view columns only; they need `view`) are appended by name.
 
+    The event date stays a column, so that ranges and snapshots taken from the result read only their dates.
     Pushed rows lack the load-time column, which is null for them, so they rank below loaded rows
     with the same event time and features.
     """
     df = spark.read.parquet(path)
-    df = df.drop(EVENT_DATE, LOAD)
+    df = df.drop(LOAD)
     if pushed is not None:
-        df = df.unionByName(pushed, allowMissingColumns=True)
+        df = df.unionByName(with_event_date(pushed, view), allowMissingColumns=True)
     return df
 
 
