@@ -105,6 +105,17 @@ def test_personal_data_and_redaction(spark):
     assert not got[2]["strict"] and not got[3]["strict"] and not got[4]["strict"]
 
 
+def test_loose_forms_of_personal_data_are_redacted(spark):
+    # Invented numbers and addresses.
+    loose = ["(555) 010-9999", "1 555 010 9999", "555-010-9999", "378282246310005", "3782 822463 10005", "jo.b @ mail.example.org"]
+    plain = ["2024-01-15", "1990 - 1995", "3.14159265", "10.0.0.300", "4111111111111112", "378282246310006", "1700000000", "100 000 000", "10 @ 5.99"]
+    texts = [*(f"é see {x}, and" for x in loose + plain), "mail jo@example.org, card 4111 1111 1111 1111, call +1 (555) 010-9999"]
+    found = find_personal_data(table(spark, list(enumerate(texts))), ["text"])
+    clean = [r["clean"] for r in found.select("doc_id", redact(F.col("text"), F.col("personal")).alias("clean")).sort("doc_id").collect()]
+    kinds = ["phone"] * 3 + ["card"] * 2 + ["email"]
+    assert clean == [*(f"é see [{kind}], and" for kind in kinds), *texts[len(loose) : -1], "mail [email], card [card], call [phone]"]
+
+
 def test_secrets_follow_constants_to_sensitive_names(spark):
     code = 'BASE = "q8Zr2LmP0xVt7"\nurl = "a.example"\ndb_credential = BASE\n'
     assert [code[a:b] for a, b in assigned_secrets(code)] == ["q8Zr2LmP0xVt7"]

@@ -1,12 +1,14 @@
 """Personal data in texts, found and redacted with DataFrame expressions only.
 
 Strict patterns give the certain spans. Generators with high recall propose more: runs of digits with any separators, and
-anything around an at sign. Gradient-boosted trees, trained on which proposals the strict patterns confirm, judge the rest
-by their form and surroundings; the trees become one column expression, so that scoring needs no second pass over texts.
+anything around an at sign. Gradient-boosted trees judge these by their form. They learn from the certain spans, rewritten
+in looser forms (no plus, other separators, a spaced at sign), against the same digits laid out as dates, decimals and other
+plain numbers. The trees become one column expression, so that scoring needs no second pass over texts.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -27,16 +29,22 @@ PATTERNS = {
 KINDS = list(PATTERNS)
 
 #: Generators of further candidates.
-LOOSE_NUMBER = r"(?<![0-9])[0-9](?:[\x20().-]{0,3}[0-9]){7,}+"
-LOOSE_ADDRESS = r"(?<![^\s\x22<>()])[^\s@\x22<>()]{1,64}+\x20?@\x20?[^\s@\x22<>()]{3,}+"
+LOOSE_NUMBER = r"(?<![0-9])(?:\((?=[0-9]{1,5}\)))?[0-9](?:[\x20().-]{0,3}[0-9]){7,}+"
+LOOSE_ADDRESS = r"(?<![^\s\x22<>()])[^\s@\x22<>()]{1,64}+\x20?@\x20?[^\s@\x22<>()]{2,}[\p{L}\p{N}]"
 
-#: Candidates that the trees learn from, at most.
+#: Certain spans that the trees learn from, at most.
 TRAINING_ROWS = 20_000
-#: Share of chosen training candidates that the strict patterns must confirm.
+#: Share of chosen training examples that must be personal data.
 PRECISION = 0.995
 
-FEATURES = ["length", "digits", "gaps", "dots", "dashes", "brackets", "at_signs", "plus_before", "letter_before",
-            "letter_after", "quote_before", "lines"]
+#: Made-up spans of usual forms, learnt from besides those of the texts, which may lack a kind.
+EXAMPLES = [("email", "jo.b@mail.example.org"), ("email", "a@b.io"), ("card", "4111111111111111"), ("card", "5500 0000 0000 0004"),
+            ("phone", "+1 (555) 010-9999"), ("phone", "+44 20 7946 0958"), ("phone", "+33 1 99 00 12 34"), ("phone", "+49 30 23125 000")]
+#: Layouts of numbers that are not personal data: dates, times, decimals, amounts, ranges, versions, book numbers, plain runs.
+PLAIN_NUMBERS = ["####-##-##", "##.##.####", "####-##-## ##", "#.########", "##.##########", "### ### ###", "#.###.###.###", "####-####",
+                 "#### - ####", "##.#.#.####", "###.###.###.###", "###-#-##-######-#", "########", "##########", "#############"]
+
+FEATURES = ["length", "digits", "gaps", "dots", "dashes", "brackets", "at_signs", "last_group", "checksum", "host"]
 
 
 def _spans(text: Column, pattern: str) -> Column:
@@ -77,18 +85,62 @@ def _valid(kind: str, match: Column) -> Column:
 def _strict(text: Column, kind: str) -> Column:
     """Spans of one kind that its pattern and test accept, in text order."""
     return F.transform(F.filter(_spans(text, PATTERNS[kind]), lambda s: _valid(kind, s["match"])),
-                       lambda s: F.struct(F.lit(KINDS.index(kind)).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+                       lambda s: F.struct(F.lit(KINDS.index(kind)).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["match"].alias("match")))
 
 
-def _features(c: Column) -> Column:
-    """A candidate's span with its form and surroundings as numbers."""
+def _form(match: Column) -> list[Column]:
+    """The form of a candidate as numbers, one for each of FEATURES."""
     def count(characters: str) -> Column:
-        return (F.length(c["match"]) - F.length(F.translate(c["match"], characters, ""))).cast("double")
-
-    values = [F.length(c["match"]).cast("double"), F.length(_digits(c["match"])).cast("double"), count(" "), count("."), count("-"),
-              count("()"), count("@"), (c["before"] == "+").cast("double"), c["before"].rlike(r"\p{L}").cast("double"),
-              c["after"].rlike(r"\p{L}").cast("double"), c["before"].isin('"', "'", "=").cast("double"), count("\n")]
-    return F.struct(c["start"].alias("start"), c["end"].alias("end"), *[v.alias(n) for v, n in zip(values, FEATURES, strict=True)])
+        return F.length(match) - F.length(F.translate(match, characters, ""))
+
+    digits = _digits(match)
+    values = [F.length(match), F.length(digits), count(" "), count("."), count("-"), count("()"), count("@"),
+              F.length(F.regexp_extract(match, "[0-9]*$", 0)), F.length(digits).between(13, 19) & F.call_function("luhn_check", digits),
+              match.rlike(r"@\x20?[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)*(?<=\.[\p{L}-]{2,63})$")]
+    return [v.cast("double").alias(name) for v, name in zip(values, FEATURES, strict=True)]
+
+
+def _candidate(c: Column) -> Column:
+    """A candidate's span with its form, and whether it can be personal data at all."""
+    form = dict(zip(FEATURES, _form(c["match"]), strict=True))
+    inside = c["before"].rlike(r"\p{L}") | c["after"].rlike(r"\p{L}")  # of a longer code
+    number = ~inside & ((form["digits"] <= 15) | (form["checksum"] == 1))
+    return F.struct(c["start"].alias("start"), c["end"].alias("end"), *form.values(),
+                    F.when(form["at_signs"] > 0, form["host"] == 1).otherwise(number).alias("possible"))
+
+
+def _laid_out(digits: Column, layout: str) -> Column:
+    """The first digits in place of the signs # of a layout."""
+    parts, at = [], 1
+    for part in re.findall("#+|[^#]+", layout):
+        parts.append(F.substring(digits, at, len(part)) if part[0] == "#" else F.lit(part))
+        at += len(part) if part[0] == "#" else 0
+    return F.concat(*parts)
+
+
+def _examples(kind: Column, match: Column) -> Column:
+    """Looser forms of a certain span (label 1), and what looks like them without being personal data (label 0)."""
+    digits = _digits(match)
+    local = F.regexp_replace(match, r"^\+[0-9]{1,3}[\x20.-]+", "")
+    phones = [F.ltrim(match, F.lit("+")), local]
+    for number in (F.ltrim(match, F.lit("+")), local, F.concat(F.lit("0"), local)):
+        phones += [F.regexp_replace(F.translate(number, "(", ""), r"[\x20().-]+", gap) for gap in ("-", ".", " ")]
+    shorter = [_laid_out(digits, layout[:-1]) for layout in ("#############", "##############", "###############", "#### ###### #####", "####-######-#####")]
+    ends = [F.array(*[F.concat(body, F.lit(str(d))) for d in range(10)]) for body in shorter]  # one of ten has the right check digit
+    cards = [_laid_out(digits, "####.####.####.####"), *[F.filter(e, lambda n: F.call_function("luhn_check", _digits(n)))[0] for e in ends]]
+    wrong = [F.filter(e, lambda n: ~F.call_function("luhn_check", _digits(n)))[0] for e in ends]
+    emails = [F.regexp_replace(match, "@", at) for at in (" @ ", "@ ", " @")]
+    plain = [_laid_out(F.repeat(digits, 2), layout) for layout in PLAIN_NUMBERS]
+
+    def labelled(matches: list[Column], label: float) -> Column:
+        return F.transform(F.array(*matches), lambda m: F.struct(m.alias("match"), F.lit(label).alias("label")))
+    by_kind = {"email": labelled(emails, 1.0), "card": F.concat(labelled(cards, 1.0), labelled(wrong, 0.0)),
+               "phone": F.concat(F.filter(labelled(phones, 1.0), lambda e: e["match"].rlike("^[^+]*[^0-9+]")),
+                               F.filter(labelled(plain, 0.0), lambda e: (F.length(_digits(e["match"])) < 13) | ~F.call_function("luhn_check", _digits(e["match"]))))}
+    out = F.array().cast("array<struct<match:string,label:double>>")
+    for name, examples in by_kind.items():
+        out = F.when(kind == KINDS.index(name), examples).otherwise(out)
+    return out
 
 
 def _tree_column(node, candidate: Column) -> Column:
@@ -112,21 +164,24 @@ def _touches(spans: Column, candidate: Column) -> Column:
 
 def _judge(found: DataFrame) -> Callable[[Column], Column]:
     """Whether a candidate outside the strict spans is personal data, as a function of the candidate."""
-    one = found.select(F.explode("loose").alias("c"), "strict").select("c", _touches(F.col("strict"), F.col("c")).cast("double").alias("label"))
-    one = one.select("c.*", "label").orderBy(F.xxhash64("start", *FEATURES)).limit(TRAINING_ROWS)
-    sample = write_and_read(found.sparkSession, VectorAssembler(inputCols=FEATURES, outputCol="features").transform(one), "candidates")
-    rows, confirmed = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
-    if not 0 < confirmed < rows:
+    spark = found.sparkSession
+    if found.filter(F.exists("loose", lambda c: c["possible"] & ~_touches(F.col("strict"), c))).isEmpty():
         return lambda c: F.lit(False)
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(sample.coalesce(1))
-    scored = sample.select(_margin(model, F.struct(*FEATURES)).alias("margin"), "label").groupBy("margin").agg(
-        F.sum("label").alias("good"), F.count("*").alias("all")).orderBy(F.desc("margin")).collect()  # a row per mix of leaves
-    threshold, good, total = float("inf"), 0.0, 0
+    known = found.select(F.explode("strict").alias("s")).select("s.kind", "s.match").orderBy(F.xxhash64("match")).limit(TRAINING_ROWS)
+    known = known.union(spark.createDataFrame([(KINDS.index(kind), match) for kind, match in EXAMPLES], "kind int, match string"))
+    one = known.select(F.explode(_examples(F.col("kind"), F.col("match"))).alias("e")).select(*_form(F.col("e.match")), "e.label")
+    one = one.groupBy(*FEATURES, "label").agg(F.count("*").cast("double").alias("times"))  # forms repeat a lot
+    sample = write_and_read(spark, VectorAssembler(inputCols=FEATURES, outputCol="features").transform(one), "candidates")
+    sample = sample.coalesce(1).sortWithinPartitions(*FEATURES, "label")
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1, weightCol="times").fit(sample)
+    scored = sample.select(_margin(model, F.struct(*FEATURES)).alias("margin"), "label", "times").groupBy("margin").agg(
+        F.sum(F.col("label") * F.col("times")).alias("good"), F.sum("times").alias("all")).orderBy(F.desc("margin")).collect()  # a row per mix of leaves
+    threshold, good, total = float("inf"), 0.0, 0.0
     for row in scored:
         good, total = good + row["good"], total + row["all"]
         if good >= PRECISION * total:
             threshold = row["margin"]
-    return lambda c: _margin(model, c) >= threshold
+    return lambda c: c["possible"] & (_margin(model, c) >= threshold)
 
 
 def find_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -139,13 +194,14 @@ def find_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFr
     keep = keep or []
     text = F.coalesce("text", F.lit(""))
     strict = [_strict(text, kind) for kind in KINDS]
-    loose = F.transform(F.concat(_spans(text, LOOSE_NUMBER), _spans(text, LOOSE_ADDRESS)), _features)
+    loose = F.transform(F.concat(_spans(text, LOOSE_NUMBER), _spans(text, LOOSE_ADDRESS)), _candidate)
     found = write_and_read(docs.sparkSession, docs.select("doc_id", *keep, F.concat(*strict).alias("strict"), loose.alias("loose")), "personal")
     judge = _judge(found)
     added = F.filter("loose", lambda c: ~_touches(F.col("strict"), c) & judge(c))
-    added = F.transform(added, lambda c: F.struct(F.when(c["at_signs"] > 0, 0).when(c["digits"] >= 16, 2).otherwise(3).alias("kind"),
+    added = F.transform(added, lambda c: F.struct(F.when(c["at_signs"] > 0, 0).when((c["checksum"] == 1) & (c["brackets"] == 0), 2).otherwise(3).alias("kind"),
                                                   c["start"].alias("start"), c["end"].alias("end")))
-    return found.select("doc_id", *keep, "strict", F.array_sort(F.concat("strict", added)).alias("personal"))
+    certain = F.transform("strict", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    return found.select("doc_id", *keep, certain.alias("strict"), F.array_sort(F.concat(certain, added)).alias("personal"))
 
 
 def redact(text: Column, spans: Column) -> Column:
