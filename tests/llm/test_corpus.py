@@ -16,7 +16,7 @@ import corpus_pipeline
 from timecask.llm.fingerprints import version_fingerprints
 from timecask.llm.packing import pack_documents
 from timecask.llm.personal_data import find_personal_data, redact
-from timecask.llm.pieces import decode_pieces, sample_pieces
+from timecask.llm.pieces import decode_pieces, lattice, sample_pieces
 from timecask.llm.quality import quality_scores
 from timecask.llm.secrets import assigned_secrets, find_secrets
 from timecask.llm.sharding import assign_shards, rendezvous_shard
@@ -95,6 +95,18 @@ def test_pieces_restore_every_text_and_repeat(spark, texts):
     assert decoded == {r["doc_id"]: r["text"] or "" for r in rows.collect()}
 
 
+def test_pieces_cross_any_place_of_long_words():
+    model = lattice(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    word = ("日本語中国人大学" * 40).encode()
+    draws = model.sample([word] * 400, np.arange(400, dtype=np.uint64))
+    assert all(model.decode(ids.tolist()) == word for ids in draws)
+    whole = np.zeros(len(word) + 2)  # how often a piece ends at each byte
+    for ids in draws:
+        whole[np.cumsum([len(model.texts[i]) for i in ids])] += 1
+    inside = whole[1:-1].reshape(-1, 3)[:, 1:]  # after the first and the second byte of each character
+    assert inside.max() < 40
+
+
 def test_personal_data_and_redaction(spark):
     text = "é mail jo.b@mail.example.org, 10.0.0.300 or 10.0.0.30; card 4111 1111 1111 1111 call +1 (555) 010-9999."
     found = find_personal_data(table(spark, [(1, text), (2, None), (3, ""), (4, "7" * 20_000)]), ["text"])

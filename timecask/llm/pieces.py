@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from timecask.llm.words import mix
 from timecask.plans.tables import read_table
 
-#: Longer words are cut before the lattice is built.
-WORD_BYTES = 48
+#: Sums of chances shrink along a word; they are scaled up again after as many bytes, or the longest piece's if it has more.
+SCALED_BYTES = 48
 #: Texts are segmented in runs of about this many bytes.
 RUN_BYTES = 1 << 19
 #: Weight of a byte piece; that of the piece of rank r is 1 / (r + RANK_SHIFT), after Zipf's law.
@@ -37,7 +37,7 @@ BUCKET_BITS = 17
 #: Chances are whole numbers of this unit, so that a draw does not depend on the other texts of its run.
 CHANCE_UNIT = 1 << 30
 
-_WORD = re.compile(rb"\n| {1,%d}(?![ \n])[^ \n]{0,%d}| {1,%d}|[^ \n]{1,%d}" % (16, WORD_BYTES - 16, 16, WORD_BYTES))
+_WORD = re.compile(rb"\n| *+[^ \n]++| ++")
 _BASE, _INVERSE = 0xD6E8FEB86659FD93, pow(0xD6E8FEB86659FD93, -1, 1 << 64)
 _FACTOR, _SHIFT = 0x9E3779B97F4A7C15, np.uint64(64 - BUCKET_BITS)
 
@@ -110,18 +110,24 @@ class PieceLattice:
         start, length, ids, weight = map(np.concatenate, (start, length, ids, weight))
         by_end = np.argsort(start + length, kind="stable")  # merges one sorted run for each length
         start, length, ids, weight = start[by_end], length[by_end], ids[by_end], weight[by_end]
-        end, steps = start + length, (place[start] + length).astype(np.uint8)
+        end, steps = start + length, (place[start] + length).astype(np.min_scalar_type(sizes.max()))  # small types sort faster
         order = np.argsort(steps, kind="stable")
         from_, to, own = start[order], end[order], weight[order]
         reach = np.zeros(len(data) + 1)
         first, ways = place[from_] == 0, np.empty(len(order))
         cuts = np.concatenate([[0], np.cumsum(np.bincount(steps)[1:])])
-        for i, j in zip(cuts[:-1], cuts[1:], strict=True):  # all positions equally far into their words at once
+        scaled, every = 0, max(SCALED_BYTES, self.longest)
+        for step, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True), 1):  # all positions equally far into their words at once
             ways[i:j] = np.where(first[i:j], 1.0, reach[from_[i:j]]) * own[i:j]
             new = np.flatnonzero(np.concatenate([[True], to[i + 1 : j] != to[i : j - 1]]))
             reach[to[i + new]] = np.add.reduceat(ways[i:j], new)
+            if step % every == 0:  # later pieces start at the last `longest` positions, so only these are scaled
+                ways[scaled:j] /= reach[to[scaled:j]]
+                scaled, here = j, to[i + new]
+                reach[here[:, None] - np.arange(self.longest)] /= reach[here][:, None]
+        ways[scaled:] /= reach[to[scaled:]]
         chances = np.empty(len(order), np.int64)
-        chances[order] = ways / reach[to] * CHANCE_UNIT + 1
+        chances[order] = ways * CHANCE_UNIT + 1
         return np.concatenate([[0], np.cumsum(chances)]), length, ids, np.concatenate([[0], np.cumsum(np.bincount(end, minlength=len(data) + 1))])
 
     def sample(self, texts: list[bytes], keys: np.ndarray) -> list[np.ndarray]:
