@@ -135,6 +135,14 @@ def test_secrets_follow_constants_to_sensitive_names(spark):
     assert {r["doc_id"]: [s["kind"] for s in r["secrets"]] for r in rows} == {1: ["literal", "assign"], 2: [], 3: []}
 
 
+def test_secrets_of_any_length_and_order(spark):
+    # Made-up secrets.
+    long = "q8Zr2LmP0xVt7" * 500
+    for code, secret in (('db_credential = BASE\nBASE = "q8Zr2LmP0xVt7"', "q8Zr2LmP0xVt7"), (f'credential = "{long}"', long), (f"credential = {long}", long),
+                         (f"{'x' * 200}_credential = 'q8Zr2LmP0xVt7'", "q8Zr2LmP0xVt7"), ('my_pwd = a\na = b\nb = a\nmy_salt = "q8Zr2LmP0xVt7"', "q8Zr2LmP0xVt7")):
+        assert [code[a:b] for a, b in assigned_secrets(code)] == [secret]
+
+
 def test_shards_move_only_into_a_new_one(spark):
     keys = spark.range(3000).select(F.col("id").alias("doc_id"))
     rows = assign_shards(keys, [1.0, 2.0, 1.0]).withColumn("grown", rendezvous_shard(F.col("doc_id"), [1.0, 2.0, 1.0, 1.0])).collect()

@@ -27,8 +27,9 @@ FIXED = {
 }
 ORDER = [*FIXED, "literal"]
 
-_PAIR = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]{0,80})["']?[ \t]{0,20}(?::=|=>|[:=])[ \t]{0,20}"""
-                   r"""(?:"([^"\n]{1,4000})"|'([^'\n]{1,4000})'|([^\s"',;]{1,4000}))""", re.A)
+#: Repeats give nothing back, which keeps names and literals of any length cheap.
+_PAIR = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|[:=])[ \t]*+"""
+                   r"""(?:"([^"\n]++)"|'([^'\n]++)'|([^\s"',;]++))""", re.A)
 #: What a part of a name says about its value.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.9, "apikey": 1.0,
              "credential": 0.9, "private": 0.7, "auth": 0.6, "key": 0.5, "salt": 0.5, "signature": 0.5}
@@ -51,17 +52,32 @@ def literal_score(text: str) -> float:
 
 
 def assigned_secrets(text: str) -> list[tuple[int, int]]:
-    """Spans of literals that reach a sensitive name, in text order."""
-    literals: dict[str, tuple[int, int]] = {}
+    """Spans of literals that reach a sensitive name, in text order.
+
+    A name stands for what it was assigned last before its use or, if it is only assigned later, for the first of these.
+    """
+    pairs = list(_PAIR.finditer(text))
+    first: dict[str, int] = {}
+    for i, pair in enumerate(pairs):
+        first.setdefault(pair[1], i)
+    last: dict[str, int] = {}
+    source = []  # the pair that a pair takes its literal from; itself, if it has one
+    for i, pair in enumerate(pairs):
+        value = pair[4]
+        source.append(i if value is None else last.get(value, first.get(value, i)))
+        last[pair[1]] = i
+    origin: list[int | None] = [None] * len(pairs)
     scores: dict[tuple[int, int], float] = {}
-    for pair in _PAIR.finditer(text):
-        name, group = pair[1], pair.lastindex
-        value = pair[group]
-        span = literals.get(value) if group == 4 else None
-        if span is None:
-            span = pair.span(group)
-        literals[name] = span
-        scores[span] = max(scores.get(span, 0.0), name_score(name))
+    for i, pair in enumerate(pairs):
+        path, at = {}, i
+        while origin[at] is None and at not in path and source[at] != at:
+            path[at] = None
+            at = source[at]
+        end = at if origin[at] is None else origin[at]  # names that only stand for each other end at one of them
+        for k in (*path, at):
+            origin[k] = end
+        span = pairs[end].span(pairs[end].lastindex)
+        scores[span] = max(scores.get(span, 0.0), name_score(pair[1]))
     return sorted(s for s, score in scores.items() if score and score * literal_score(text[s[0] : s[1]]) >= THRESHOLD)
 
 
