@@ -8,12 +8,13 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from timecask.llm.fingerprints import version_fingerprints
+from timecask.llm.fingerprints import Sketches, passages, version_fingerprints
 from timecask.llm.packing import pack_documents
 from timecask.llm.personal_data import find_personal_data, redact
 from timecask.llm.pieces import decode_pieces, lattice, sample_pieces
@@ -169,13 +170,21 @@ def test_nearest_vectors_match_all_products(spark):
 
 def test_fingerprints_of_edited_texts(spark, texts):
     got = {r["doc_id"]: r for r in version_fingerprints(table(spark, texts)).collect()}
-    rows = [t or "" for _, t in texts]
+    rows, told = [t or "" for _, t in texts], []
     for i, text in enumerate(rows):
         cut = len(text) // 4
         edited = text[: len(text) - cut] + rows[(i + 1) % len(rows)][:cut]
         assert got[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
         assert 0 <= got[i]["near_next"] <= 1 and got[i]["n_chars"] == len(text)
         assert edited != text or got[i]["near_edited"] == 1
+        own, new, after = ({int(d) for d in x.view(np.int64)} for x in passages(pa.array([text, edited, rows[(i + 1) % len(rows)]])))
+        assert [set(got[i][c]) for c in ("not_in_edited", "only_in_edited", "not_in_next", "only_in_next")] == [
+            own - new, new - own, own - after, after - own]
+        solved, _, digests, side = Sketches.stored([got[i]["fingerprint"]]).differences(Sketches.stored([got[i]["edited_fingerprint"]]))
+        told += [solved[0]] if len(own ^ new) <= 8 else []
+        assert not solved[0] or {(int(d), s) for d, s in zip(digests.view(np.int64), side, strict=True)} == {
+            *((d, 1) for d in own - new), *((d, -1) for d in new - own)}
+    assert np.mean(told) > 0.9  # a few small differences are left to larger sketches by chance
 
 
 def test_classifiers_tell_held_out_documents(spark):

@@ -68,12 +68,16 @@ class Sketches:
             np.add.at(self.sums[0], at, digests * factor)
             np.add.at(self.sums[1], at, _check(digests) * factor)
 
-    def differences(self, other: Sketches) -> np.ndarray:
-        """How many digests only one of the two texts has, for each text; -1 where the sketch is too small to tell."""
+    def differences(self, other: Sketches) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The digests that only one text of each pair has.
+
+        Returns whether each pair's sketches are large enough to tell; and, for each digest, the number of its pair, the
+        digest and its side (1 if this text has it, -1 if the other). Those of pairs that are too large are incomplete.
+        """
         apart = Sketches(np.zeros(0, np.uint64), np.zeros(len(self.third), np.int64), 3 * self.third)
         apart.count, apart.sums = self.count - other.count, self.sums - other.sums
         owner = np.repeat(np.arange(len(self.third)), 3 * self.third)
-        found = np.zeros(len(self.third), np.int64)
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
         at = np.flatnonzero(np.abs(apart.count) == 1)
         while len(at):
             times = apart.count[at]
@@ -88,18 +92,27 @@ class Sketches:
             once = at == np.where(alone[cells[0]], cells[0], np.where(alone[cells[1]], cells[1], cells[2]))
             cells, times, digests = cells[:, once], times[once], digests[once]
             apart._add(cells, digests, -times)
-            found += np.bincount(owner[at[once]], minlength=len(found))
+            found.append((owner[at[once]], digests, times))
             at = np.unique(cells)
             at = at[np.abs(apart.count[at]) == 1]
-        left = (apart.count != 0) | apart.sums.any(axis=0)
-        found[owner[left]] = -1
-        return found
+        solved = np.ones(len(self.third), bool)
+        solved[owner[(apart.count != 0) | apart.sums.any(axis=0)]] = False
+        return solved, *map(np.concatenate, zip(*found, strict=True))
 
     def texts(self) -> list[str]:
-        """A short printable form of each sketch; equal sketches have equal ones."""
+        """A printable form of each whole sketch, from which `stored` restores it; equal sketches have equal ones."""
         ends = self.first + 3 * self.third
-        count, sums = self.count.astype("<u2"), (self.sums[0] & np.uint64(0xFFFFFFFF)).astype("<u4")
-        return [base64.b64encode(count[i:j].tobytes() + sums[i:j].tobytes()).decode() for i, j in zip(self.first, ends, strict=True)]
+        cells = np.stack([self.count.astype(np.uint64), *self.sums]).astype("<u8")
+        return [base64.b64encode(cells[:, i:j].tobytes()).decode() for i, j in zip(self.first, ends, strict=True)]
+
+    @classmethod
+    def stored(cls, texts: list[str]) -> Sketches:
+        """The sketches of printable forms."""
+        cells = [np.frombuffer(base64.b64decode(text), "<u8").reshape(3, -1) for text in texts]
+        out = cls(np.zeros(0, np.uint64), np.zeros(len(cells), np.int64), np.array([c.shape[1] for c in cells], np.int64))
+        whole = np.concatenate([np.zeros((3, 0), np.uint64), *cells], axis=1).astype(np.uint64)
+        out.count, out.sums = whole[0].astype(np.int64), whole[1:]
+        return out
 
 
 def _check(digests: np.ndarray) -> np.ndarray:
@@ -112,20 +125,36 @@ def sketches(digests: list[np.ndarray], cells: np.ndarray | int = CELLS) -> Sket
     return Sketches(np.concatenate([np.zeros(0, np.uint64), *digests]), sizes, np.broadcast_to(cells, len(sizes)).astype(np.int64))
 
 
-def likenesses(a: list[np.ndarray], b: list[np.ndarray], first: tuple[Sketches, Sketches]) -> np.ndarray:
-    """Share of passages that the texts of each pair have in common, from the difference of their sketches.
+def unshared(a: list[np.ndarray], b: list[np.ndarray], first: tuple[Sketches, Sketches]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The digests that only the first and only the second text of each pair has, from the difference of their sketches.
 
-    `first` are the stored sketches; pairs that differ too much for them are compared by larger and larger ones. Two
-    texts without passages are alike.
+    `first` are the stored sketches; pairs that differ too much for them are compared by larger and larger ones.
     """
-    total = np.array([len(x) + len(y) for x, y in zip(a, b, strict=True)], np.int64)
-    apart = first[0].differences(first[1])
-    open_, cells = np.flatnonzero(apart < 0), 3 * (total // 2 + 8)  # enough for texts that share nothing
+    out = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64))] * len(a)
+    open_, pair = np.arange(len(a)), first
+    cells = np.array([3 * ((len(x) + len(y)) // 2 + 8) for x, y in zip(a, b, strict=True)], np.int64)  # enough for texts that share nothing
     while len(open_):
-        apart[open_] = sketches([a[i] for i in open_], cells[open_]).differences(sketches([b[i] for i in open_], cells[open_]))
-        open_ = open_[apart[open_] < 0]
+        solved, owner, digests, side = pair[0].differences(pair[1])
+        order = np.lexsort((digests, -side, owner))
+        owner, digests, side = owner[order], digests[order], side[order]
+        cuts = np.searchsorted(2 * owner + (side < 0), np.arange(2 * len(open_) + 1))
+        for k in np.flatnonzero(solved):
+            i, middle, j = cuts[2 * k : 2 * k + 3]
+            out[open_[k]] = digests[i:middle], digests[middle:j]
+        open_ = open_[~solved]
+        pair = sketches([a[i] for i in open_], cells[open_]), sketches([b[i] for i in open_], cells[open_])
         cells *= 2
-    return 1 - apart / np.maximum(total, 1)
+    return out
+
+
+def likenesses(a: list[np.ndarray], b: list[np.ndarray], apart: list[tuple[np.ndarray, np.ndarray]]) -> list[float]:
+    """Share of passages that the texts of each pair have in common; two texts without passages are alike."""
+    return [1 - (len(i) + len(j)) / max(len(x) + len(y), 1) for x, y, (i, j) in zip(a, b, apart, strict=True)]
+
+
+def _lists(digests: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, digests)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(digests).view(np.int64)))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,14 +176,19 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, after = [a[4] for a, _ in pairs], [b[4] for _, b in pairs]
             new = list(passages(pa.array(edited, pa.string())))
             stored, changed = sketches(own), sketches(new)
+            from_edited, from_next = unshared(own, new, (stored, changed)), unshared(own, after, (stored, sketches(after)))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": pa.array([a[0] for a, _ in pairs], pa.int64()),
                 "n_chars": pa.array(map(len, texts), pa.int64()),
                 "edited_sha256": pa.array([hashlib.sha256(text.encode()).hexdigest() for text in edited]),
                 "fingerprint": pa.array(stored.texts()),
                 "edited_fingerprint": pa.array(changed.texts()),
-                "near_edited": pa.array(likenesses(own, new, (stored, changed))),
-                "near_next": pa.array(likenesses(own, after, (stored, sketches(after)))),
+                "near_edited": pa.array(likenesses(own, new, from_edited)),
+                "near_next": pa.array(likenesses(own, after, from_next)),
+                "not_in_edited": _lists([x for x, _ in from_edited]),
+                "only_in_edited": _lists([y for _, y in from_edited]),
+                "not_in_next": _lists([x for x, _ in from_next]),
+                "only_in_next": _lists([y for _, y in from_next]),
             })
 
 
@@ -163,8 +197,9 @@ def version_fingerprints(docs: DataFrame) -> DataFrame:
 
     The next document is the one with the next larger `doc_id` (the first, after the last); rows that repeat an id follow
     each other by text, and a row without one comes first. Returns per row `doc_id`, `n_chars`, `edited_sha256`,
-    `fingerprint`, `edited_fingerprint`, and the likeness (0 to 1) to the edited version and to the next document. Null
-    texts count as empty; two texts without words are alike.
+    `fingerprint`, `edited_fingerprint`, and the likeness (0 to 1) to the edited version and to the next document; and the
+    digests of the passages that only the document (`not_in_edited`, `not_in_next`) or only the other text
+    (`only_in_edited`, `only_in_next`) has. Null texts count as empty; two texts without words are alike.
 
     Ranges of ids go to tasks that read them in order. Each range also gets the first document of the one after it.
     """
@@ -183,7 +218,8 @@ def version_fingerprints(docs: DataFrame) -> DataFrame:
         rows = rows.withColumn("extra", F.lit(False))
     return (rows.repartition("part").sortWithinPartitions("part", "extra", "doc_id", "text")
             .mapInArrow(_compare, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, "
-                                  "edited_fingerprint string, near_edited double, near_next double"))
+                                  "edited_fingerprint string, near_edited double, near_next double, not_in_edited array<bigint>, "
+                                  "only_in_edited array<bigint>, not_in_next array<bigint>, only_in_next array<bigint>"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
