@@ -168,6 +168,12 @@ def test_nearest_vectors_match_all_products(spark):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_repeated_queries_find_the_same_neighbours(spark):
+    rows = [(0, [1.0, 0.5])] * 8 + [(i, [i / 16, 0.25]) for i in range(1, 12)]
+    got = nearest_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") == 0)
+    assert [(r["rank"], r["vec_id"]) for r in got.sort("rank").collect()] == [(1, 11), (2, 10), (3, 9), (4, 8), (5, 7)]
+
+
 def test_fingerprints_of_edited_texts(spark, texts):
     got = {r["doc_id"]: r for r in version_fingerprints(table(spark, texts)).collect()}
     rows, told = [t or "" for _, t in texts], []

@@ -35,14 +35,11 @@ class BitSlicedIndex:
         padded[:, : len(ids)] = (above >> self.dropped).T
         self.slices = np.stack([np.packbits((padded >> bit) & 1, axis=1, bitorder="little").view(np.uint64)
                                 for bit in range(KEPT_BITS)], axis=1)
-        rows = np.zeros(padded.shape[1], bool)
-        rows[: len(ids)] = True
-        self.rows = np.packbits(rows, bitorder="little").view(np.uint64)
 
     def _sums(self, query: np.ndarray) -> np.ndarray:
         """Slices, least significant first, of each row's sum; a negative factor counts how far a component is below its top."""
         width = KEPT_BITS + int(np.abs(query).sum()).bit_length()
-        total = np.zeros((width, len(self.rows)), np.uint64)
+        total = np.zeros((width, self.slices.shape[2]), np.uint64)
         for component, factor in enumerate(query.tolist()):
             own = self.slices[component] if factor >= 0 else ~self.slices[component]
             for shift in range(abs(factor).bit_length()):
@@ -61,10 +58,13 @@ class BitSlicedIndex:
                                 break
         return total
 
-    def search(self, query: np.ndarray, best: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and inner products of the `best` rows, largest first, equal ones by id."""
+    def search(self, query: np.ndarray, query_id: int, best: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and inner products of the `best` rows of other ids than the query's, largest first, equal ones by id."""
         sums = self._sums(query)
-        above, equal, least = np.zeros_like(self.rows), self.rows, 0
+        others = np.zeros(64 * self.slices.shape[2], bool)
+        others[: len(self.ids)] = self.ids != query_id
+        others = np.packbits(others, bitorder="little").view(np.uint64)
+        above, equal, least = np.zeros_like(others), others, 0
         for at in range(len(sums) - 1, -1, -1):  # the sum that `best` rows reach
             high = equal & sums[at]
             if int(np.bitwise_count(above | high).sum()) >= best:
@@ -74,7 +74,7 @@ class BitSlicedIndex:
         # Bits left out add up to `slack`, so rows down to there can still belong to the best.
         slack = -(-int(np.abs(query).sum()) * ((1 << self.dropped) - 1) >> self.dropped)
         least = max(0, least - slack - 1)
-        above, equal = np.zeros_like(self.rows), self.rows
+        above, equal = np.zeros_like(others), others
         for at in range(len(sums) - 1, -1, -1):
             if least >> at & 1:
                 equal = equal & sums[at]
@@ -101,9 +101,8 @@ def _search(best: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFra
                 index = BitSlicedIndex(np.asarray(block.ids), _matrix(block.vectors, width))
                 out = []
                 for query_id, query in zip(block.query_ids, _matrix(block.query_vectors, width), strict=True):
-                    ids, score = index.search(query, best + 1)  # one more, for the query's own row
-                    keep = ids != query_id
-                    out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[keep], "score": score[keep]}))
+                    ids, score = index.search(query, query_id, best)
+                    out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": score}))
                 yield pd.concat(out)
     return run
 
@@ -112,7 +111,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, best: int = 5, scale:
     """The `best` rows with the largest inner product for every row of `vectors` that is a query.
 
     `vectors` has `vec_id` and `embedding`; each component x counts as floor(scale * x). Returns `query_id`, `rank` (from
-    1), `vec_id` and `score`; equal scores go by the smaller id, and a query is not compared with rows of its own id. A
+    1), `vec_id` and `score`; equal scores go by the smaller id, and a query is not compared with rows of its own id, and
+    one that is repeated is searched once. A
     vector that is null, or has a null or non-finite component, takes no part; shorter vectors end in zeros. There are
     fewer rows per query if there are fewer vectors, and none for an empty table. Other columns are not read.
 
@@ -127,16 +127,16 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, best: int = 5, scale:
     blocks, query_blocks = max(1, -(-count // BLOCK_ROWS)), max(1, -(-queries // QUERY_ROWS))
     tasks = min(blocks * query_blocks, 4 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    def numbered(of: DataFrame, number: int, block: str, others: int, other: str, ids: str, values: str) -> DataFrame:
+    def numbered(of: DataFrame, collect: Callable[[Column], Column], number: int, block: str, others: int, other: str, ids: str, values: str) -> DataFrame:
         # Blocks have a fixed expected size, so a group never outgrows a task. Each is sent to every block it meets.
         of = of.groupBy(F.pmod(F.xxhash64("vec_id", "vector"), F.lit(number)).alias(block))
-        both = of.agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows"))
+        both = of.agg(collect(F.struct("vec_id", "vector")).alias("rows"))
         both = both.select(block, F.col("rows.vec_id").alias(ids), F.col("rows.vector").alias(values))
         met = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(others - 1).cast("bigint")))
         return both.withColumn(other, met).repartition(tasks, "block", "query_block")
 
-    index = numbered(rows, blocks, "block", query_blocks, "query_block", "ids", "vectors")
-    asked = numbered(rows.filter("is_query"), query_blocks, "query_block", blocks, "block", "query_ids", "query_vectors")
+    index = numbered(rows, F.collect_list, blocks, "block", query_blocks, "query_block", "ids", "vectors")
+    asked = numbered(rows.filter("is_query"), F.collect_set, query_blocks, "query_block", blocks, "block", "query_ids", "query_vectors")
     pairs = index.join(asked, ["block", "query_block"])
     found = pairs.mapInPandas(_search(best), "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
