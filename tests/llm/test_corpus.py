@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from timecask.llm.fingerprints import Sketches, passages, version_fingerprints
-from timecask.llm.packing import pack_documents
+from timecask.llm.packing import WordEncoder, pack_documents
 from timecask.llm.personal_data import find_personal_data, redact
 from timecask.llm.pieces import decode_pieces, lattice, sample_pieces
 from timecask.llm.quality import quality_scores
@@ -87,6 +87,15 @@ def test_packing_loses_no_token_and_leaves_no_gap(spark, texts):
     assert len(bins) == len(room)
 
 
+def test_token_ids_of_words_equal_those_of_whole_texts():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    draw, whole = random.Random(10), Tokenizer.from_file(file)
+    letters = "aZéİıßŒǅΣςŉ\u0307\u0301ﬁ中あ한ЖÅ\u212a09" + ".,!?-'() \n\t\xa0" * 2
+    texts = ["ANKARA BELEDİYESİ, dün", "İ.", *("".join(draw.choices(letters, k=draw.randrange(1, 30))) for _ in range(20_000))]
+    ids = WordEncoder(file).encode([text.encode() for text in texts])
+    assert [np.frombuffer(x, "<u4").tolist() for x in ids] == [x.ids for x in whole.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_pieces_restore_every_text_and_repeat(spark, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = table(spark, [*texts, (900, "▁ ünï  日本 🎉\n\n x"), (901, "x" * 5000)])
@@ -118,6 +127,32 @@ def test_personal_data_and_redaction(spark):
     assert not got[2]["strict"] and not got[3]["strict"] and not got[4]["strict"]
 
 
+def luhn(digits):
+    return sum(int(c) if k % 2 == 0 else 2 * int(c) - 9 * (c > "4") for k, c in enumerate(reversed(digits))) % 10 == 0
+
+
+def test_personal_data_of_long_texts_match_plain_patterns(spark):
+    # Invented numbers and addresses.
+    draw = random.Random(9)
+    parts = ["+1 (555) 010-9999", "4111 1111 1111 1111", "4111-1111-1111-1112", "10.0.0.30", "10.0.0.300", "é jo.b@mail.example.org,", "1.2.3.4.5", "@x", "+123"]
+    texts = {1: " ".join(draw.choices(parts, k=60_000)), 2: "".join(draw.choices(parts, k=300)), 3: " x ".join(draw.choices(parts, k=101))}
+    rules = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m, n: True),
+             (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m, n: all(int(x) <= 255 for x in m.split("."))),
+             (r"[0-9]([\x20-]?[0-9])+", lambda m, n: 16 <= len(n) <= 19 and luhn(n)), (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m, n: 8 <= len(n) <= 15)]
+    found = find_personal_data(table(spark, texts.items()), ["text"])
+    for row in found.select("*", redact(F.col("text"), F.col("strict")).alias("clean")).collect():
+        text = texts[row["doc_id"]]
+        want = [(k, m.start(), m.end()) for k, (pattern, good) in enumerate(rules)
+                for m in re.finditer(pattern, text) if good(m[0], re.sub("[^0-9]", "", m[0]))]
+        assert [tuple(s) for s in row["strict"]] == want
+        clean, at = [], 0
+        for start, end, kind in sorted((a, b, k) for k, a, b in want):
+            if end > at:
+                clean += [text[at:start], ["[email]", "[ip]", "[card]", "[phone]"][kind]]
+                at = end
+        assert row["clean"] == "".join([*clean, text[at:]])
+
+
 def test_loose_forms_of_personal_data_are_redacted(spark):
     # Invented numbers and addresses.
     loose = ["(555) 010-9999", "1 555 010 9999", "555-010-9999", "378282246310005", "3782 822463 10005", "jo.b @ mail.example.org"]

@@ -64,7 +64,8 @@ class WordEncoder:
         known, letters, joined = self.known, set(), []
         for word in words:
             stem = word.rstrip(_PUNCTUATION)
-            if stem.isalpha() or stem.decode().isalpha():
+            # In lower case a letter can end in a combining mark, which the tokenizer joins with punctuation.
+            if stem.isalpha() or stem.decode().lower().isalpha():
                 if stem not in known:
                     letters.add(stem)
                 if len(stem) < len(word):
