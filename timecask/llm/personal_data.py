@@ -44,26 +44,58 @@ EXAMPLES = [("email", "jo.b@mail.example.org"), ("email", "a@b.io"), ("card", "4
 PLAIN_NUMBERS = ["####-##-##", "##.##.####", "####-##-## ##", "#.########", "##.##########", "### ### ###", "#.###.###.###", "####-####",
                  "#### - ####", "##.#.#.####", "###.###.###.###", "###-#-##-######-#", "########", "##########", "#############"]
 
+#: Values of an array that are added up together.
+BLOCK = 100
+
 FEATURES = ["length", "digits", "gaps", "dots", "dashes", "brackets", "at_signs", "last_group", "checksum", "host"]
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is computed once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _before(values: Column, total: Callable[[Column], Column], both: Callable[[Column, Column], Column]) -> Column:
+    """For every place of an array the total of the values before it, with `both` to join the totals of two parts.
+
+    Totals of blocks come first, so that a long array costs little more per value than a short one.
+    """
+    def block(own: Column, at: Column) -> Column:
+        return F.slice(own, at * BLOCK + 1, F.lit(BLOCK))
+
+    def scan(own: Column) -> Column:
+        places = F.sequence(F.lit(0), F.floor((F.size(own) - 1) / BLOCK).cast("int"))
+        blocks = F.transform(places, lambda at: F.struct(at.alias("at"), total(block(own, at)).alias("total")))
+        return F.flatten(_let(blocks, lambda all_blocks: F.transform(all_blocks, lambda b: _let(
+            F.struct(total(F.slice(all_blocks, F.lit(1), b["at"])["total"]).alias("base"), block(own, b["at"]).alias("own")),
+            lambda here: F.transform(here["own"], lambda _, i: both(here["base"], total(F.slice(here["own"], F.lit(1), i))))))))
+    return _let(values, lambda own: F.when(F.size(own) > 0, scan(own)).otherwise(F.array().cast("array<int>")))
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0), lambda a, b: a + b)
+
+
 def _spans(text: Column, pattern: str) -> Column:
     """Matches of a pattern as structs of start, end (code points, end exclusive), match and the characters around it."""
-    def locate(matches: Column, between: Column) -> Column:
-        none = F.array().cast("array<struct<start:int,end:int,match:string,before:string,after:string>>")
-        start = F.struct(none.alias("found"), F.lit(0).alias("at"))
-
-        def add(state: Column, i: Column) -> Column:
-            match, gap = F.get(matches, i), F.get(between, i)
-            first = state["at"] + F.length(gap)
-            last = first + F.length(match)
-            span = F.struct(first.alias("start"), last.alias("end"), match.alias("match"), F.right(gap, F.lit(1)).alias("before"),
-                            F.left(F.get(between, i + 1), F.lit(1)).alias("after"))
-            return F.struct(F.concat(state["found"], F.array(span)).alias("found"), last.alias("at"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), start, add, lambda s: s["found"])
+    def pair(found: Column) -> Column:
+        return F.transform(found["matches"], lambda match, i: F.struct(
+            F.get(found["between"], i).alias("gap"), match.alias("match"), F.left(F.get(found["between"], i + 1), F.lit(1)).alias("after")))
+
+    def locate(parts: Column) -> Column:
+        lengths = F.transform(parts, lambda p: F.length(p["gap"]) + F.length(p["match"]))
+
+        def span(starts: Column) -> Callable[[Column, Column], Column]:
+            def one(p: Column, i: Column) -> Column:
+                first = F.get(starts, i) + F.length(p["gap"])
+                return F.struct(first.alias("start"), (first + F.length(p["match"])).alias("end"), p["match"].alias("match"),
+                                F.right(p["gap"], F.lit(1)).alias("before"), p["after"].alias("after"))
+            return one
+        return _let(_before(lengths, _sum, lambda a, b: a + b), lambda starts: F.transform(parts, span(starts)))
 
     none = F.array().cast("array<struct<start:int,end:int,match:string,before:string,after:string>>")
-    return F.when(text.rlike(pattern), locate(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1))).otherwise(none)
+    found = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("matches"), F.split(text, pattern, -1).alias("between"))
+    return F.when(text.rlike(pattern), _let(_let(found, pair), locate)).otherwise(none)
 
 
 def _digits(match: Column) -> Column:
@@ -158,14 +190,27 @@ def _margin(model: GBTClassificationModel, candidate: Column) -> Column:
     return sum(parts[1:], parts[0])
 
 
-def _touches(spans: Column, candidate: Column) -> Column:
-    return F.exists(spans, lambda s: (s["start"] < candidate["end"]) & (candidate["start"] < s["end"]))
+def _free(loose: Column, strict: Column, wanted: Callable[[Column], Column]) -> Column:
+    """The wanted candidates that share no character with a strict span.
+
+    Spans of one kind never overlap. They become a row of signs, one for each character of the text, in which a candidate
+    looks up its own place.
+    """
+    def signs(kind: int) -> Column:
+        return _let(F.filter(strict, lambda s: s["kind"] == kind), lambda own: F.array_join(F.transform(own, lambda s, i: F.concat(
+            F.repeat(F.lit("-"), s["start"] - F.coalesce(F.get(own, i - 1)["end"], F.lit(0))), F.repeat(F.lit("#"), s["end"] - s["start"]))), "").cast("binary"))
+
+    def taken(marks: Column, c: Column) -> Column:
+        place = [F.contains(F.substring(marks[kind], c["start"] + 1, c["end"] - c["start"]), F.lit(b"#")) for kind in KINDS]
+        return place[0] | place[1] | place[2] | place[3]
+    marked = F.struct(*[signs(k).alias(kind) for k, kind in enumerate(KINDS)])
+    return F.when(F.size(loose) == 0, loose).otherwise(_let(marked, lambda marks: F.filter(loose, lambda c: wanted(c) & ~taken(marks, c))))
 
 
 def _judge(found: DataFrame) -> Callable[[Column], Column]:
     """Whether a candidate outside the strict spans is personal data, as a function of the candidate."""
     spark = found.sparkSession
-    if found.filter(F.exists("loose", lambda c: c["possible"] & ~_touches(F.col("strict"), c))).isEmpty():
+    if found.filter(F.size(_free(F.col("loose"), F.col("strict"), lambda c: c["possible"])) > 0).isEmpty():
         return lambda c: F.lit(False)
     known = found.select(F.explode("strict").alias("s")).select("s.kind", "s.match").orderBy(F.xxhash64("match")).limit(TRAINING_ROWS)
     known = known.union(spark.createDataFrame([(KINDS.index(kind), match) for kind, match in EXAMPLES], "kind int, match string"))
@@ -197,7 +242,7 @@ def find_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFr
     loose = F.transform(F.concat(_spans(text, LOOSE_NUMBER), _spans(text, LOOSE_ADDRESS)), _candidate)
     found = write_and_read(docs.sparkSession, docs.select("doc_id", *keep, F.concat(*strict).alias("strict"), loose.alias("loose")), "personal")
     judge = _judge(found)
-    added = F.filter("loose", lambda c: ~_touches(F.col("strict"), c) & judge(c))
+    added = _free(F.col("loose"), F.col("strict"), judge)
     added = F.transform(added, lambda c: F.struct(F.when(c["at_signs"] > 0, 0).when((c["checksum"] == 1) & (c["brackets"] == 0), 2).otherwise(3).alias("kind"),
                                                   c["start"].alias("start"), c["end"].alias("end")))
     certain = F.transform("strict", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
@@ -209,13 +254,18 @@ def redact(text: Column, spans: Column) -> Column:
     names = F.array(*[F.lit(f"[{kind}]") for kind in KINDS])
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    def add(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        covered = F.struct(F.concat(state["done"], gap, F.get(names, s["kind"])).alias("done"), s["end"].alias("at"))
-        return F.when(s["end"] <= state["at"], state).otherwise(covered)
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-    return F.when(F.size(spans) == 0, text).otherwise(
-        F.aggregate(ordered, start, add, lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text)))))
+    def cut(own: Column) -> Column:
+        # Four bytes for every character, so that each part is found at once.
+        def part(start: Column, end: Column) -> Column:
+            return F.decode(F.substring(own["text"], 4 * start + 1, F.greatest(4 * (end - start), F.lit(0))), "UTF-32")
+
+        def one(s: Column, i: Column) -> Column:
+            done = F.coalesce(F.get(own["done"], i), F.lit(0))
+            return F.when(s["end"] > done, F.concat(part(done, s["start"]), F.get(names, s["kind"]))).otherwise("")
+        return F.concat(F.array_join(F.transform(own["spans"], one), ""), part(F.array_max(own["spans"]["end"]), F.length(own["text"])))
+
+    done = _let(ordered, lambda s: F.struct(F.encode(text, "UTF-32").alias("text"), s.alias("spans"), _before(s["end"], F.array_max, F.greatest).alias("done")))
+    return F.when(F.size(spans) == 0, text).otherwise(_let(done, cut))
 
 
 def _written(spans: Column) -> Column:
