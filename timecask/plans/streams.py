@@ -1,7 +1,8 @@
 """Stream jobs over the tables of a project folder, each run to completion with availableNow.
 
 Each job reads its table as a file stream (a Kafka topic in production), writes through its
-checkpointed sink into a fresh folder under the shared folder, and returns what the sink holds.
+checkpointed sink into a run folder, and returns what the sink holds. By default that is a fresh folder under the shared
+folder; given the folder of an earlier run, a job goes on from that run's checkpoint.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from timecask.sources.online import online_rows, read_online
 from timecask.sources.topic import read_topic
 from timecask.streaming.enrich import read_enriched, start_enrich_stream
 from timecask.streaming.ingest import StorePaths, ingest, read_stream_history
+from timecask.streaming.jobs import appended_rows, read_jobs, served_rows, start_job
 from timecask.streaming.sinks import FileTransport, JsonLinesWriter, deliver_stream, start_http_push
 from timecask.streaming.state import read_latest_state, start_latest_state
-from timecask.views import PERSON
+from timecask.views import PERSON, load_views
 
 VIEW_COLUMNS = PERSON.view_columns
 DRAIN = {"availableNow": True}
@@ -41,33 +43,62 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _push(spark: SparkSession, root: str, to: str, job: str) -> tuple[str, StorePaths]:
-    run = new_run_dir(spark, job)
-    paths = StorePaths(history=f"{run}/history", online=f"{run}/online", quarantine=f"{run}/quarantine")
+def _push(spark: SparkSession, root: str, to: str, job: str, run: str | None) -> tuple[str, StorePaths]:
+    run = run or new_run_dir(spark, job)
+    paths = StorePaths(history=f"{run}/history", online=f"{run}/online", quarantine=f"{run}/quarantine", offsets=f"{run}/offsets")
     _run(ingest(_topic_stream(spark, root), PERSON, to, paths, f"{run}/checkpoint", job, trigger=DRAIN))
     return run, paths
 
 
-def stream_push_online(spark: SparkSession, root: str) -> DataFrame:
+def stream_push_online(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Stream the topic into the online table, starting from the current online rows."""
-    _, paths = _push(spark, root, "online", "stream_push_online")
+    _, paths = _push(spark, root, "online", "stream_push_online", run)
     base = online_rows(read_table(spark, root, "online_rows"), PERSON)
     return read_online(spark, paths.online, PERSON, base=base)
 
 
-def stream_push_offline(spark: SparkSession, root: str) -> DataFrame:
+def stream_push_offline(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Stream the topic into the history; returns the rows appended."""
-    _, paths = _push(spark, root, "offline", "stream_push_offline")
+    _, paths = _push(spark, root, "offline", "stream_push_offline", run)
     return read_stream_history(spark, paths.history, PERSON).select(*VIEW_COLUMNS)
 
 
-def stream_push_both(spark: SparkSession, root: str) -> DataFrame:
+def stream_push_both(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Stream the topic into both stores; returns the online table (history is written too)."""
-    _, paths = _push(spark, root, "online_and_offline", "stream_push_both")
+    _, paths = _push(spark, root, "online_and_offline", "stream_push_both", run)
     base = online_rows(read_table(spark, root, "online_rows"), PERSON)
     return read_online(spark, paths.online, PERSON, base=base)
 
 
+#: Jobs over the feed topics: what a topic's records stand for and where they go.
+FEED_JOBS = (
+    {"topic": "person-profile-updates", "push_source": "person_push", "to": "online"},
+    {"topic": "person-legacy-updates", "push_source": "legacy_push", "to": "online_and_offline"},
+    {"topic": "person-profile-backfill", "push_source": "person_push", "to": "offline"},
+)
+
+
+def stream_topics_to_stores(spark: SparkSession, root: str, run: str | None = None, settings=FEED_JOBS) -> DataFrame:
+    """Run one ingestion job per topic side by side until the backlog is drained; return what their stores hold.
+
+    Rows sent offline come from the histories of all views the jobs feed, with store `offline`; the online tables, which
+    start empty, hold the newest row per view and person, with store `online`.
+    """
+    run = run or new_run_dir(spark, "stream_topics_to_stores")
+    views = load_views(spark, table_path(root, "feature_views"))
+    feed = table_path(root, "feed_records")
+    queries = [start_job(job, read_topic(spark, feed, fmt="parquet", stream=True), views.values(), run, DRAIN)
+               for job in read_jobs(settings).values()]
+    for query in queries:
+        _run(query)
+    out = None
+    for store, rows in (("offline", appended_rows), ("online", served_rows)):
+        for view in views.values():
+            part = rows(spark, run, view).select(F.lit(store).alias("store"), F.lit(view.name).alias("view_name"), *VIEW_COLUMNS)
+            out = part if out is None else out.unionByName(part)
+    return out
+
+
 def decoded_stream(stream: DataFrame) -> DataFrame:
     """Typed view rows of the valid records of a topic stream (stateless: no deduplication).
 
@@ -78,9 +109,9 @@ def decoded_stream(stream: DataFrame) -> DataFrame:
     return explode_rows(valid, "rows", PERSON).select(*VIEW_COLUMNS)
 
 
-def stream_latest_state(spark: SparkSession, root: str) -> DataFrame:
+def stream_latest_state(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Running newest version per person over the topic stream, with no watermark."""
-    run = new_run_dir(spark, "stream_latest_state")
+    run = run or new_run_dir(spark, "stream_latest_state")
     order = PERSON.online_order()
     rows = decoded_stream(_topic_stream(spark, root))
     _run(start_latest_state(rows, PERSON.keys, order, f"{run}/state", f"{run}/checkpoint",
@@ -91,9 +122,9 @@ def stream_latest_state(spark: SparkSession, root: str) -> DataFrame:
 EVENT_ORDER = ["ts", "event_id", "event_type", "value", "props"]
 
 
-def events_stream_latest(spark: SparkSession, root: str) -> DataFrame:
+def events_stream_latest(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Running newest event per user over the events table read as a stream."""
-    run = new_run_dir(spark, "events_stream_latest")
+    run = run or new_run_dir(spark, "events_stream_latest")
     schema = read_table(spark, root, "events").schema
     stream = _file_stream(spark, root, "events", schema)
     _run(start_latest_state(stream, ["user_id"], EVENT_ORDER, f"{run}/state", f"{run}/checkpoint",
@@ -102,9 +133,9 @@ def events_stream_latest(spark: SparkSession, root: str) -> DataFrame:
         .select("event_id", "ts", "user_id", "event_type", "value", "props")
 
 
-def stream_enrich_online(spark: SparkSession, root: str) -> DataFrame:
+def stream_enrich_online(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Enrich the spine, read as a stream, with the current online features."""
-    run = new_run_dir(spark, "stream_enrich_online")
+    run = run or new_run_dir(spark, "stream_enrich_online")
     schema = read_table(spark, root, "entity_rows").schema
     stream = _file_stream(spark, root, "entity_rows", schema).select("row_id", "entity_no", "cohort")
     online = read_table(spark, root, "online_rows")
@@ -119,13 +150,13 @@ _SENT = T.StructType([
 ])
 
 
-def stream_http_push(spark: SparkSession, root: str, source: str = "person_push") -> DataFrame:
+def stream_http_push(spark: SparkSession, root: str, source: str = "person_push", run: str | None = None) -> DataFrame:
     """Forward each valid topic record as a push envelope; returns the requests sent.
 
     No endpoint is reachable from a job run here, so the transport records each request to
     files in the run folder instead of sending it; HttpTransport sends them in production.
     """
-    run = new_run_dir(spark, "stream_http_push")
+    run = run or new_run_dir(spark, "stream_http_push")
     folder = f"{run}/sent"
     _run(start_http_push(_topic_stream(spark, root), PERSON, source, lambda: FileTransport(folder),
                          f"{run}/checkpoint", "stream_http_push", quarantine=f"{run}/quarantine",
@@ -141,12 +172,12 @@ _DELIVERED = T.StructType([
 ])
 
 
-def user_sink(spark: SparkSession, root: str) -> DataFrame:
+def user_sink(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Deliver every topic record to a user-written sink configured once per task.
 
     The sink here writes JSON lines; the job returns what it received.
     """
-    run = new_run_dir(spark, "user_sink")
+    run = run or new_run_dir(spark, "user_sink")
     folder = f"{run}/delivered"
     stream = _topic_stream(spark, root).select(
         "topic", "partition", "offset", F.unix_micros("timestamp").alias("timestamp_us"),

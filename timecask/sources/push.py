@@ -15,11 +15,16 @@ STREAM_BATCH = "stream_batch"
 
 @dataclass(frozen=True)
 class StorePaths:
-    """Where pushes write: history, online table updates and quarantine."""
+    """Where pushes write: history, online table updates and quarantine.
+
+    offsets is where a stream remembers the records it has handled. Without it a record that the topic delivers again in a
+    later batch is written again.
+    """
 
     history: str | None = None
     online: str | None = None
     quarantine: str | None = None
+    offsets: str | None = None
 
 
 def push(rows: DataFrame, rejected: DataFrame | None, view: FeatureView, to: str,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from timecask.operators.retrieval import online_features
+from timecask.streaming.ingest import batch_names
 from timecask.views import FeatureView
 
 BATCH = "batch"
@@ -30,9 +31,11 @@ def start_enrich_stream(
     own folder under out, replaced on replay, and the checkpoint records finished batches, so a
     restart neither drops nor repeats rows.
     """
+    named = batch_names(checkpoint)
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         enriched = online_features(batch, online, view, features, matched_time=matched_time, prefilter=True)
-        enriched.write.mode("overwrite").parquet(f"{out}/{BATCH}={batch_id}")
+        enriched.write.mode("overwrite").parquet(f"{out}/{BATCH}={named(batch, batch_id)}")
 
     writer = (stream.writeStream.queryName(name).option("checkpointLocation", checkpoint)
               .foreachBatch(per_batch))

@@ -8,16 +8,21 @@ quarantine with their reason, valid rows go to the chosen stores:
 - online: reduced to the newest row per key and upserted into the online table (one folder per
   batch, overwritten on replay).
 
-Record redeliveries within a batch are dropped by record id (topic, partition, offset). A Kafka
-offset is unique within its partition, so a record can only come back through the replay of
-its own batch after a failure, which the per-batch folders absorb. The checkpoint keeps source
-offsets, so a restart neither loses nor repeats work. A failed write raises and fails the batch,
-and the query stops rather than skipping data.
+A record (topic, partition, offset) counts once: repeats within a batch are dropped, and with an
+offsets folder so are records that an earlier batch handled, also one of an earlier checkpoint
+over the same stores. The checkpoint keeps source offsets, so a restart neither loses nor repeats
+work. Batches are named by the query's own id, so a new checkpoint never writes over the output of
+an earlier one. A failed write raises and fails the batch, and the query stops rather than
+skipping data.
+
+One source can feed several views. Views with the same columns share one check of each record.
 """
 
 from __future__ import annotations
 
-import hashlib
+import json
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +31,35 @@ from pyspark.sql.streaming import StreamingQuery
 from timecask.functions.payloads import check_values, explode_rows
 from timecask.sources.history import EVENT_DATE
 from timecask.sources.push import STREAM_BATCH, StorePaths, push
+from timecask.sources.records import read_text
 from timecask.sources.topic import RECORD_ID
+from timecask.streaming.delivered import mark_delivered, not_delivered
 from timecask.views import FeatureView
 
-__all__ = ["StorePaths", "check_batch", "decode_batch", "ingest", "push", "read_stream_history"]
+__all__ = ["Route", "StorePaths", "batch_names", "check_batch", "decode_batch", "ingest", "ingest_routes", "push", "read_stream_history"]
+
+
+@dataclass(frozen=True)
+class Route:
+    """A view that a stream feeds, the direction of its rows and its stores."""
+
+    view: FeatureView
+    to: str
+    paths: StorePaths
+
+
+def batch_names(checkpoint: str) -> Callable[[DataFrame, int], str]:
+    """Names for the batches of the query with this checkpoint: its own id and the batch number.
+
+    Batch numbers start anew with every checkpoint, also with a new one at the same path; the id in it does not repeat.
+    """
+    known: list[str] = []
+
+    def name(batch: DataFrame, batch_id: int) -> str:
+        if not known:
+            known.append(json.loads(read_text(batch.sparkSession, f"{checkpoint}/metadata"))["id"].replace("-", ""))
+        return f"{known[0]}-{batch_id}"
+    return name
 
 
 def check_batch(records: DataFrame, view: FeatureView) -> DataFrame:
@@ -46,36 +76,49 @@ def decode_batch(records: DataFrame, view: FeatureView) -> tuple[DataFrame, Data
     return rows, rejected
 
 
-def ingest(
+def _apply(records: DataFrame, routes: list[Route], quarantine: str | None, name: str) -> None:
+    """Check the records once for all views with the same columns, and write what each view is to get."""
+    by_columns: dict[tuple, list[Route]] = {}
+    for route in routes:
+        by_columns.setdefault(tuple((n, t.simpleString()) for n, t in route.view.column_types()), []).append(route)
+    for group in by_columns.values():
+        view = group[0].view
+        # Several stores read one micro-batch, which the source's limits bound, so keeping it for the batch is safe.
+        checked = check_batch(records, view).drop("value").persist()
+        try:
+            rejected = checked.where(F.col("reason").isNotNull()).select(*RECORD_ID, "timestamp", "reason")
+            if quarantine:
+                rejected.write.mode("overwrite").parquet(f"{quarantine}/{STREAM_BATCH}={name}-{group[0].view.name}")
+            valid = checked.where(F.col("reason").isNull()).drop("reason", "n_rows")
+            rows = explode_rows(valid, "rows", view).select(*RECORD_ID, "pos", *view.view_columns)
+            for route in group:
+                push(rows, None, route.view, route.to, route.paths, name)
+        finally:
+            checked.unpersist()
+
+
+def ingest_routes(
     stream: DataFrame,
-    view: FeatureView,
-    to: str,
-    paths: StorePaths,
+    routes: list[Route],
     checkpoint: str,
     name: str,
+    quarantine: str | None = None,
+    offsets: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start a named query pushing every valid topic row to the chosen stores.
+    """Start a named query that pushes every valid topic row to the stores of each route.
 
-    stream has the topic record columns (key, value, topic, partition, offset, timestamp).
-    trigger is passed to DataStreamWriter.trigger, e.g. {"availableNow": True} to drain the
-    backlog and stop, or {"processingTime": "10 seconds"}.
+    stream has the topic record columns (key, value, topic, partition, offset, timestamp). trigger is passed to
+    DataStreamWriter.trigger, e.g. {"availableNow": True} to drain the backlog and stop, or {"processingTime": "10 seconds"}.
     """
-    # Batch numbers start anew with every checkpoint, so a batch is named by both.
-    run = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+    named = batch_names(checkpoint)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        # One micro-batch feeds the quarantine and one or two stores: check it once. A batch is
-        # bounded by the source's per-trigger limits, so keeping it for the batch is safe.
-        checked = check_batch(batch, view).drop("value").persist()
-        try:
-            rejected = checked.where(F.col("reason").isNotNull()).select(*RECORD_ID, "timestamp", "reason")
-            valid = checked.where(F.col("reason").isNull()).drop("reason", "n_rows")
-            keep = [*RECORD_ID, "pos", *view.view_columns]
-            rows = explode_rows(valid, "rows", view).select(*keep)
-            push(rows, rejected, view, to, paths, f"{name}-{run}-{batch_id}")
-        finally:
-            checked.unpersist()
+        own = f"{name}-{named(batch, batch_id)}"
+        records = not_delivered(batch, offsets, own) if offsets else batch
+        _apply(records, routes, quarantine, own)
+        if offsets:
+            mark_delivered(batch, offsets, own)
 
     writer = (stream.writeStream.queryName(name)
               .option("checkpointLocation", checkpoint)
@@ -85,6 +128,19 @@ def ingest(
     return writer.start()
 
 
+def ingest(
+    stream: DataFrame,
+    view: FeatureView,
+    to: str,
+    paths: StorePaths,
+    checkpoint: str,
+    name: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start a named query pushing every valid topic row to the chosen stores of one view."""
+    return ingest_routes(stream, [Route(view, to, paths)], checkpoint, name, paths.quarantine, paths.offsets, trigger)
+
+
 def read_stream_history(spark, path: str, view: FeatureView) -> DataFrame:
     """History rows a stream appended (view columns, record id and position)."""
     df = spark.read.parquet(path)

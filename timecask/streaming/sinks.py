@@ -9,32 +9,36 @@ opened once per task, not per record.
 
 from __future__ import annotations
 
+import http.client
 import json
-import os
 import uuid
 from collections.abc import Callable, Iterable
 from typing import Protocol
+from urllib.parse import urlsplit
 
+import pyarrow.fs as fs
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from timecask.functions.payloads import wrap_envelope
-from timecask.streaming.ingest import check_batch
+from timecask.streaming.ingest import batch_names, check_batch
 from timecask.views import FeatureView
 
 
 class SinkWriter(Protocol):
-    def open(self, partition_id: int, epoch_id: int) -> bool: ...
+    def open(self, partition_id: int, epoch_id: int | str) -> bool: ...
 
     def process(self, row: Row) -> None: ...
 
     def close(self, error: BaseException | None) -> None: ...
 
 
-def deliver(df: DataFrame, make_writer: Callable[[], SinkWriter], epoch_id: int = 0) -> None:
+def deliver(df: DataFrame, make_writer: Callable[[], SinkWriter], epoch_id: int | str = 0) -> None:
     """Hand every row of a batch DataFrame to a writer created once per task.
 
+    epoch_id tells the writer which batch it serves: a repeated batch has the same one, and no other batch has it.
+
     An exception raised by the writer fails the task, and so the job (after Spark's retries).
     """
     def run(rows: Iterable[Row]) -> None:
@@ -59,8 +63,9 @@ def deliver(df: DataFrame, make_writer: Callable[[], SinkWriter], epoch_id: int
 def deliver_stream(stream: DataFrame, make_writer: Callable[[], SinkWriter], checkpoint: str,
                    name: str, trigger: dict | None = None) -> StreamingQuery:
     """Hand every row of a stream to a writer created once per task and epoch."""
+    named = batch_names(checkpoint)
     writer = (stream.writeStream.queryName(name).option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, epoch: deliver(batch, make_writer, epoch)))
+              .foreachBatch(lambda batch, epoch: deliver(batch, make_writer, named(batch, epoch))))
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
@@ -69,32 +74,36 @@ def deliver_stream(stream: DataFrame, make_writer: Callable[[], SinkWriter], che
 class JsonLinesWriter:
     """A sink writing each row as a JSON line to one file per task and epoch under a folder.
 
-    The file name is fixed by (epoch, partition), so a retried task or replayed epoch replaces
-    its own file instead of adding another.
+    The folder is a path or a URI of any file system that Arrow knows (file, hdfs, s3, gs). The file name is fixed by
+    (epoch, partition), so a retried task or replayed epoch replaces its own file instead of adding another; a file
+    appears under its name once it is complete.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
-        self._fh = None
-        self._path = None
-
-    def open(self, partition_id: int, epoch_id: int) -> bool:
-        os.makedirs(self.folder, exist_ok=True)
-        self._path = os.path.join(self.folder, f"epoch-{epoch_id}-part-{partition_id:05d}.jsonl")
-        self._tmp = f"{self._path}.{uuid.uuid4().hex}.tmp"
-        self._fh = open(self._tmp, "w", encoding="utf-8")
+        self._out = None
+
+    def open(self, partition_id: int, epoch_id: int | str) -> bool:
+        if "://" in self.folder:
+            self._files, folder = fs.FileSystem.from_uri(self.folder)
+        else:
+            self._files, folder = fs.LocalFileSystem(), self.folder.removeprefix("file:")
+        self._files.create_dir(folder, recursive=True)
+        self._path = f"{folder}/epoch-{epoch_id}-part-{partition_id:05d}.jsonl"
+        self._draft = f"{folder}/_{uuid.uuid4().hex}.draft"
+        self._out = self._files.open_output_stream(self._draft)
         return True
 
     def process(self, row: Row) -> None:
-        self._fh.write(json.dumps(row.asDict(recursive=True), default=str, ensure_ascii=False) + "\n")
+        self._out.write((json.dumps(row.asDict(recursive=True), default=str, ensure_ascii=False) + "\n").encode())
 
     def close(self, error: BaseException | None) -> None:
-        if self._fh is not None:
-            self._fh.close()
+        if self._out is not None:
+            self._out.close()
             if error is None:
-                os.replace(self._tmp, self._path)
+                self._files.move(self._draft, self._path)
             else:
-                os.remove(self._tmp)
+                self._files.delete_file(self._draft)
 
 
 # HTTP push -----------------------------------------------------------------------------------
@@ -107,28 +116,29 @@ class HttpTransport:
     """POST each body to a URL over one kept-alive connection per task; returns status codes."""
 
     def __init__(self, url: str, timeout: float = 30.0, headers: dict[str, str] | None = None):
-        self.url = url
+        self.url = urlsplit(url)
         self.timeout = timeout
         self.headers = {"Content-Type": "application/json", **(headers or {})}
+        self._connection: http.client.HTTPConnection | None = None
 
     def __call__(self, rows: list[Row]) -> list[int]:
-        import http.client
-        from urllib.parse import urlsplit
-        u = urlsplit(self.url)
-        conn_cls = http.client.HTTPSConnection if u.scheme == "https" else http.client.HTTPConnection
-        conn = conn_cls(u.hostname, u.port, timeout=self.timeout)
-        path = u.path or "/"
+        if self._connection is None:
+            kind = http.client.HTTPSConnection if self.url.scheme == "https" else http.client.HTTPConnection
+            self._connection = kind(self.url.hostname, self.url.port, timeout=self.timeout)
+        path = (self.url.path or "/") + (f"?{self.url.query}" if self.url.query else "")
         statuses = []
-        try:
-            for row in rows:
-                conn.request("POST", path, body=row["body"].encode("utf-8"), headers=self.headers)
-                resp = conn.getresponse()
-                resp.read()
-                statuses.append(resp.status)
-        finally:
-            conn.close()
+        for row in rows:
+            self._connection.request("POST", path, body=row["body"].encode("utf-8"), headers=self.headers)
+            response = self._connection.getresponse()
+            response.read()
+            statuses.append(response.status)
         return statuses
 
+    def close(self, error: BaseException | None) -> None:
+        if self._connection is not None:
+            self._connection.close()
+            self._connection = None
+
 
 class PushWriter:
     """Sink writer sending envelope bodies through a transport and checking every status.
@@ -142,7 +152,7 @@ class PushWriter:
         self.batch_size = batch_size
         self._pending: list[Row] = []
 
-    def open(self, partition_id: int, epoch_id: int) -> bool:
+    def open(self, partition_id: int, epoch_id: int | str) -> bool:
         self._pending = []
         opener = getattr(self.transport, "open", None)
         if opener:
@@ -201,13 +211,16 @@ def start_http_push(
     make_transport). Invalid records go to the quarantine folder of their batch. Delivery is at
     least once: a replayed batch sends its envelopes again.
     """
+    named = batch_names(checkpoint)
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        own = named(batch, batch_id)
         checked = check_batch(batch, view).persist()
         try:
             bodies, rejected = envelopes_of(checked, source, to)
             if quarantine:
-                rejected.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-            deliver(bodies, lambda: PushWriter(make_transport()), batch_id)
+                rejected.write.mode("overwrite").parquet(f"{quarantine}/batch={own}")
+            deliver(bodies, lambda: PushWriter(make_transport()), own)
         finally:
             checked.unpersist()
 
@@ -228,7 +241,7 @@ class FileTransport:
     def __init__(self, folder: str):
         self.writer = JsonLinesWriter(folder)
 
-    def open(self, partition_id: int, epoch_id: int) -> None:
+    def open(self, partition_id: int, epoch_id: int | str) -> None:
         self.writer.open(partition_id, epoch_id)
 
     def __call__(self, rows: list[Row]) -> list[int]:

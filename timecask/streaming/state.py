@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from timecask.operators.latest import latest_per_key, version_struct
+from timecask.streaming.ingest import batch_names
 
 _W = "__winner"
 
@@ -39,8 +40,10 @@ def start_latest_state(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start a named query that keeps the running newest row per key and writes its updates."""
+    named = batch_names(checkpoint)
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out}/batch={named(batch, batch_id)}")
 
     writer = (running_latest(stream, keys, order).writeStream.queryName(name)
               .outputMode("update")
