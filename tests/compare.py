@@ -11,7 +11,8 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["person_history", "topic_records", "push_requests", "feature_requests", "entity_rows",
-          "online_rows", "feature_views", "events", "orders", "customer"]
+          "online_rows", "feature_views", "events", "orders", "customer", "lineitem", "person_legacy", "feed_records",
+          "entity_time_rows"]
 
 
 def duck(root: str, sql: str) -> pd.DataFrame:

@@ -7,12 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from timecask.functions.times import epoch_seconds
+from timecask.functions.times import epoch_seconds, utc_date
 from timecask.operators.latest import latest_per_key as newest_per_key
 from timecask.operators.latest import winners_at
 from timecask.operators.versions import snapshot_at, version_intervals as intervals
 from timecask.plans.tables import new_run_dir, read_table
-from timecask.sources.history import EVENT_DATE, load_history
+from timecask.sources.history import EVENT_DATE, compact_history, load_history, read_history
 from timecask.functions.times import ts_lit
 from timecask.views import PERSON
 
@@ -65,8 +65,25 @@ def history_load(spark: SparkSession, root: str) -> DataFrame:
     """
     run = new_run_dir(spark, "history_load")
     load_history(_history(spark, root), PERSON, f"{run}/history", f"{run}/quarantine")
-    written = spark.read.parquet(f"{run}/history")
-    return written.select(*HISTORY_COLUMNS, F.col(EVENT_DATE).cast("date").alias(EVENT_DATE))
+    return read_history(spark, f"{run}/history").select(*HISTORY_COLUMNS, EVENT_DATE)
+
+
+HISTORY_COMPACTION_SQL = HISTORY_LOAD_SQL
+
+
+def history_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Load the history year by year, as it arrived, then rewrite the store with few files; return the rewritten rows.
+
+    Late rows spread an event date over the files of several loads; afterwards each date has one file, and more only
+    where it is too large for one.
+    """
+    run = new_run_dir(spark, "history_compaction")
+    history = _history(spark, root)
+    year = F.year(utc_date("created_at"))
+    for (loaded,) in history.select(year.alias("year")).distinct().sort("year").collect():  # one row per calendar year
+        load_history(history.where(year.eqNullSafe(F.lit(loaded))), PERSON, f"{run}/history", f"{run}/quarantine", load=str(loaded))
+    compact_history(spark, f"{run}/history", PERSON)
+    return read_history(spark, f"{run}/history").select(*HISTORY_COLUMNS, EVENT_DATE)
 
 
 KEY_VERSION_COUNTS_SQL = """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from timecask.plans.tables import new_run_dir, read_table, table_path, write_and
 from timecask.plans.topic import decoded_rows, topic_records
 from timecask.sources.online import compact_online, online_rows, upsert_online
 from timecask.sources.topic import write_topic
-from timecask.views import PERSON, load_views
+from timecask.views import PERSON, conform, load_views
 
 VIEW_COLUMNS = PERSON.view_columns
 FEATURES = PERSON.feature_names
@@ -93,6 +93,41 @@ def materialize_new_loads(spark: SparkSession, root: str, start: str = LOADS_STA
     return write_and_read(spark, out, "materialize_new_loads")
 
 
+VIEWS_START, VIEWS_END = "2020-01-01 18:00:00", "2023-01-01 12:00:00"
+
+
+def _view_table_sql(view: str, history: str, current: str) -> str:
+    return f"""
+SELECT '{view}' AS view_name, {_COLS_SQL} FROM (
+  SELECT {_COLS_SQL} FROM (
+    SELECT * FROM {history} WHERE entity_no IS NOT NULL AND sys_eff_from >= TIMESTAMPTZ '{VIEWS_START}+00'
+       AND sys_eff_from < TIMESTAMPTZ '{VIEWS_END}+00'
+    QUALIFY row_number() OVER (PARTITION BY entity_no ORDER BY {HISTORY_ORDER_SQL}) = 1)
+  {current}
+) QUALIFY row_number() OVER (PARTITION BY entity_no ORDER BY {ONLINE_ORDER_SQL}) = 1"""
+
+
+MATERIALIZE_ONLINE_VIEWS_SQL = (_view_table_sql("person", "person_history", f"UNION ALL SELECT {_COLS_SQL} FROM online_rows")
+                                + " UNION ALL " + _view_table_sql("person_legacy", "person_legacy", ""))
+
+
+def materialize_online_views(spark: SparkSession, root: str, start: str = VIEWS_START, end: str = VIEWS_END) -> DataFrame:
+    """Load [start, end) of history into the online table of every view that is served online, each from its own history.
+
+    View person starts from the current online rows, the others from nothing. Each table is written to a new location.
+    """
+    out = None
+    for view in load_views(spark, table_path(root, "feature_views")).values():
+        if not view.online:
+            continue
+        history = conform(read_table(spark, root, view.history_table), view, [view.load_time])
+        current = online_rows(read_table(spark, root, "online_rows"), view) if view.name == PERSON.name else spark.createDataFrame([], view.schema())
+        table = write_and_read(spark, materialize(history, current, view, start, end), "materialize_online_views")
+        table = table.select(F.lit(view.name).alias("view_name"), *VIEW_COLUMNS)
+        out = table if out is None else out.unionByName(table)
+    return out
+
+
 ONLINE_ENRICHMENT_SQL = """
 SELECT r.row_id, r.entity_no, r.cohort, o.title, o.firstname, o.surname, o.date_of_birth, o.sys_eff_to,
        o.sys_eff_from AS feature_ts
@@ -120,10 +155,11 @@ WHERE sys_eff_from < TIMESTAMPTZ '{STALENESS_NOW}+00' - INTERVAL 86400 SECOND
 def online_staleness(spark: SparkSession, root: str, now: str = STALENESS_NOW) -> DataFrame:
     """Online values older than the person view's TTL at `now`, or later than now."""
     views = load_views(spark, table_path(root, "feature_views"))
-    ttl = views[PERSON.name].ttl or timedelta(0)
+    ttl = views[PERSON.name].ttl
     online = read_table(spark, root, "online_rows")
-    stale = (F.col("sys_eff_from") < ts_lit(now) - seconds_interval(ttl.total_seconds())) | \
-        (F.col("sys_eff_from") > ts_lit(now))
+    stale = F.col("sys_eff_from") > ts_lit(now)
+    if ttl is not None:  # values of a view without a TTL do not grow stale
+        stale = stale | (F.col("sys_eff_from") < ts_lit(now) - seconds_interval(ttl.total_seconds()))
     return online.where(stale).select("entity_no", "sys_eff_from", age_days(now, "sys_eff_from").alias("age_days"))
 
 

@@ -7,11 +7,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timecask.functions.times import utc_date
+from timecask.functions.times import ts_lit, utc_date
 from timecask.operators.asof import asof_join
+from timecask.operators.latest import latest_per_key
+from timecask.operators.references import historical_by_reference, online_by_reference
+from timecask.operators.refresh import changed_rows, touched_rows
 from timecask.operators.retrieval import historical_features, training_set
 from timecask.plans.push import TO_OFFLINE, checked_push_requests, routed_rows
-from timecask.plans.tables import read_table, table_path
+from timecask.plans.tables import read_table, table_path, write_and_read
 from timecask.views import PERSON, load_views
 
 FEATURES = PERSON.feature_names
@@ -164,3 +167,104 @@ def historical_training_set_with_pushes(spark: SparkSession, root: str) -> DataF
     spine = read_table(spark, root, "entity_rows").select("row_id", "entity_no", "sys_eff_from")
     out = historical_features(spine, history, PERSON, matched_time="feature_ts")
     return out.select("row_id", *FEATURES, "feature_ts")
+
+
+TRAINING_SET_MULTI_REQUEST_TIMES_SQL = """
+WITH r AS (
+  SELECT row_id, entity_no, unnest(request_times) AS at, unnest(range(len(request_times))) AS pos FROM entity_time_rows
+),
+m AS (
+  SELECT r.row_id, r.pos, p.title, p.firstname, p.surname, p.date_of_birth, p.sys_eff_to, p.sys_eff_from,
+         row_number() OVER (PARTITION BY r.row_id, r.pos ORDER BY """ + _ORDER_SQL + """) AS rn
+  FROM r JOIN person_history p ON p.entity_no = r.entity_no AND p.sys_eff_from BETWEEN r.at - INTERVAL 1 DAY AND r.at
+)
+SELECT r.row_id, CAST(r.pos AS INTEGER) AS pos, r.entity_no, r.at, m.title, m.firstname, m.surname, m.date_of_birth, m.sys_eff_to,
+       m.sys_eff_from AS feature_ts
+FROM r LEFT JOIN m ON m.row_id = r.row_id AND m.pos = r.pos AND m.rn = 1
+"""
+
+
+def training_set_multi_request_times(spark: SparkSession, root: str) -> DataFrame:
+    """The person's features as of every time that a row lists, within the one-day TTL."""
+    rows = read_table(spark, root, "entity_time_rows")
+    spine = rows.select("row_id", "entity_no", F.posexplode("request_times").alias("pos", "at"))
+    out = historical_features(spine, read_table(spark, root, "person_history"), PERSON, entity_time="at", matched_time="feature_ts")
+    return out.select("row_id", "pos", "entity_no", "at", *FEATURES, "feature_ts")
+
+
+SET_BUILT = "2023-01-02 12:00:00"
+
+
+def _answers_sql(where: str) -> str:
+    return f"""
+  SELECT r.row_id, p.title, p.firstname, p.surname, p.date_of_birth, p.sys_eff_to, p.sys_eff_from,
+         row_number() OVER (PARTITION BY r.row_id ORDER BY {_ORDER_SQL}) AS rn
+  FROM entity_rows r JOIN person_history p ON p.entity_no = r.entity_no
+   AND p.sys_eff_from BETWEEN r.sys_eff_from - INTERVAL 1 DAY AND r.sys_eff_from
+  WHERE r.sys_eff_from < TIMESTAMPTZ '{SET_BUILT}+00' AND {where}
+  QUALIFY rn = 1"""
+
+
+TRAINING_SET_REFRESH_SQL = f"""
+WITH old AS ({_answers_sql(f"p.created_at < TIMESTAMPTZ '{SET_BUILT}+00'")}),
+new AS ({_answers_sql("true")})
+SELECT new.row_id, new.title, new.firstname, new.surname, new.date_of_birth, new.sys_eff_to, new.sys_eff_from AS feature_ts,
+       old.sys_eff_from AS old_feature_ts
+FROM new LEFT JOIN old USING (row_id)
+WHERE (new.title, new.firstname, new.surname, new.date_of_birth, new.sys_eff_to, new.sys_eff_from)
+  IS DISTINCT FROM (old.title, old.firstname, old.surname, old.date_of_birth, old.sys_eff_to, old.sys_eff_from)
+"""
+
+
+def training_set_refresh(spark: SparkSession, root: str, built: str = SET_BUILT) -> DataFrame:
+    """Rows of the training set built at `built` whose features have changed through later loads, with the new values.
+
+    Replacing these rows in the old set gives what building it anew would, at the cost of the rows that late history touches.
+    """
+    spine = read_table(spark, root, "entity_rows").select("row_id", "entity_no", F.col("sys_eff_from").alias("at"))
+    history = read_table(spark, root, "person_history")
+    touched = touched_rows(spine.where(F.col("at") < ts_lit(built)), history, PERSON, "at", built)
+    changed = changed_rows(write_and_read(spark, touched, "training_set_refresh"), history, PERSON, "at", built)
+    return changed.select("row_id", *[f"late.{f}" for f in FEATURES], F.col("late.sys_eff_from").alias("feature_ts"),
+                          F.col("old.sys_eff_from").alias("old_feature_ts"))
+
+
+REFERENCES = ("person:title", "person:surname", "person_legacy:surname")
+
+
+def _newest_sql(table: str, until: str) -> str:
+    return f"""
+  SELECT r.row_id, p.title, p.surname FROM entity_rows r JOIN {table} p ON p.entity_no = r.entity_no
+  WHERE p.sys_eff_from IS NOT NULL {until}
+  QUALIFY row_number() OVER (PARTITION BY r.row_id ORDER BY {_ORDER_SQL}) = 1"""
+
+
+_WITHIN_SQL = "AND p.sys_eff_from BETWEEN r.sys_eff_from - INTERVAL 1 DAY AND r.sys_eff_from"
+FEATURES_BY_REFERENCE_SQL = f"""
+WITH hp AS ({_newest_sql("person_history", _WITHIN_SQL)}), hl AS ({_newest_sql("person_legacy", _WITHIN_SQL)}),
+ol AS ({_newest_sql("person_legacy", "")})
+SELECT r.row_id, hp.title AS historical__person__title, hp.surname AS historical__person__surname,
+       hl.surname AS historical__person_legacy__surname, o.title AS online__person__title, o.surname AS online__person__surname,
+       ol.surname AS online__person_legacy__surname
+FROM entity_rows r LEFT JOIN hp USING (row_id) LEFT JOIN hl USING (row_id) LEFT JOIN ol USING (row_id)
+LEFT JOIN online_rows o ON o.entity_no = r.entity_no
+"""
+
+
+def features_by_reference(spark: SparkSession, root: str, references: tuple[str, ...] = REFERENCES) -> DataFrame:
+    """Historical and current values of features named as view:feature, for the same keys.
+
+    Each view has its own history and TTL by the registry. View person has its online table; the others' holds the newest row per
+    key of their history.
+    """
+    views = load_views(spark, table_path(root, "feature_views"))
+    used = {reference.partition(":")[0] for reference in references} & set(views)
+    histories = {views[v].history_table: read_table(spark, root, views[v].history_table) for v in used}
+    tables = {v: read_table(spark, root, "online_rows") if v == PERSON.name else
+              latest_per_key(histories[views[v].history_table], views[v].keys, views[v].history_order()) for v in used}
+    spine = read_table(spark, root, "entity_rows").select("row_id", "entity_no", "sys_eff_from")
+    past = historical_by_reference(spine, references, views, histories, "sys_eff_from")
+    names = [reference.replace(":", "__") for reference in references]
+    past = past.select("row_id", "entity_no", *[F.col(n).alias(f"historical__{n}") for n in names])
+    now = online_by_reference(past, references, views, tables)
+    return now.select("row_id", *[f"historical__{n}" for n in names], *[F.col(n).alias(f"online__{n}") for n in names])

@@ -5,7 +5,8 @@ row per key, under its own batch folder; readers reduce the base table and all b
 newest row per key. Because the reduction ignores order and repeats, replaying a batch (the same
 batch id overwrites its own folder) or applying batches out of order gives the same table.
 `compact_online` writes the reduced table to a new location, which becomes the next base; a
-table being read is never overwritten.
+table being read is never overwritten. A record names that base and the batches it holds, so readers
+take it and only the batches since.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from timecask.operators.latest import latest_per_key, merge_latest
+from timecask.sources.records import add_record, folder_names, last_record
 from timecask.views import FeatureView
 
 UPDATES = "updates"
@@ -37,15 +39,12 @@ def upsert_online(updates: DataFrame, view: FeatureView, path: str, batch_id: st
     reduced.write.mode("overwrite").parquet(f"{path}/{UPDATES}/batch={batch_id}")
 
 
-def read_online(spark: SparkSession, path: str, view: FeatureView,
-                base: DataFrame | None = None) -> DataFrame:
-    """The current online table: base rows and every upserted batch, newest row per key."""
-    cols = view.view_columns
-    parts = []
-    if base is not None:
-        parts.append(online_rows(base, view))
-    if path_exists(spark, f"{path}/{UPDATES}"):
-        parts.append(spark.read.parquet(f"{path}/{UPDATES}").select(*cols))
+def _current(spark: SparkSession, path: str, view: FeatureView, base: DataFrame | None, record: dict, batches: list[str]) -> DataFrame:
+    parts = [] if base is None else [online_rows(base, view)]
+    if record:
+        parts.append(online_rows(spark.read.parquet(record["base"]), view))
+    if batches:
+        parts.append(online_rows(spark.read.parquet(*[f"{path}/{UPDATES}/{batch}" for batch in batches]), view))
     if not parts:
         return spark.createDataFrame([], view.schema())
     current = parts[0]
@@ -54,10 +53,25 @@ def read_online(spark: SparkSession, path: str, view: FeatureView,
     return latest_per_key(current, view.keys, view.online_order())
 
 
+def read_online(spark: SparkSession, path: str, view: FeatureView,
+                base: DataFrame | None = None) -> DataFrame:
+    """The current online table: base rows and every batch upserted since the last compaction, newest row per key."""
+    _, record = last_record(spark, path)
+    batches = sorted(set(folder_names(spark, f"{path}/{UPDATES}")) - set(record.get("batches", [])))
+    return _current(spark, path, view, base, record, batches)
+
+
 def compact_online(spark: SparkSession, path: str, view: FeatureView, out_path: str,
                    base: DataFrame | None = None) -> DataFrame:
-    """Write the current online table to a new location and return it read from there."""
-    read_online(spark, path, view, base).write.mode("errorifexists").parquet(out_path)
+    """Write the current online table to a new location and return it read from there.
+
+    The batches it holds are retired: later readers take the new table in their place. Batches that arrive meanwhile stay.
+    """
+    number, record = last_record(spark, path)
+    held = folder_names(spark, f"{path}/{UPDATES}")
+    batches = sorted(set(held) - set(record.get("batches", [])))
+    _current(spark, path, view, base, record, batches).write.mode("errorifexists").parquet(out_path)
+    add_record(spark, path, number, {"base": out_path, "batches": sorted(held)})
     return spark.read.parquet(out_path)
 
 

@@ -36,6 +36,12 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return int(files.getContentSummary(where).getLength())
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a path; none if it does not exist."""
+    files, where = _on_file_system(spark, path)
+    return [status.getPath().getName() for status in files.listStatus(where) if status.isDirectory()] if files.exists(where) else []
+
+
 def last_record(spark: SparkSession, path: str) -> tuple[int, dict]:
     """Number and content of a table's newest record; 0 and nothing for a new table."""
     files, where = _on_file_system(spark, f"{path}/{RECORDS}")

@@ -89,6 +89,13 @@ class FeatureView:
         """Version order in the online store: event time, then the features."""
         return [self.timestamp_field, *self.feature_names]
 
+    @property
+    def history_table(self) -> str:
+        """Name of the table that holds the view's history: the file name of its batch path without the ending."""
+        if not self.batch_path:
+            raise ValueError(f"view {self.name!r} has no history")
+        return self.batch_path.rstrip("/").rsplit("/", 1)[-1].removesuffix(".parquet")
+
     def with_ttl(self, ttl: timedelta | None) -> "FeatureView":
         return replace(self, ttl=ttl)
 
