@@ -40,12 +40,8 @@ def check_object(obj) -> tuple[str | None, int | None]:
 
 
 def parse_text(text: str):
-    def no_dupes(pairs):
-        keys = [k for k, _ in pairs]
-        if len(keys) != len(set(keys)):
-            raise ValueError("duplicate key")
-        return dict(pairs)
-    return json.loads(text, object_pairs_hook=no_dupes)
+    """Of a repeated member the last value counts."""
+    return json.loads(text)
 
 
 def check_value(value: bytes | None) -> tuple[str | None, int | None]:

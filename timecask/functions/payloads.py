@@ -15,7 +15,11 @@ Reasons, in the order they are checked:
   uneven_lists      the lists differ in length
   wrong_type        an element is neither null nor of the column's type
   null_key_or_time  some row has a null key or event time
-Members that are not view columns are ignored.
+Members that are not view columns are ignored. Where a member is repeated its last value counts, as JSON readers usually
+have it; Spark does so only with the session option spark.sql.variant.allowDuplicateKeys, which the checks set.
+
+Endpoints that build a table from a payload repeat a single value down its column. With repeat_single the check does the
+same, as long as another column is a list.
 """
 
 from __future__ import annotations
@@ -54,6 +58,11 @@ _EXTRACT: dict[type, str] = {
 }
 
 
+def accept_repeated_members(df: DataFrame) -> None:
+    """Let JSON objects repeat a member in this session; there is no such setting for a single expression."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_any(text: Column) -> Column:
     """VARIANT of a JSON text, or null when the text is not exactly one JSON value.
 
@@ -85,6 +94,22 @@ def _elem_type_ok(schema: Column, accepted: tuple[str, ...]) -> Column:
     return ok
 
 
+def _repeated(staged: DataFrame, keep: list[str], cols: list[tuple[str, T.DataType]]) -> DataFrame:
+    """Put a list in place of each single value, as long as the longest list."""
+    length = F.greatest(*[F.when(F.startswith(F.col(f"__s_{n}"), F.lit("ARRAY<")), F.col(f"__z_{n}")) for n, _ in cols])
+    staged = staged.withColumn("__n", length)
+    out = [F.col(c) for c in keep]
+    for n, t in cols:
+        kind = F.col(f"__s_{n}")
+        single = (kind.isin("STRING", "BIGINT", "DOUBLE", "FLOAT", "VOID") | F.startswith(kind, F.lit("DECIMAL("))) & F.col("__n").isNotNull()
+        value = F.try_variant_get(F.col(f"__m_{n}"), "$", _EXTRACT[type(t)])
+        lists = F.when(F.col("__n") == 0, F.lit("ARRAY<VOID>")).otherwise(F.concat(F.lit("ARRAY<"), kind, F.lit(">")))
+        out += [F.when(single, lists).otherwise(kind).alias(f"__s_{n}"),
+                F.when(single, F.col("__n")).otherwise(F.col(f"__z_{n}")).alias(f"__z_{n}"),
+                F.when(single, F.array_repeat(value, F.col("__n"))).otherwise(F.col(f"__a_{n}")).alias(f"__a_{n}")]
+    return staged.select(*out)
+
+
 def check_payloads(
     df: DataFrame,
     obj: str,
@@ -94,6 +119,7 @@ def check_payloads(
     n_rows: str = "n_rows",
     rows: str | None = "rows",
     rows_with_null_keys: bool = False,
+    repeat_single: bool = False,
 ) -> DataFrame:
     """Add the check of the payload in column `obj` (a VARIANT object, null when not one).
 
@@ -101,8 +127,10 @@ def check_payloads(
     empty_value). Adds `reason` (null when valid), `n_rows` (list length of a valid payload) and
     `rows` (array of typed view rows, times as TIMESTAMP, for valid payloads, and with
     rows_with_null_keys also for those whose only fault is a null key or time; rows=None skips
-    them). The work is staged in projections so each member is extracted once per record.
+    them). repeat_single takes a text, a number or null in place of a list as that value in every row, if some column is a
+    list. The work is staged in projections so each member is extracted once per record.
     """
+    accept_repeated_members(df)
     cols = view.column_types()
     keep = df.columns
     m = {n: f"__m_{n}" for n, _ in cols}
@@ -113,7 +141,10 @@ def check_payloads(
         *[F.schema_of_variant(F.col(m[n])).alias(f"__s_{n}") for n, _ in cols],
         *[F.size(F.try_variant_get(F.col(m[n]), "$", "array<variant>")).alias(f"__z_{n}") for n, _ in cols],
         *[F.try_variant_get(F.col(m[n]), "$", f"array<{_EXTRACT[type(t)]}>").alias(a[n]) for n, t in cols],
+        *([F.col(c) for c in m.values()] if repeat_single else []),
     )
+    if repeat_single:
+        staged = _repeated(staged, keep, cols)
     missing = F.lit(False)
     not_list = F.lit(False)
     wrong = F.lit(False)
@@ -165,6 +196,7 @@ def settle(df: DataFrame, keep: list[str], outputs: list[Column]) -> DataFrame:
 
 def check_values(df: DataFrame, value: str, view: FeatureView, **names) -> DataFrame:
     """Add the check of a payload held as UTF-8 JSON bytes in column `value` (a record value)."""
+    accept_repeated_members(df)
     staged = df.withColumn("__present", F.col(value).isNotNull()) \
         .withColumn("__obj", parse_object(utf8_text(F.col(value))))
     out = check_payloads(staged, "__obj", view, present="__present", **names)
@@ -220,6 +252,7 @@ def check_envelopes(
     and rows (typed view rows). sources lists the push source names that feed some view; the name
     must match one exactly. Case and spaces matter in names and directions.
     """
+    accept_repeated_members(df)
     keep = df.columns
     env = parse_object(F.col(body))
     staged = df.select(*keep, env.alias("__env")).select(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timecask.functions.payloads import parse_object, settle
+from timecask.functions.payloads import accept_repeated_members, parse_object, settle
 from timecask.functions.times import parse_time_text
 from timecask.views import FeatureView
 
@@ -34,6 +34,7 @@ def check_requests(df: DataFrame, body: str, endpoint: str, view: FeatureView, k
     and reason (null when the document can be served: it is decodable, its features are a
     non-empty list of refs to features of the view, and a historical time parses).
     """
+    accept_repeated_members(df)
     keep = df.columns
     online = F.col(endpoint) == F.lit(ONLINE)
     historical = F.col(endpoint) == F.lit(HISTORICAL)

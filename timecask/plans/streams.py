@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from timecask.functions.payloads import check_values, explode_rows
+from timecask.functions.times import utc_date
 from timecask.operators.user import flat_map
 from timecask.plans.tables import new_run_dir, read_table, table_path
 from timecask.plans.topic import decoded_rows, topic_records
 from timecask.sources.files import read_files_stream
-from timecask.sources.online import online_rows, read_online
+from timecask.sources.online import online_rows, path_exists, read_online
 from timecask.sources.topic import read_topic
 from timecask.streaming.enrich import read_enriched, start_enrich_stream
 from timecask.streaming.ingest import StorePaths, ingest, read_stream_history
 from timecask.streaming.jobs import appended_rows, read_jobs, served_rows, start_job
+from timecask.streaming.rejects import read_quarantine, start_quarantine
 from timecask.streaming.sinks import FileTransport, JsonLinesWriter, deliver_stream, start_http_push
 from timecask.streaming.state import read_latest_state, start_latest_state
 from timecask.views import PERSON, load_views
@@ -99,6 +101,23 @@ def stream_topics_to_stores(spark: SparkSession, root: str, run: str | None = No
     return out
 
 
+def stream_quarantine_by_batch(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Number of rejected records per micro-batch and reason, with one batch for each calendar month of record time.
+
+    The months arrive one after the other, and the stream, started again for each from its checkpoint, takes a month as one batch.
+    """
+    run = run or new_run_dir(spark, "stream_quarantine_by_batch")
+    records = topic_records(spark, root)
+    month = F.date_trunc("month", utc_date("timestamp")).cast("date")
+    for (arrived,) in records.select(month.alias("month")).distinct().sort("month").collect():  # one row per calendar month
+        feed = f"{run}/feed/month={arrived}"
+        if not path_exists(spark, feed):
+            records.where(month.eqNullSafe(F.lit(arrived))).write.parquet(feed)
+            stream = read_topic(spark, f"{run}/feed", fmt="parquet", stream=True)
+            _run(start_quarantine(stream, PERSON, run, "stream_quarantine_by_batch", DRAIN))
+    return read_quarantine(spark, run).groupBy("batch_id", "reason").agg(F.count("*").alias("records"))
+
+
 def decoded_stream(stream: DataFrame) -> DataFrame:
     """Typed view rows of the valid records of a topic stream (stateless: no deduplication).
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timecask.functions.payloads import check_values, encode_payload, explode_rows, parse_any, wrap_envelope
+from timecask.functions.payloads import accept_repeated_members, check_values, encode_payload, explode_rows, parse_any, wrap_envelope
 from timecask.functions.times import utc_date
 from timecask.operators.running import newest_before
 from timecask.plans.tables import new_run_dir, read_table, table_path, write_and_read
+from timecask.sources.online import online_rows, path_exists
+from timecask.sources.quarantine import recovered_rows, redrive
 from timecask.sources.topic import RECORD_ID, read_topic, write_topic
 from timecask.views import PERSON
 
@@ -25,9 +27,14 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def checked_records(records: DataFrame, with_rows: bool = True) -> DataFrame:
-    """Distinct records with reason (null when valid), n_rows and rows (typed view rows)."""
-    recs = distinct_records(records).select(*RECORD_ID, "timestamp", "value")
-    return check_values(recs, "value", PERSON, rows="rows" if with_rows else None).drop("value")
+    """Distinct records with reason (null when valid), n_rows and rows (typed view rows).
+
+    Without rows the checks come first, so that only their small results are shuffled to find repeats.
+    """
+    records = records.select(*RECORD_ID, "timestamp", "value")
+    if not with_rows:
+        return distinct_records(check_values(records, "value", PERSON, rows=None).drop("value"))
+    return check_values(distinct_records(records), "value", PERSON).drop("value")
 
 
 def decoded_rows(records: DataFrame) -> DataFrame:
@@ -53,6 +60,20 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("reason").agg(F.count(F.lit(1)).alias("records")))
 
 
+def redrive_quarantine(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Recover rejected records that hold single values where lists belong, and push their rows online.
+
+    Returns all rows recovered so far. Given the folder of an earlier run, records recovered there are left as they are.
+    """
+    run = run or new_run_dir(spark, "redrive_quarantine")
+    recs = distinct_records(topic_records(spark, root)).select(*RECORD_ID, "timestamp", "value")
+    rejected = check_values(recs, "value", PERSON, rows=None).where(F.col("reason").isNotNull()).drop("n_rows")
+    if not path_exists(spark, f"{run}/base"):
+        online_rows(read_table(spark, root, "online_rows"), PERSON).write.parquet(f"{run}/base")
+    redrive(rejected, PERSON, run)
+    return recovered_rows(spark, run, PERSON).select(*RECORD_ID, "pos", *VIEW_COLUMNS)
+
+
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Decoded rows that arrive after a newer version of the same person was already received.
 
@@ -110,8 +131,13 @@ def republish_history(spark: SparkSession, root: str) -> DataFrame:
 
 def wrap_envelopes(spark: SparkSession, root: str, source: str = "person_push",
                    to: str = "online") -> DataFrame:
-    """Wrap each JSON record value in a push envelope naming a source and direction."""
+    """Wrap each JSON record value in a push envelope naming a source and direction.
+
+    Values that are not JSON are written to a report (envelope_rejects lists them too).
+    """
     recs = topic_records(spark, root).where(F.col("value").isNotNull())
+    accept_repeated_members(recs)
+    envelope_rejects(spark, root).write.parquet(new_run_dir(spark, "envelope_rejects"))
     return (recs.select("partition", "offset", F.col("value").cast("string").alias("__text"),
                         F.is_valid_utf8("value").alias("__utf8"))
             .where(F.col("__utf8") & parse_any(F.col("__text")).isNotNull())
@@ -121,6 +147,7 @@ def wrap_envelopes(spark: SparkSession, root: str, source: str = "person_push",
 def envelope_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Record values that cannot be wrapped because they are not JSON text."""
     recs = topic_records(spark, root).where(F.col("value").isNotNull())
+    accept_repeated_members(recs)
     text = F.col("value").cast("string")
     ok = F.is_valid_utf8("value") & parse_any(text).isNotNull()
     return recs.where(~ok).select(*RECORD_ID, F.lit("not_json").alias("reason"))
