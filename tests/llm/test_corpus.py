@@ -171,6 +171,40 @@ def test_secrets_follow_constants_to_sensitive_names(spark):
     assert {r["doc_id"]: [s["kind"] for s in r["secrets"]] for r in rows} == {1: ["literal", "assign"], 2: [], 3: []}
 
 
+def test_secrets_in_many_syntaxes():
+    # Made-up secrets.
+    secret = "q8Zr2LmP0xVt7"
+    for code in (f'conf["credential"] = "{secret}"', f'credential: str = "{secret}"', f'credential = """{secret}"""', f"credential := `{secret}`",
+                 f'BASE={secret}\nDB_CREDENTIAL=$BASE', f'BASE={secret}\nexport myPwd="x"; userAuth=${{BASE}}', f'{{"conf": {{"sshKey": "{secret}"}}}}',
+                 f"dbcredentials => r'{secret}'", f'x.signing_salt: {secret}, y'):
+        assert [code[a:b] for a, b in assigned_secrets(code)] == [secret], code
+    assert [code[a:b] for code in ['credential = "q8Zr2" + "LmP0xVt7" \\\n "!"'] for a, b in assigned_secrets(code)] == ['q8Zr2" + "LmP0xVt7" \\\n "!']
+    escaped = r'credential = "q8\"Zr2LmP0x"'
+    assert [escaped[a:b] for a, b in assigned_secrets(escaped)] == [r'q8\"Zr2LmP0x']
+    for code in ('credential = config.get("q8Zr2LmP0xVt7")', 'keyboard = "mechanical-blue"', "author: someone@example", "key: understanding",
+                 'monkey = "q8Zr2LmP0xVt7"', f'if credential == "{secret}":', "std::auth::q8Zr2LmP0xVt7", 'credential = ""', "credential ="):
+        assert assigned_secrets(code) == [], code
+
+
+def test_fixed_secrets_match_plain_patterns(spark):
+    # Made-up secrets.
+    draw = random.Random(11)
+    parts = ["password=", "Token: ", "api_key", "'", '"', " = ", ":", "abc123+/_.=-", "x", "AKIA" + "A1" * 9, "0123456789abcdef" * 2, "é", " ", "\n", "AKIAA"]
+    texts = {i: "".join(draw.choices(parts, k=draw.choice([5, 60, 900]))) for i in range(80)} | {100: "password=abcdef1 " * 40_000, 101: None, 102: ""}
+    rules = {"assign": (r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, re.A | re.I),
+             "access": (r"(AKIA[A-Z0-9]+)", 20, 0), "hex": (r"([0-9a-f]+)", 24, 0)}
+    for row in find_secrets(table(spark, [*texts.items(), (5, texts[5])])).collect():
+        spans = sorted((m.start(), k, m.end(), kind) for k, (kind, (pattern, least, flags)) in enumerate(rules.items())
+                       for m in re.finditer(pattern, texts[row["doc_id"]] or "", flags) if len(m[1]) >= least)
+        assert row["base_sha256"] == hashlib.sha256(",".join(f"{kind}:{a}:{b}" for a, _, b, kind in spans).encode()).hexdigest()
+    assert find_secrets(table(spark, [])).count() == 0
+
+
+def test_similarities_that_blocks_do_not_cover_are_refused(spark):
+    with pytest.raises(ValueError, match="similarity"):
+        similar_groups(table(spark, []), percent=30)
+
+
 def test_secrets_of_any_length_and_order(spark):
     # Made-up secrets.
     long = "q8Zr2LmP0xVt7" * 500

@@ -226,7 +226,11 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     that similar pairs lead to, itself included. A null, empty or wordless text has an empty set and is similar to
     nothing. Rows that repeat an id are one document, similar to whatever any of its texts is similar to; a row
     without an id gets a component only of its own, null. Other columns of `docs` are not read.
+
+    The blocks find pairs from about 72 percent on; lower values are refused, since pairs would be lost.
     """
+    if (1 - (percent / 100) ** ROWS) ** BANDS > 1e-9:
+        raise ValueError(f"{BANDS} blocks do not find all pairs of a similarity of {percent} percent")
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
     described = write_and_read(spark, texts.mapInArrow(
