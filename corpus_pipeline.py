@@ -31,9 +31,19 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates; documents without an id all stay."""
-    later = similar_groups(docs).filter("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select("doc_id", *COLUMNS)
+    """One document of every group of near duplicates, that with the smallest id; a repeated row stays once.
+
+    Documents without an id are told apart by their text, and give way to similar ones with an id.
+    """
+    unnamed = F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 62))
+    docs = docs.withColumn("key", F.coalesce(F.col("doc_id").cast("bigint"), unnamed))
+    later = similar_groups(docs, "key").filter("component_id != doc_id").select(F.col("doc_id").alias("key")).distinct()
+    kept = docs.join(later, "key", "left_anti")
+    repeated = docs.groupBy("key").count().filter("count > 1").select("key")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "key", "left_semi").dropDuplicates(["key", "text"])
+        kept = kept.join(repeated, "key", "left_anti").unionByName(once)
+    return kept.select("doc_id", *COLUMNS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
