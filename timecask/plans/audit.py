@@ -1,13 +1,15 @@
-"""Audits of the two stores: the online table against the newest offline version per person."""
+"""Audits: the online table against the newest offline version per person, and how loaded features move over time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from timecask.functions.times import utc_date
 from timecask.operators.compare import compare_stores, drift_by_column
 from timecask.operators.latest import latest_per_key
-from timecask.plans.tables import read_table
+from timecask.plans.tables import read_table, write_and_read
 from timecask.views import PERSON
 
 COMPARED = [*PERSON.feature_names, PERSON.timestamp_field]
@@ -72,3 +74,55 @@ def store_drift_by_feature(spark: SparkSession, root: str) -> DataFrame:
     """Per feature, among persons in both stores, how many hold different values."""
     online, offline = _sides(spark, root)
     return drift_by_column(online, offline, PERSON.keys, COMPARED)
+
+
+_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT CAST(date_trunc('month', timezone('UTC', created_at)) AS DATE) AS month, '{c}' AS feature, {v} AS value FROM person_history"
+    for c, v in [("title", "title"), ("firstname", "firstname"), ("surname", "surname"),
+                 *((c, f"CAST(year(timezone('UTC', {c})) AS VARCHAR)") for c in ("date_of_birth", "sys_eff_to"))])
+FEATURE_SHIFT_BY_LOAD_MONTH_SQL = f"""
+WITH v AS ({_VALUES_SQL}),
+n AS (SELECT month, feature, value, count(*) AS n FROM v GROUP BY ALL),
+t AS (SELECT month, feature, sum(n) AS rows, coalesce(sum(n) FILTER (WHERE value IS NULL), 0) AS nulls, count(value) AS distinct_values,
+             lag(month) OVER (PARTITION BY feature ORDER BY month) AS before FROM n GROUP BY month, feature),
+s AS (
+  SELECT t.month, t.feature, n.value, n.n / t.rows AS share FROM t JOIN n USING (month, feature)
+  UNION ALL
+  SELECT t.month, t.feature, n.value, -n.n / b.rows FROM t JOIN t b ON b.month = t.before AND b.feature = t.feature
+  JOIN n ON n.month = b.month AND n.feature = b.feature
+),
+d AS (SELECT month, feature, abs(sum(share)) AS moved FROM s GROUP BY month, feature, value)
+SELECT t.month, t.feature, CAST(t.rows AS BIGINT) AS rows, CAST(t.nulls AS BIGINT) AS nulls, t.distinct_values,
+       CASE WHEN t.before IS NOT NULL THEN d.moved / 2 END AS shift
+FROM t JOIN (SELECT month, feature, sum(moved) AS moved FROM d GROUP BY month, feature) d USING (month, feature)
+"""
+
+
+def feature_shift_by_load_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per load month and feature: missing and distinct values, and how far the distribution moved since the month before.
+
+    The shift is half the sum of the differences between the two months' shares of each value (null is one), so 0 for
+    equal distributions and 1 for distributions without a common value. Times count by their year.
+    """
+    history = read_table(spark, root, "person_history")
+    values = [F.year(utc_date(f)).cast("string") if isinstance(PERSON.feature_type(f), T.TimestampType) else F.col(f) for f in PERSON.feature_names]
+    each = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), v.alias("value")) for f, v in zip(PERSON.feature_names, values, strict=True)]))
+    counts = (history.select(F.trunc(utc_date("created_at"), "month").alias("month"), each.alias("e"))
+              .groupBy("month", "e.feature", "e.value").agg(F.count("*").alias("n")))
+    counts = write_and_read(spark, counts, "feature_shift")
+    # One row per calendar month; every feature has a value, if only null, in every row.
+    order = Window.orderBy("month")
+    months = (counts.where(F.col("feature") == PERSON.feature_names[0]).groupBy("month").agg(F.sum("n").alias("rows"))
+              .select("month", "rows", F.lead("month").over(order).alias("after"), F.lag("month").over(order).isNull().alias("first")))
+    known = counts.join(F.broadcast(months), "month")
+    share = F.col("n") / F.col("rows")
+    # A month's shares count for itself and against the month after it.
+    both = known.select("feature", "value", F.explode(F.array(
+        F.struct(F.col("month"), share.alias("share"), F.col("n")), F.struct(F.col("after").alias("month"), (-share).alias("share"), F.lit(0).cast("bigint").alias("n")))).alias("s"))
+    moved = both.select("feature", "value", "s.*").where(F.col("month").isNotNull()).groupBy("month", "feature", "value").agg(
+        F.abs(F.sum("share")).alias("moved"), F.sum("n").alias("n"))
+    out = moved.groupBy("month", "feature").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count_if(F.col("value").isNotNull() & (F.col("n") > 0)).alias("distinct_values"), (F.sum("moved") / 2).alias("shift"))
+    return out.join(F.broadcast(months.select("month", "first")), "month").select(
+        "month", "feature", "rows", "nulls", "distinct_values", F.when(~F.col("first"), F.col("shift")).alias("shift"))

@@ -238,3 +238,31 @@ def epoch_seconds_encode(spark: SparkSession, root: str) -> DataFrame:
         epoch_seconds("sys_eff_to").alias("sys_eff_to_s"),
         epoch_seconds("sys_eff_from").alias("sys_eff_from_s"),
     )
+
+
+_STORES = (("person_history", "created_at"), ("person_legacy", "created_at"), ("online_rows", "written_at"))
+ERASE_PERSONS_SQL = " UNION ALL ".join(f"""
+SELECT '{store}' AS store, {', '.join(PERSON.view_columns)}, {stored} AS stored_at FROM {store}
+WHERE entity_no IS NULL OR entity_no NOT IN (SELECT entity_no FROM entity_rows WHERE cohort = 'audit' AND entity_no IS NOT NULL)
+""" for store, stored in _STORES)
+
+
+def erase_persons(spark: SparkSession, root: str) -> DataFrame:
+    """Erase the persons of cohort `audit` from both histories and the online table, and return what is left.
+
+    Every store is written to a new location. The number of rows removed per person and store goes to a report beside them
+    (`removed`). Rows without a key belong to nobody and stay.
+    """
+    run = new_run_dir(spark, "erase_persons")
+    asked = read_table(spark, root, "entity_rows").where("cohort = 'audit' AND entity_no IS NOT NULL").select("entity_no").distinct()
+    asked.write.parquet(f"{run}/requests")
+    asked = spark.read.parquet(f"{run}/requests")
+    out = None
+    for store, stored in _STORES:
+        rows = read_table(spark, root, store)
+        rows.join(asked, "entity_no", "left_anti").write.parquet(f"{run}/{store}")
+        (rows.join(asked, "entity_no", "left_semi").groupBy("entity_no").agg(F.count("*").alias("rows"))
+         .withColumn("store", F.lit(store)).write.mode("append").parquet(f"{run}/removed"))
+        left = spark.read.parquet(f"{run}/{store}").select(F.lit(store).alias("store"), *PERSON.view_columns, F.col(stored).alias("stored_at"))
+        out = left if out is None else out.unionByName(left)
+    return out

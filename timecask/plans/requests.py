@@ -9,7 +9,7 @@ from timecask.functions.requests import HISTORICAL, ONLINE, check_requests, enti
 from timecask.functions.times import utc_date
 from timecask.operators.asof import asof_join
 from timecask.operators.retrieval import online_features
-from timecask.plans.tables import new_run_dir, read_table
+from timecask.plans.tables import new_run_dir, read_table, write_and_read
 from timecask.views import PERSON
 
 FEATURES = PERSON.feature_names
@@ -37,7 +37,8 @@ def _servable(spark: SparkSession, root: str, endpoint: str) -> DataFrame:
 
     The report (request_id, endpoint, received_at, reason) is written to a fresh run folder.
     """
-    checked = _checked(spark, root).where(F.col("endpoint") == endpoint)
+    # Joins read their requests several times, so the documents are checked once and written.
+    checked = write_and_read(spark, _checked(spark, root).where(F.col("endpoint") == endpoint).drop("body"), "request_checks")
     checked.where(F.col("reason").isNotNull()).select("request_id", "endpoint", "received_at", "reason") \
         .write.parquet(f"{new_run_dir(spark, 'request_rejects')}")
     return entity_frame(checked.where(F.col("reason").isNull()), key="entity_no")
