@@ -47,7 +47,9 @@ def _run(query) -> None:
 
 def _push(spark: SparkSession, root: str, to: str, job: str, run: str | None) -> tuple[str, StorePaths]:
     run = run or new_run_dir(spark, job)
-    paths = StorePaths(history=f"{run}/history", online=f"{run}/online", quarantine=f"{run}/quarantine", offsets=f"{run}/offsets")
+    # Online a repeated record changes nothing, so only appended rows need the offsets already handled.
+    paths = StorePaths(history=f"{run}/history", online=f"{run}/online", quarantine=f"{run}/quarantine",
+                       offsets=None if to == "online" else f"{run}/offsets")
     _run(ingest(_topic_stream(spark, root), PERSON, to, paths, f"{run}/checkpoint", job, trigger=DRAIN))
     return run, paths
 
