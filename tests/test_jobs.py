@@ -16,7 +16,7 @@ from tests.payload_rules import check_envelope, check_request, check_value, pars
 
 from timecask.plans import push, requests, topic
 
-MODULES = ["training", "offline", "topic", "online", "audit", "events"]
+MODULES = ["training", "offline", "topic", "online", "audit", "events", "streams"]
 
 
 def sql_backed_jobs():

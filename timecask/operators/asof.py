@@ -57,6 +57,7 @@ def asof_join(
     key_known: str | None = None,
     newest_time: str | None = None,
     restrict_history: bool = False,
+    known_from: str | None = None,
 ) -> DataFrame:
     """Left as-of join of requests with history.
 
@@ -71,10 +72,13 @@ def asof_join(
     restrict_history: first keep only history rows of keys the requests ask for (a semi-join
     whose key side adaptive execution broadcasts when it measures small). Worth it when the
     requests name few keys of a large history; for a spine over most keys it adds a shuffle.
+    known_from: history column with the time from which a version counts, such as its arrival. The match is then
+    the greatest (history_time, order...) among versions known at the request's time, also one that lies after it.
     """
     hkeys = history_keys or keys
     order = list(order or [])
-    htype = history.schema[history_time].dataType
+    since = known_from or history_time
+    htype = history.schema[since].dataType
     width = bucket // timedelta(microseconds=1)
     kcols = [f"__k{i}" for i in range(len(keys))]
     rest = [c for c in columns if c not in order and c != history_time]
@@ -98,15 +102,15 @@ def asof_join(
     if restrict_history:
         wanted = instants.select(*[F.col(kc).alias(k) for kc, k in zip(kcols, hkeys)]).distinct()
         h = h.join(wanted, hkeys, "left_semi")
-    h = h.where(F.col(history_time).isNotNull())
+    h = h.where(F.col(history_time).isNotNull() & F.col(since).isNotNull())
     if not key_known:
-        h = h.where(F.col(history_time) <= requests.select(F.max(rt)).scalar())
+        h = h.where(F.col(since) <= requests.select(F.max(rt)).scalar())
         if ttl is not None and not newest_time:
             earliest = requests.select(F.min(rt) - seconds_interval(ttl.total_seconds()))
             h = h.where(F.col(history_time) >= earliest.scalar())
     h = h.select(
         *[F.col(k).alias(kc) for k, kc in zip(hkeys, kcols)],
-        F.col(history_time).alias("__t"),
+        F.col(since).alias("__t"),
         F.struct(F.col(history_time).alias("__t"), *[F.col(c) for c in order + rest]).alias("__v"),
     )
     h1 = h.groupBy(*kcols, "__t").agg(F.max("__v").alias("__v")) \
@@ -121,14 +125,14 @@ def asof_join(
     if key_known:
         sc = sc.withColumn("__kn", F.max("__s").over(Window.partitionBy(*kcols)) == 1)
     carry = sc.where(F.col("__s") == 0).select(
-        *kcols, "__b", F.col("__c.__t").alias("__t"), F.col("__c").alias("__v"),
+        *kcols, "__b", F.lit(None).cast(htype).alias("__t"), F.col("__c").alias("__v"),
         *(["__kn"] if key_known else []),
     )
     if not key_known:
         carry = carry.where(F.col("__v").isNotNull())
 
-    # 2. In-cell window: carry-in row, then history and request instants by time; history
-    # first on ties, so a version stamped exactly at the request time matches.
+    # 2. In-cell window: carry-in row (its time is null, so it comes first), then history and request instants
+    # by time; history first on ties, so a version stamped exactly at the request time matches.
     parts = [
         h1.select(*kcols, "__b", "__t", "__v", F.lit(1).alias("__side")),
         carry.withColumn("__side", F.lit(0)),
@@ -136,8 +140,8 @@ def asof_join(
     ]
     u = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
     cell = Window.partitionBy(*kcols, "__b").orderBy("__t", "__side")
-    u = u.withColumn("__m", F.last("__v", ignorenulls=True).over(
-        cell.rowsBetween(Window.unboundedPreceding, 0)))
+    newest = F.max("__v") if known_from else F.last("__v", ignorenulls=True)  # in event-time order the last is the greatest
+    u = u.withColumn("__m", newest.over(cell.rowsBetween(Window.unboundedPreceding, 0)))
     if key_known:
         u = u.withColumn("__known", F.max("__kn").over(Window.partitionBy(*kcols, "__b")))
     matches = u.where(F.col("__side") == 2).select(*kcols, "__t", "__m", *(["__known"] if key_known else []))

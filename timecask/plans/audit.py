@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from timecask.functions.times import utc_date
+from timecask.operators.asof import asof_join
 from timecask.operators.compare import compare_stores, drift_by_column
 from timecask.operators.latest import latest_per_key
 from timecask.plans.tables import read_table, write_and_read
@@ -126,3 +127,49 @@ def feature_shift_by_load_month(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("value").isNotNull() & (F.col("n") > 0)).alias("distinct_values"), (F.sum("moved") / 2).alias("shift"))
     return out.join(F.broadcast(months.select("month", "first")), "month").select(
         "month", "feature", "rows", "nulls", "distinct_values", F.when(~F.col("first"), F.col("shift")).alias("shift"))
+
+
+_TRAINED_ORDER_SQL = ("p.sys_eff_from DESC, p.created_at DESC NULLS LAST, p.title DESC NULLS LAST, p.firstname DESC NULLS LAST, "
+                      "p.surname DESC NULLS LAST, p.date_of_birth DESC NULLS LAST, p.sys_eff_to DESC NULLS LAST")
+
+
+def _matched_sql(condition: str) -> str:
+    return f"""
+  SELECT r.row_id, p.* FROM entity_rows r JOIN person_history p ON p.entity_no = r.entity_no AND p.sys_eff_from IS NOT NULL AND {condition}
+  QUALIFY row_number() OVER (PARTITION BY r.row_id ORDER BY {_TRAINED_ORDER_SQL}) = 1"""
+
+
+TRAINING_SERVING_SKEW_SQL = f"""
+WITH t AS ({_matched_sql("p.sys_eff_from BETWEEN r.sys_eff_from - INTERVAL 1 DAY AND r.sys_eff_from")}),
+s AS ({_matched_sql("p.created_at <= r.sys_eff_from")}),
+d AS (
+  SELECT r.row_id, t.sys_eff_from AS trained_ts, s.sys_eff_from AS served_ts, list_filter([
+    {", ".join(f"CASE WHEN t.{f} IS DISTINCT FROM s.{f} THEN '{f}' END" for f in PERSON.feature_names)}], lambda x: x IS NOT NULL) AS cols
+  FROM entity_rows r LEFT JOIN t USING (row_id) LEFT JOIN s USING (row_id)
+)
+SELECT row_id, CASE WHEN trained_ts IS NULL AND served_ts IS NULL THEN 'neither' WHEN served_ts IS NULL THEN 'only_trained'
+                    WHEN trained_ts IS NULL THEN 'only_served' WHEN len(cols) = 0 THEN 'equal' ELSE 'different' END AS status,
+       CASE WHEN trained_ts IS NOT NULL AND served_ts IS NOT NULL THEN cols ELSE []::VARCHAR[] END AS diff_columns, trained_ts, served_ts
+FROM d
+"""
+
+
+def training_serving_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Per training row, whether it holds the features that the online table would have served at its time.
+
+    Training takes the newest version within the TTL, whenever it was loaded. The online table held the newest one loaded by then.
+    """
+    rows = read_table(spark, root, "entity_rows").select("row_id", "entity_no", F.col("sys_eff_from").alias("at"))
+    history = read_table(spark, root, "person_history")
+    sides = []
+    for side, rule in (("trained", {"ttl": PERSON.ttl}), ("served", {"known_from": PERSON.load_time})):
+        found = asof_join(rows, history, keys=PERSON.keys, request_time="at", history_time=PERSON.timestamp_field,
+                          columns={f: f for f in PERSON.feature_names}, order=PERSON.history_order()[1:], matched_time="ts", **rule)
+        sides.append(found.select("row_id", F.when(F.col("ts").isNotNull(), F.struct("ts", *PERSON.feature_names)).alias(side)))
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"trained.{f}").eqNullSafe(F.col(f"served.{f}")), F.lit(f)) for f in PERSON.feature_names]))
+    both = F.col("trained").isNotNull() & F.col("served").isNotNull()
+    status = (F.when(both, F.when(F.size(differing) == 0, "equal").otherwise("different"))
+              .when(F.col("trained").isNotNull(), "only_trained").when(F.col("served").isNotNull(), "only_served").otherwise("neither"))
+    return sides[0].join(sides[1], "row_id").select(
+        "row_id", status.alias("status"), F.when(both, differing).otherwise(F.array().cast("array<string>")).alias("diff_columns"),
+        F.col("trained.ts").alias("trained_ts"), F.col("served.ts").alias("served_ts"))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from timecask.functions.times import ts_ntz_lit
 from timecask.operators.asof import asof_join
 from timecask.operators.latest import latest_per_key
-from timecask.plans.tables import read_table
+from timecask.operators.windows import window_sums
+from timecask.plans.tables import read_table, write_and_read
 
 EVENT_COLUMNS = ["event_id", "ts", "user_id", "event_type", "value", "props"]
 
@@ -97,3 +98,73 @@ def customer_order_enrichment(spark: SparkSession, root: str) -> DataFrame:
     customers = read_table(spark, root, "customer").select("c_custkey", "c_name")
     j = customers.join(newest, customers["c_custkey"] == newest["o_custkey"], "left")
     return j.select("c_custkey", "c_name", "o_orderkey", "o_orderdate", "o_totalprice")
+
+
+CLICK_TRAINING_SET_SQL = """
+WITH e AS (SELECT DISTINCT * FROM events),
+c AS (SELECT row_number() OVER () AS rid, event_id, user_id, ts FROM e WHERE event_type = 'click' AND user_id IS NOT NULL AND ts IS NOT NULL)
+SELECT any_value(c.event_id) AS event_id, any_value(c.user_id) AS user_id, any_value(c.ts) AS ts,
+       count(*) FILTER (WHERE e.ts <= c.ts) AS events_7d,
+       count(*) FILTER (WHERE e.ts <= c.ts AND e.event_type = 'purchase') AS purchases_7d,
+       coalesce(sum(e.value) FILTER (WHERE e.ts <= c.ts AND e.event_type = 'purchase'), 0) AS spend_7d,
+       CASE WHEN count(*) FILTER (WHERE e.ts > c.ts AND e.event_type = 'purchase') > 0 THEN true
+            WHEN any_value(c.ts) + INTERVAL 1 DAY > (SELECT max(ts) FROM events) THEN NULL ELSE false END AS bought
+FROM c JOIN e ON e.user_id = c.user_id AND e.ts BETWEEN c.ts - INTERVAL 7 DAY AND c.ts + INTERVAL 1 DAY
+GROUP BY c.rid
+"""
+
+
+def click_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Each click with the user's activity in the week up to it, labelled by whether a purchase followed within a day.
+
+    The label is null where the day after the click isn't over yet. An event that was delivered twice counts once.
+    """
+    events = write_and_read(spark, read_table(spark, root, "events").select(*EVENT_COLUMNS).distinct().drop("props"), "click_training_set")
+    clicks = events.where((F.col("event_type") == "click") & F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    purchase = F.col("event_type") == "purchase"
+    before = {"events_7d": F.lit(1), "purchases_7d": purchase.cast("long"), "spend_7d": F.when(purchase, F.col("value"))}
+    known = window_sums(clicks.select("event_id", "user_id", "ts"), events, ["user_id"], "ts", "ts", before, timedelta(days=-7), timedelta(0))
+    after = clicks.select("user_id", "ts").distinct()
+    after = window_sums(after, events.where(purchase), ["user_id"], "ts", "ts", {"later": F.lit(1)}, timedelta(microseconds=1), timedelta(days=1))
+    over = F.col("ts") + F.expr("INTERVAL 1 DAY") <= events.select(F.max("ts")).scalar()
+    return (known.join(after, ["user_id", "ts"])
+            .select("event_id", "user_id", "ts", *before, F.when(F.col("later") > 0, True).when(over, False).alias("bought")))
+
+
+TRAINING_SET_MANY_ENTITIES_SQL = """
+WITH l AS (SELECT row_number() OVER () AS rid, l.*, o.o_orderdate AS t, o.o_custkey FROM lineitem l LEFT JOIN orders o ON o_orderkey = l_orderkey),
+c AS (
+  SELECT l.rid, o.o_totalprice FROM l JOIN orders o ON o.o_custkey = l.o_custkey AND o.o_orderdate < l.t
+  QUALIFY row_number() OVER (PARTITION BY l.rid ORDER BY o.o_orderdate DESC, o.o_orderkey DESC) = 1
+),
+p AS (
+  SELECT l.rid, h.l_quantity, h.l_extendedprice FROM l JOIN l h ON h.l_partkey = l.l_partkey AND h.l_suppkey = l.l_suppkey AND h.t < l.t
+  QUALIFY row_number() OVER (PARTITION BY l.rid ORDER BY h.t DESC, h.l_orderkey DESC NULLS LAST, h.l_linenumber DESC NULLS LAST,
+                             h.l_quantity DESC NULLS LAST, h.l_extendedprice DESC NULLS LAST) = 1
+)
+SELECT l.l_orderkey, l.l_linenumber, l.l_partkey, l.l_suppkey, l.t, c.o_totalprice AS customer_last_price,
+       p.l_quantity AS pair_last_quantity, p.l_extendedprice AS pair_last_price
+FROM l LEFT JOIN c USING (rid) LEFT JOIN p USING (rid)
+"""
+
+
+def training_set_many_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Each order line with what was known before its order of the customer, and of the part from that supplier.
+
+    Only strictly earlier orders count, so that no order describes itself.
+    """
+    orders = read_table(spark, root, "orders").select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice")
+    lines = read_table(spark, root, "lineitem").select("l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_quantity", "l_extendedprice")
+    dated = lines.join(orders.drop("o_totalprice"), F.col("l_orderkey") == F.col("o_orderkey"), "left").drop("o_orderkey")
+    dated = dated.withColumnRenamed("o_orderdate", "t").withColumn("before", F.timestamp_add("MICROSECOND", F.lit(-1), F.col("t")))
+    dated = write_and_read(spark, dated, "training_set_many_entities")
+    # Both answers depend only on key and time, so each is found for the distinct ones and joined to the lines.
+    of_customer = asof_join(dated.select("o_custkey", "before").dropna().distinct(), orders, keys=["o_custkey"], request_time="before",
+                            history_time="o_orderdate", columns={"o_totalprice": "customer_last_price"}, order=["o_orderkey"])
+    out = dated.join(of_customer, ["o_custkey", "before"], "left")
+    pair = ["l_partkey", "l_suppkey", "before"]
+    of_pair = asof_join(dated.select(*pair).dropna().distinct(), dated.drop("before"), keys=pair[:2], request_time="before", history_time="t",
+                        columns={"l_quantity": "pair_last_quantity", "l_extendedprice": "pair_last_price"},
+                        order=["l_orderkey", "l_linenumber", "l_quantity", "l_extendedprice"])
+    return out.join(of_pair, pair, "left").select("l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "t", "customer_last_price",
+                                                  "pair_last_quantity", "pair_last_price")

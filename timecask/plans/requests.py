@@ -10,6 +10,7 @@ from timecask.functions.times import utc_date
 from timecask.operators.asof import asof_join
 from timecask.operators.retrieval import online_features
 from timecask.plans.tables import new_run_dir, read_table, write_and_read
+from timecask.plans.topic import decoded_rows, topic_records
 from timecask.views import PERSON
 
 FEATURES = PERSON.feature_names
@@ -77,3 +78,13 @@ def online_hit_rate(spark: SparkSession, root: str) -> DataFrame:
     j = frame.join(stored, frame["entity_no"] == stored["__k"], "left")
     return (j.groupBy(utc_date("received_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("keys"), F.count("__hit").alias("hits")))
+
+
+def replay_online_answers(spark: SparkSession, root: str) -> DataFrame:
+    """What each valid online document was answered: the newest version per key among updates that had arrived on its receipt."""
+    frame = _servable(spark, root, ONLINE).select("request_id", "pos", "entity_no", "received_at", "features")
+    updates = decoded_rows(topic_records(spark, root)).select("timestamp", *PERSON.view_columns)
+    answers = asof_join(frame, updates, keys=PERSON.keys, request_time="received_at", history_time=PERSON.timestamp_field,
+                        columns={f: f for f in FEATURES}, order=FEATURES, matched_time="feature_ts", known_from="timestamp",
+                        restrict_history=True)
+    return answers.select("request_id", "pos", "entity_no", *mask_unrequested(F.col("features"), PERSON), "feature_ts")

@@ -19,6 +19,7 @@ from timecask.plans.topic import decoded_rows, topic_records
 from timecask.sources.files import read_files_stream
 from timecask.sources.online import online_rows, path_exists, read_online
 from timecask.sources.topic import read_topic
+from timecask.streaming.activity import EVENTS, read_activity, start_activity
 from timecask.streaming.enrich import read_enriched, start_enrich_stream
 from timecask.streaming.ingest import StorePaths, ingest, read_stream_history
 from timecask.streaming.jobs import appended_rows, read_jobs, served_rows, start_job
@@ -227,3 +228,18 @@ def user_flat_map(spark: SparkSession, root: str) -> DataFrame:
     """Apply a user function to every decoded topic row, emitting zero or more rows each."""
     rows = decoded_rows(topic_records(spark, root)).select("entity_no", "firstname", "surname")
     return flat_map(rows, name_tokens, _NAME_PARTS)
+
+
+STREAM_ACTIVITY_FEATURES_SQL = """
+SELECT user_id, (date_trunc('day', ts) + INTERVAL 1 DAY)::TIMESTAMPTZ AS feature_ts, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       coalesce(sum(value) FILTER (WHERE event_type = 'purchase'), 0) AS purchase_value
+FROM (SELECT DISTINCT * FROM events) WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY ALL
+"""
+
+
+def stream_activity_features(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Each user's activity per day, computed from the stream of raw events; the online table is kept beside this history."""
+    run = run or new_run_dir(spark, "stream_activity_features")
+    _run(start_activity(_file_stream(spark, root, "events", EVENTS), run, "stream_activity_features", DRAIN))
+    return read_activity(spark, run)
