@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from timecask.plans.tables import read_table, write_and_read
 
-#: Vectors of a block of the index, and queries that meet it in one task.
-BLOCK_ROWS, QUERY_ROWS = 32_768, 256
+#: Vectors of a block of the index.
+BLOCK_ROWS = 32_768
+#: Queries that meet a block in one task: as many as fit, so that its index is seldom built, but fewer where tasks would be too few.
+MOST_QUERIES, FEWEST_QUERIES = 16_384, 256
 #: Bits that the index keeps of a component.
 KEPT_BITS = 5
 
@@ -116,7 +118,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, best: int = 5, scale:
     vector that is null, or has a null or non-finite component, takes no part; shorter vectors end in zeros. There are
     fewer rows per query if there are fewer vectors, and none for an empty table. Other columns are not read.
 
-    Queries and vectors meet in blocks of fixed size, and each pair of blocks returns `best` rows per query.
+    Queries and vectors meet in blocks of bounded size, and each pair of blocks returns `best` rows per query.
     """
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("bigint"))
@@ -124,8 +126,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, best: int = 5, scale:
     rows = write_and_read(vectors.sparkSession, rows, "vectors")
     count, queries = rows.agg(F.count("*"), F.count_if("is_query")).first()
 
-    blocks, query_blocks = max(1, -(-count // BLOCK_ROWS)), max(1, -(-queries // QUERY_ROWS))
-    tasks = min(blocks * query_blocks, 4 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    most_tasks = 4 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(1, -(-count // BLOCK_ROWS))
+    query_blocks = max(1, -(-queries // MOST_QUERIES), min(-(-queries // FEWEST_QUERIES), -(-most_tasks // blocks)))
+    tasks = min(blocks * query_blocks, most_tasks)
 
     def numbered(of: DataFrame, collect: Callable[[Column], Column], number: int, block: str, others: int, other: str, ids: str, values: str) -> DataFrame:
         # Blocks have a fixed expected size, so a group never outgrows a task. Each is sent to every block it meets.
