@@ -224,7 +224,10 @@ def test_shards_move_only_into_a_new_one(spark):
     assert 1350 < len(slots[1]) < 1650
 
 
-def test_nearest_vectors_match_all_products(spark):
+@pytest.mark.parametrize("most,fewest", [(16_384, 256), (2, 1)])
+def test_nearest_vectors_match_all_products(spark, monkeypatch, most, fewest):
+    monkeypatch.setattr("timecask.llm.vector_search.MOST_QUERIES", most)
+    monkeypatch.setattr("timecask.llm.vector_search.FEWEST_QUERIES", fewest)
     draw = np.random.default_rng(5)
     vectors = [(i, [float(x) for x in draw.normal(0, 0.2, 6).round(2)]) for i in range(300)]
     odd = [(300, None), (301, [float("nan")] * 6), (302, [None] * 6), (303, vectors[7][1])]
@@ -262,6 +265,14 @@ def test_fingerprints_of_edited_texts(spark, texts):
     assert np.mean(told) > 0.9  # a few small differences are left to larger sketches by chance
 
 
+def test_fingerprints_do_not_depend_on_the_ranges(spark, texts, monkeypatch):
+    odd = [*texts, (None, "no id"), (3, "one id twice"), (1 << 40, "far away")]
+    whole = sorted(map(str, version_fingerprints(table(spark, odd)).collect()))
+    monkeypatch.setattr("timecask.llm.fingerprints.RANGE_BYTES", 50)
+    assert sorted(map(str, version_fingerprints(table(spark, odd)).collect())) == whole
+    assert len(whole) == len(odd) and version_fingerprints(table(spark, [])).count() == 0
+
+
 def test_classifiers_tell_held_out_documents(spark):
     draw = random.Random(1)
     texts, labels = [], []

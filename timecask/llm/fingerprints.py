@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import json
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timecask.llm.words import SPACES, distinct, hash_words, mix, text_chunks
@@ -23,6 +25,8 @@ from timecask.plans.tables import read_table
 CELLS = 24
 #: A passage ends at a word whose hash is a multiple of this, after as many words on average.
 PASSAGE_WORDS = 8
+#: Text of a range of documents, which one task reads in order, at most on average.
+RANGE_BYTES = 32 << 20
 
 
 def passages(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -192,6 +196,18 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
+def _range(value: Column, bounds: list[int]) -> Column:
+    """How many of the sorted bounds are no larger than the value, looked up in two steps so that many bounds cost little."""
+    step = math.isqrt(len(bounds)) + 1
+    blocks = [bounds[at: at + step] for at in range(0, len(bounds), step)]
+
+    def count(among: Column) -> Column:
+        return F.size(F.filter(among, lambda b: b <= value))
+    full = count(F.from_json(F.lit(json.dumps([block[0] for block in blocks])), "array<bigint>")) - 1
+    last = F.get(F.from_json(F.lit(json.dumps(blocks)), "array<array<bigint>>"), full)
+    return F.when(full < 0, 0).otherwise(full * step + count(last))
+
+
 def version_fingerprints(docs: DataFrame) -> DataFrame:
     """Fingerprint every document and a version of it whose last quarter is the start of the next document's.
 
@@ -201,22 +217,20 @@ def version_fingerprints(docs: DataFrame) -> DataFrame:
     digests of the passages that only the document (`not_in_edited`, `not_in_next`) or only the other text
     (`only_in_edited`, `only_in_next`) has. Null texts count as empty; two texts without words are alike.
 
-    Ranges of ids go to tasks that read them in order. Each range also gets the first document of the one after it.
+    Ranges of ids, of about RANGE_BYTES of text or less, go to tasks that read them in order. Each range also gets the first document of the one after it.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES))
     bounds = sorted(set(rows.approxQuantile("doc_id", [k / parts for k in range(1, parts)], 0.2 / parts)))
-    edges = F.array(*[F.lit(int(b)) for b in bounds]) if bounds else F.array().cast("array<bigint>")
-    rows = rows.withColumn("part", F.size(F.filter(edges, lambda b: b <= F.coalesce("doc_id", F.lit(-(1 << 63))))))
+    rows = rows.withColumn("part", _range(F.coalesce("doc_id", F.lit(-(1 << 63))), [int(b) for b in bounds]))
     first = rows.groupBy("part").agg(F.min(F.struct("doc_id", "text")).alias("first"))
-    used = sorted(row["part"] for row in first.select("part").collect())  # one number per range
-    before = F.create_map(*[F.lit(x) for pair in zip(used, used[-1:] + used[:-1], strict=True) for x in pair]) if used else None
-    if before is not None:
-        extra = first.select("first.*", before[F.col("part")].alias("part"), F.lit(True).alias("extra"))
-        rows = rows.withColumn("extra", F.lit(False)).unionByName(extra)
-    else:
-        rows = rows.withColumn("extra", F.lit(False))
-    return (rows.repartition("part").sortWithinPartitions("part", "extra", "doc_id", "text")
+    # One number per range, so a single task can order them.
+    used = rows.select("part").distinct().select(F.col("part").alias("after"), F.coalesce(
+        F.lag("part").over(Window.orderBy("part")), F.max("part").over(Window.partitionBy())).alias("before"))
+    extra = first.join(used, F.col("part") == F.col("after")).select("first.*", F.col("before").alias("part"), F.lit(True).alias("extra"))
+    rows = rows.withColumn("extra", F.lit(False)).unionByName(extra)
+    return (rows.repartition(parts // 2, "part").sortWithinPartitions("part", "extra", "doc_id", "text")
             .mapInArrow(_compare, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, "
                                   "edited_fingerprint string, near_edited double, near_next double, not_in_edited array<bigint>, "
                                   "only_in_edited array<bigint>, not_in_next array<bigint>, only_in_next array<bigint>"))
