@@ -63,7 +63,8 @@ def start_activity(stream: DataFrame, run: str, name: str, trigger: dict | None
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark, own = batch.sparkSession, named(batch, batch_id)
         events = batch.select(*EVENTS.names).dropna(subset=["user_id", "ts"]).distinct().withColumn("day", _day("ts"))
-        events.repartition("day", F.pmod(F.xxhash64("user_id"), F.lit(16))).write.mode("overwrite").partitionBy("day").parquet(f"{log}/batch={own}")
+        # Few files per day, while a day with a large share of the events is split.
+        events.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{log}/batch={own}")
         arrived = spark.read.schema(logged).parquet(f"{log}/batch={own}")
         days = [day for (day,) in arrived.select("day").distinct().collect()]  # bounded by the calendar
         # Naming the days lets Spark read only their folders of the log.
