@@ -18,7 +18,7 @@ from timecask.llm.fingerprints import Sketches, passages, version_fingerprints
 from timecask.llm.packing import WordEncoder, pack_documents
 from timecask.llm.personal_data import find_personal_data, redact
 from timecask.llm.pieces import decode_pieces, lattice, sample_pieces
-from timecask.llm.quality import quality_scores
+from timecask.llm.quality import PARTNERS, preference_pairs, quality_scores
 from timecask.llm.secrets import assigned_secrets, find_secrets
 from timecask.llm.sharding import assign_shards, rendezvous_shard
 from timecask.llm.shingle_join import similar_groups
@@ -288,6 +288,15 @@ def test_classifiers_tell_held_out_documents(spark):
         assert scores(docs, labels.limit(0)).filter(f"predicted = {label}").count() == 0
 
 
+def test_preferences_come_from_every_labelled_document(spark):
+    for good, bad in ((40, 7), (7, 40)):
+        rows = [(i, int(i < good), bytes([i])) for i in range(good + bad)]
+        placed = spark.createDataFrame(rows, "doc_id bigint, label int, ranges binary")
+        pairs = [(r["better"][0], r["worse"][0]) for r in preference_pairs(placed, good, bad).collect()]
+        assert len(pairs) == 40 * PARTNERS
+        assert {b for b, _ in pairs} == set(range(good)) and {w for _, w in pairs} == set(range(good, good + bad))
+
+
 def test_stages_accept_empty_tables(spark, scratch):
     spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     for _, stage in corpus_pipeline.STAGES:

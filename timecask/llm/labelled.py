@@ -1,4 +1,4 @@
-"""Bounded training samples from labelled documents, and the split that keeps a fifth of the ids for testing."""
+"""Labelled documents to learn from, and the split that keeps a fifth of the ids for testing."""
 
 from __future__ import annotations
 
@@ -19,15 +19,19 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
+def training_labels(labels: DataFrame, label: str) -> DataFrame:
+    """One row per labelled document that is not held out: `doc_id` and `label` (0 or 1). Null labels and ids are left out."""
+    return (labels.filter(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+            .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
+
+
 def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int = TRAINING_ROWS) -> DataFrame:
     """At most `rows` labelled documents that are not held out, as `label` (0 or 1) and `text`.
 
     All are taken where there are fewer; else the choice follows a hash of the id and so is the same in every run. Null
     labels, ids and texts are left out.
     """
-    known = (labels.filter(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-             .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    known = training_labels(labels, label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     return docs.select("doc_id", "text").filter("text IS NOT NULL").join(F.broadcast(known), "doc_id").select("label", "text")
 
 
