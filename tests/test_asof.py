@@ -127,3 +127,20 @@ def test_history_scan_is_bounded_by_the_requests(spark, scratch):
     scans = [line for line in out._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan parquet" in line]
     scans = [line for line in scans if "time#" in line]
     assert scans and all("subquery" in line for line in scans)
+
+
+def test_crowded_keys_are_spread_over_tasks(spark, scratch, monkeypatch):
+    """Rows of a key beyond the limit meet in no single task, also where history is narrowed to the keys asked for."""
+    monkeypatch.setattr("timecask.operators.asof.CROWDED_ROWS", 20)
+    history = [(1 if i % 2 else i, BASE + timedelta(hours=i % 240), i, str(i)) for i in range(480)]
+    requests = [(i, i % 5 if i % 3 else 1, BASE + timedelta(minutes=97 * i)) for i in range(90)]
+    spark.createDataFrame(history, HIST).write.parquet(f"{scratch}/history")
+    spark.createDataFrame(requests, REQ).write.parquet(f"{scratch}/requests")
+    for ttl in (None, timedelta(hours=1)):
+        out = asof_join(spark.read.parquet(f"{scratch}/requests"), spark.read.parquet(f"{scratch}/history"), keys=["key"], request_time="t",
+                        history_time="time", columns={"value": "value"}, order=["seq"], ttl=ttl, matched_time="matched", restrict_history=True)
+        assert {r["rid"]: (r["value"], r["matched"]) for r in out.collect()} == brute_force(history, requests, ttl)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    semi = [line for line in plan.splitlines() if "Join LeftSemi" in line and "rightHint=(strategy=broadcast)" not in line]
+    anti = [line for line in plan.splitlines() if "Join LeftAnti" in line]
+    assert semi and len(anti) == 2  # crowded keys leave before history is dealt out by key alone

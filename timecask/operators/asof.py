@@ -6,7 +6,9 @@ A TTL match is therefore the unbounded match, kept only when it is fresh enough,
 serves every TTL. Every request row yields exactly one output row (duplicates and extra columns
 kept); a null key or time on either side never matches.
 
-Plan, chosen to survive keys that hold a large share of all rows:
+Most keys have few rows. For them one window per key, ordered by (time, side), carries the newest version so far onto the
+requests: history and requests are shuffled once. Keys of more than CROWDED_ROWS rows are found by counting and take a plan
+that spreads each over many tasks:
 
 1. History is reduced to one winner per (key, time) with a partial aggregate, so piles of rows
    sharing one instant (bulk loads) collapse on the map side.
@@ -17,15 +19,16 @@ Plan, chosen to survive keys that hold a large share of all rows:
    aggregated (one row per non-empty cell), and a running max over a key's cells gives each
    request cell its carry-in, which enters the cell as its first row. That summary has one row
    per non-empty cell, bounded by the time span over the bucket width for any key.
-4. History is read only up to the latest request, and with a TTL from one TTL before the earliest:
-   two one-row subqueries over the requests, which the scan uses as filters. Where the caller also
-   asks about older or later versions (key_known, newest_time), that side stays open.
-5. Only distinct request instants (key, time) enter the cells; request rows then take their
+4. Only distinct request instants (key, time) enter the cells; request rows then take their
    instant's match through a left equi-join, so many requests at one instant (a common pattern
    right after bulk loads) cost one match.
 
-No pairs of rows are formed, nothing is collected, and nothing is broadcast unless adaptive
-execution measures a side small enough.
+For all keys, history is read only up to the latest request, and with a TTL from one TTL before the earliest:
+two one-row subqueries over the requests, which the scan uses as filters. Where the caller also
+asks about older or later versions (key_known, newest_time), that side stays open.
+
+No pairs of rows are formed and nothing is collected. Only the crowded keys are broadcast, of which there is at most one
+per CROWDED_ROWS rows, and what adaptive execution measures small enough.
 """
 
 from __future__ import annotations
@@ -39,8 +42,8 @@ from pyspark.sql import types as T
 from timecask.functions.times import seconds_interval, time_bucket
 
 DEFAULT_BUCKET = timedelta(hours=1)
-
-
+#: Rows of history and requests from which on a key is spread over several tasks.
+CROWDED_ROWS = 100_000
 
 def asof_join(
     requests: DataFrame,
@@ -70,8 +73,8 @@ def asof_join(
     newest_time: output name for the time of the newest version at or before the request,
     ignoring the TTL (tells an expired match from no match).
     restrict_history: first keep only history rows of keys the requests ask for (a semi-join
-    whose key side adaptive execution broadcasts when it measures small). Worth it when the
-    requests name few keys of a large history; for a spine over most keys it adds a shuffle.
+    whose key side is broadcast when it is small). Worth it when the requests name few keys of a
+    large history; for a spine over most keys it adds a shuffle. Crowded keys never go through it.
     known_from: history column with the time from which a version counts, such as its arrival. The match is then
     the greatest (history_time, order...) among versions known at the request's time, also one that lies after it.
     """
@@ -83,8 +86,6 @@ def asof_join(
     kcols = [f"__k{i}" for i in range(len(keys))]
     rest = [c for c in columns if c not in order and c != history_time]
 
-    # Request instants: the match depends only on (key, time), so each distinct instant is
-    # matched once, however many request rows share it.
     rcols = requests.columns
     rt = F.col(request_time).cast(htype)
     valid = rt.isNotNull()
@@ -92,16 +93,10 @@ def asof_join(
         valid = valid & F.col(k).isNotNull()
     keyed = requests.select(*[F.col(c) for c in rcols],
                             *[F.col(k).alias(kc) for k, kc in zip(keys, kcols)], rt.alias("__t"))
-    instants = (keyed.where(valid).select(*kcols, "__t").distinct()
-                .withColumn("__b", time_bucket(F.col("__t"), htype, width)))
 
-    # 1. One winner per (key, time).
     h = history
     for k in hkeys:
         h = h.where(F.col(k).isNotNull())
-    if restrict_history:
-        wanted = instants.select(*[F.col(kc).alias(k) for kc, k in zip(kcols, hkeys)]).distinct()
-        h = h.join(wanted, hkeys, "left_semi")
     h = h.where(F.col(history_time).isNotNull() & F.col(since).isNotNull())
     if not key_known:
         h = h.where(F.col(since) <= requests.select(F.max(rt)).scalar())
@@ -113,7 +108,32 @@ def asof_join(
         F.col(since).alias("__t"),
         F.struct(F.col(history_time).alias("__t"), *[F.col(c) for c in order + rest]).alias("__v"),
     )
-    h1 = h.groupBy(*kcols, "__t").agg(F.max("__v").alias("__v")) \
+
+    sides = h.select(*kcols, F.lit(False).alias("__asked")).unionByName(keyed.where(valid).select(*kcols, F.lit(True).alias("__asked")))
+    crowded = (sides.groupBy(*kcols).agg(F.count(F.lit(1)).alias("__n"), F.max("__asked").alias("__asked"))
+               .where(F.col("__n") > CROWDED_ROWS).select(*kcols, "__asked"))
+
+    # Keys of few rows: one window each, which the request rows pass through themselves.
+    few = h.join(F.broadcast(crowded), kcols, "left_anti")
+    if restrict_history:
+        few = few.join(keyed.where(valid).select(*kcols).distinct(), kcols, "left_semi")
+    few = few.withColumn("__side", F.lit(0)).unionByName(
+        keyed.where(valid).join(F.broadcast(crowded), kcols, "left_anti").withColumn("__side", F.lit(1)), allowMissingColumns=True)
+    whole = Window.partitionBy(*kcols)
+    few = few.withColumn("__m", F.max("__v").over(whole.orderBy("__t", "__side").rowsBetween(Window.unboundedPreceding, 0)))
+    if key_known:
+        few = few.withColumn("__known", F.max("__v").over(whole).isNotNull())
+    few = few.where(F.col("__side") == 1).select(*rcols, *kcols, "__t", "__m", *(["__known"] if key_known else []))
+
+    # Crowded keys that are asked for. The match depends only on (key, time), so each distinct instant is
+    # matched once, however many request rows share it.
+    asked = F.broadcast(crowded.where("__asked").select(*kcols))
+    many = keyed.where(valid).join(asked, kcols, "left_semi")
+    instants = (many.select(*kcols, "__t").distinct()
+                .withColumn("__b", time_bucket(F.col("__t"), htype, width)))
+
+    # 1. One winner per (key, time).
+    h1 = h.join(asked, kcols, "left_semi").groupBy(*kcols, "__t").agg(F.max("__v").alias("__v")) \
         .withColumn("__b", time_bucket(F.col("__t"), htype, width))
 
     # 3. Carry-in per request cell: the newest version in the key's earlier buckets.
@@ -150,11 +170,11 @@ def asof_join(
     # match row per instant. Adaptive execution splits a request instant shared by very many
     # rows, or broadcasts the matches when their measured size is small. Rows with a null key
     # or time bypass the join.
-    joined = keyed.where(valid).join(matches, [*kcols, "__t"], "left")
+    joined = many.join(matches, [*kcols, "__t"], "left").select(*few.columns)
     unmatched = keyed.where(~valid)
     for c in ["__m", *(["__known"] if key_known else [])]:
         unmatched = unmatched.withColumn(c, F.lit(None).cast(matches.schema[c].dataType))
-    out = joined.unionByName(unmatched)
+    out = few.union(joined).union(unmatched.select(*few.columns))
 
     hit = F.col("__m").isNotNull()
     if ttl is not None:
