@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timecask.functions.times import ts_ntz_lit
@@ -153,18 +153,18 @@ def training_set_many_entities(spark: SparkSession, root: str) -> DataFrame:
 
     Only strictly earlier orders count, so that no order describes itself.
     """
+    def before(time: str) -> Column:
+        return F.timestamp_add("MICROSECOND", F.lit(-1), F.col(time))
+
     orders = read_table(spark, root, "orders").select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice")
     lines = read_table(spark, root, "lineitem").select("l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_quantity", "l_extendedprice")
-    dated = lines.join(orders.drop("o_totalprice"), F.col("l_orderkey") == F.col("o_orderkey"), "left").drop("o_orderkey")
-    dated = dated.withColumnRenamed("o_orderdate", "t").withColumn("before", F.timestamp_add("MICROSECOND", F.lit(-1), F.col("t")))
+    # What was known of the customer is the same for all lines of an order, so it is found per order.
+    known = asof_join(orders.select("o_orderkey", "o_custkey", F.col("o_orderdate").alias("t"), before("o_orderdate").alias("before")), orders,
+                      keys=["o_custkey"], request_time="before", history_time="o_orderdate", columns={"o_totalprice": "customer_last_price"},
+                      order=["o_orderkey"])
+    dated = lines.join(known.select("o_orderkey", "t", "customer_last_price"), F.col("l_orderkey") == F.col("o_orderkey"), "left").drop("o_orderkey")
     dated = write_and_read(spark, dated, "training_set_many_entities")
-    # Both answers depend only on key and time, so each is found for the distinct ones and joined to the lines.
-    of_customer = asof_join(dated.select("o_custkey", "before").dropna().distinct(), orders, keys=["o_custkey"], request_time="before",
-                            history_time="o_orderdate", columns={"o_totalprice": "customer_last_price"}, order=["o_orderkey"])
-    out = dated.join(of_customer, ["o_custkey", "before"], "left")
-    pair = ["l_partkey", "l_suppkey", "before"]
-    of_pair = asof_join(dated.select(*pair).dropna().distinct(), dated.drop("before"), keys=pair[:2], request_time="before", history_time="t",
-                        columns={"l_quantity": "pair_last_quantity", "l_extendedprice": "pair_last_price"},
-                        order=["l_orderkey", "l_linenumber", "l_quantity", "l_extendedprice"])
-    return out.join(of_pair, pair, "left").select("l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "t", "customer_last_price",
-                                                  "pair_last_quantity", "pair_last_price")
+    out = ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "t", "customer_last_price"]
+    return asof_join(dated.select(*out, before("t").alias("before")), dated, keys=["l_partkey", "l_suppkey"], request_time="before", history_time="t",
+                     columns={"l_quantity": "pair_last_quantity", "l_extendedprice": "pair_last_price"},
+                     order=["l_orderkey", "l_linenumber", "l_quantity", "l_extendedprice"]).drop("before")
