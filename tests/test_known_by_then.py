@@ -104,3 +104,16 @@ def test_activity_is_the_same_however_events_arrive(spark, scratch):
     assert_same_rows(read_activity(spark, f"{scratch}/run"), duck(f"{scratch}/all", streams.STREAM_ACTIVITY_FEATURES_SQL))
     current = read_current_activity(spark, f"{scratch}/run").select("user_id", F.date_format("feature_ts", "yyyy-MM-dd").alias("day"), "events")
     assert sorted(map(tuple, current.collect())) == [(1, "2024-01-04", 1), (2, "2024-01-03", 1)]
+
+
+def test_crowded_keys_count_versions_from_their_arrival(spark, monkeypatch):
+    """Updates made up for the test; every key has more rows than the limit, and history is narrowed to the keys asked for."""
+    monkeypatch.setattr("timecask.operators.asof.CROWDED_ROWS", 5)
+    start = datetime(2024, 1, 1)
+    updates = [(i % 3, start + timedelta(hours=i * 7 % 40), start + timedelta(hours=i), str(i)) for i in range(40)]
+    asked = [(i, i % 2, start + timedelta(hours=2 * i, minutes=30)) for i in range(20)]
+    out = asof_join(spark.createDataFrame(asked, "rid long, key long, t timestamp"),
+                    spark.createDataFrame(updates, "key long, time timestamp, arrived timestamp, value string"), keys=["key"], request_time="t",
+                    history_time="time", columns={"value": "value"}, order=["value"], known_from="arrived", restrict_history=True)
+    want = {r: max(((time, v) for k, time, arrived, v in updates if k == key and arrived <= t), default=(None, None))[1] for r, key, t in asked}
+    assert {r["rid"]: r["value"] for r in out.collect()} == want

@@ -83,7 +83,8 @@ def online_hit_rate(spark: SparkSession, root: str) -> DataFrame:
 def replay_online_answers(spark: SparkSession, root: str) -> DataFrame:
     """What each valid online document was answered: the newest version per key among updates that had arrived on its receipt."""
     frame = _servable(spark, root, ONLINE).select("request_id", "pos", "entity_no", "received_at", "features")
-    updates = decoded_rows(topic_records(spark, root)).select("timestamp", *PERSON.view_columns)
+    # The join reads the updates several times, so they are decoded once and written.
+    updates = write_and_read(spark, decoded_rows(topic_records(spark, root)).select("timestamp", *PERSON.view_columns), "arrived_updates")
     answers = asof_join(frame, updates, keys=PERSON.keys, request_time="received_at", history_time=PERSON.timestamp_field,
                         columns={f: f for f in FEATURES}, order=FEATURES, matched_time="feature_ts", known_from="timestamp",
                         restrict_history=True)
