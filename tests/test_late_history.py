@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from timecask.operators.references import historical_by_reference, online_by_reference, resolve_references
+from timecask.plans import offline
 from timecask.sources.history import compact_history, load_history, read_history
 from timecask.sources.online import compact_online, read_online, upsert_online
 from timecask.sources.records import add_record, folder_names, last_record
@@ -55,6 +56,28 @@ def test_compaction_leaves_one_file_per_date_and_keeps_repeats(spark, scratch):
     assert len(read_history(spark, path).inputFiles()) > 4 and read_history(spark, path).count() == 200
 
 
+def test_load_spreads_a_crowded_date_over_files(spark, scratch):
+    keys = spark.range(1_200_000).withColumnRenamed("id", "entity_no")  # a bulk load stamps all its rows with one instant
+    load_history(table(spark, person(0, "bulk")).drop("entity_no").crossJoin(keys), PERSON, f"{scratch}/h", f"{scratch}/q")
+    history = read_history(spark, f"{scratch}/h")
+    assert len(history.inputFiles()) > 1 and history.select("entity_no").distinct().count() == 1_200_000
+
+
+def test_yearly_loads_read_only_their_own_rows(spark, scratch, monkeypatch):
+    rows = [(*person(k % 5, f"t{k % 2}", k % 4), DAY.replace(year=2021 + k % 3)) for k in range(120)]  # every row comes twice
+    spark.createDataFrame(rows, PERSON.schema().add("created_at", "timestamp")).write.parquet(f"{scratch}/person_history.parquet")
+    read = []
+
+    def load(df, *args, **options):
+        read.append(set(df.inputFiles()))
+        load_history(df, *args, **options)
+
+    monkeypatch.setattr(offline, "load_history", load)
+    got = offline.history_compaction(spark, scratch).drop("event_date").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(rows, key=repr)
+    assert len(read) == 3 and sum(map(len, read)) == len(set.union(*read))
+
+
 def test_two_writers_do_not_overwrite_each_other(spark, scratch):
     add_record(spark, scratch, 0, {"a": 1})
     with pytest.raises(RuntimeError, match="another writer"):

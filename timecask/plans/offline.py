@@ -13,6 +13,7 @@ from timecask.operators.latest import winners_at
 from timecask.operators.versions import snapshot_at, version_intervals as intervals
 from timecask.plans.tables import new_run_dir, read_table
 from timecask.sources.history import EVENT_DATE, compact_history, load_history, read_history
+from timecask.sources.records import folder_names
 from timecask.functions.times import ts_lit
 from timecask.views import PERSON
 
@@ -79,9 +80,11 @@ def history_compaction(spark: SparkSession, root: str) -> DataFrame:
     """
     run = new_run_dir(spark, "history_compaction")
     history = _history(spark, root)
-    year = F.year(utc_date("created_at"))
-    for (loaded,) in history.select(year.alias("year")).distinct().sort("year").collect():  # one row per calendar year
-        load_history(history.where(year.eqNullSafe(F.lit(loaded))), PERSON, f"{run}/history", f"{run}/quarantine", load=str(loaded))
+    # Rows are dealt by year once, so that each load reads its own and not the whole table.
+    history.withColumn("year", F.year(utc_date("created_at"))).write.partitionBy("year").parquet(f"{run}/arrived")
+    for year in sorted(folder_names(spark, f"{run}/arrived")):
+        arrived = spark.read.schema(history.schema).parquet(f"{run}/arrived/{year}")
+        load_history(arrived, PERSON, f"{run}/history", f"{run}/quarantine", load=year.removeprefix("year="))
     compact_history(spark, f"{run}/history", PERSON)
     return read_history(spark, f"{run}/history").select(*HISTORY_COLUMNS, EVENT_DATE)
 

@@ -23,8 +23,9 @@ EVENT_DATE = "event_date"
 LOAD = "load"
 #: Column that keeps the name of a row's load when folders are merged.
 LOADED_AS = "loaded_as"
-#: Rows of a date that go to one file at most when loading.
-ROWS_PER_FILE = 4_000_000
+#: Rows of a date that go to one file on average at most when loading. One task writes a file, so this bounds how long a
+#: load waits for a date that holds most of its rows; compaction joins the files later.
+ROWS_PER_FILE = 500_000
 #: Size of the files that compaction aims at.
 FILE_BYTES = 256 << 20
 
